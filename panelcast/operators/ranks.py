@@ -38,16 +38,20 @@ def _groups(group: Sequence[str] | str | None) -> list[str]:
 
 
 def exclusive_running_sum(df: DataFrame, group: Sequence[str], order: str, weight: str,
-                          out: str, block_rows: int = DEFAULT_BLOCK_ROWS,
+                          out: str, total: str | None = None,
+                          block_rows: int = DEFAULT_BLOCK_ROWS,
                           max_blocks: int = DEFAULT_MAX_BLOCKS) -> DataFrame:
     """For rows with a numeric ``order`` value unique within ``group``, add
-    ``out`` = sum of ``weight`` over the group's rows with a smaller value.
+    ``out`` = sum of ``weight`` over the group's rows with a smaller value,
+    and optionally ``total`` = the group's whole sum of ``weight``.
 
     Work is spread over ``(group, block)`` keys rather than ``group``.
     """
     g = list(group)
+    total_col = total or "_total"
     stats = df.groupBy(*g).agg(
-        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_k"))
+        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_k"),
+        F.sum(weight).alias(total_col))
     nblk = F.least(F.lit(max_blocks), F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block_rows))))
     span = F.col("_hi") - F.col("_lo")
     blk = F.when(
@@ -56,6 +60,8 @@ def exclusive_running_sum(df: DataFrame, group: Sequence[str], order: str, weigh
     ).otherwise(F.lit(0)).cast("int")
     # stats has one row per group: bounded by the number of groups, not rows.
     c = df.join(F.broadcast(stats), g).withColumn("_blk", blk).drop("_lo", "_hi", "_k")
+    if total is None:
+        c = c.drop(total_col)
     w_in = (Window.partitionBy(*g, "_blk").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, -1))
     local = c.withColumn("_in", F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
@@ -72,7 +78,8 @@ def with_rank(df: DataFrame, value: str, group: Sequence[str] | str | None = Non
               ties: str = "average", tie_col: str = "id", rank_col: str = "_rank",
               count_col: str = "_n", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add the 1-based ascending rank of ``value`` within ``group`` and the
-    group's non-null count.  Nulls get a null rank and are not counted.
+    group's non-null count.  Nulls get a null rank and count, and are not
+    counted.
 
     ``ties="average"`` gives tied values the mean of their positions;
     ``ties="ordinal"`` orders ties by ``tie_col``.
@@ -84,9 +91,9 @@ def with_rank(df: DataFrame, value: str, group: Sequence[str] | str | None = Non
         g = [_ALL]
     counts = (base.where(F.col(value).isNotNull())
               .groupBy(*g, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    group_n = counts.groupBy(*g).agg(F.sum("_cnt").alias(count_col))
-    counts = exclusive_running_sum(counts, g, value, "_cnt", "_before", block_rows=block_rows)
-    ranked = counts.select(*g, value, "_before", "_cnt")
+    counts = exclusive_running_sum(counts, g, value, "_cnt", "_before", total=count_col,
+                                   block_rows=block_rows)
+    ranked = counts.select(*g, value, "_before", "_cnt", count_col)
     out = base.join(ranked, [*g, value], "left")
     if ties == "average":
         rank = F.col("_before") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0)
@@ -95,9 +102,7 @@ def with_rank(df: DataFrame, value: str, group: Sequence[str] | str | None = Non
         rank = (F.col("_before") + F.row_number().over(w)).cast("double")
     else:
         raise ValueError(f"unknown ties rule {ties!r}: use 'average' or 'ordinal'")
-    out = out.withColumn(rank_col, F.when(F.col(value).isNotNull(), rank))
-    # group_n has one row per group.
-    out = out.join(F.broadcast(group_n), g, "left").drop("_before", "_cnt")
+    out = out.withColumn(rank_col, F.when(F.col(value).isNotNull(), rank)).drop("_before", "_cnt")
     if g == [_ALL]:
         out = out.drop(_ALL)
     return out
