@@ -91,14 +91,19 @@ def _horner(coefs, x, lit):
 def ppf(p: Column) -> Column:
     """Inverse standard normal CDF of a probability column, as a Column.
 
-    Values outside (0, 1) and nulls give null.
+    Values outside (0, 1) and nulls give null.  For wide plans prefer
+    :func:`with_ppf`, which computes the shared intermediates once.
     """
+    q = p - F.lit(0.5)
+    r = F.sqrt(-F.ln(F.least(p, F.lit(1.0) - p)))
+    return ppf_parts(p, q, r)
+
+
+def ppf_parts(p: Column, q: Column, r: Column) -> Column:
+    """The inverse normal from p, q = p - 0.5 and r = sqrt(-ln(min(p, 1 - p)))."""
     lit = F.lit
-    q = p - lit(0.5)
     r_central = lit(0.180625) - q * q
     central = q * _horner(_A, r_central, lit) / _horner(_B, r_central, lit)
-    tail_p = F.least(p, lit(1.0) - p)
-    r = F.sqrt(-F.ln(tail_p))
     mid = _horner(_C, r - lit(1.6), lit) / _horner(_D, r - lit(1.6), lit)
     far = _horner(_E, r - lit(5.0), lit) / _horner(_F, r - lit(5.0), lit)
     tail = F.when(r <= lit(5.0), mid).otherwise(far)
@@ -107,6 +112,26 @@ def ppf(p: Column) -> Column:
     return F.when((p > lit(0.0)) & (p < lit(1.0)), value)
 
 
+def with_ppf(df, p: Column, out: str):
+    """Add ``out`` = inverse normal of ``p``, with p, q and r as their own
+    projected columns so the generated code stays small."""
+    tmp = df.withColumn("_ppf_p", p)
+    tmp = tmp.withColumn("_ppf_q", F.col("_ppf_p") - F.lit(0.5)).withColumn(
+        "_ppf_r", F.sqrt(-F.ln(F.least(F.col("_ppf_p"), F.lit(1.0) - F.col("_ppf_p")))))
+    tmp = tmp.withColumn("_ppf_r_c", F.lit(0.180625) - F.col("_ppf_q") * F.col("_ppf_q"))
+    lit = F.lit
+    q, r, rc = F.col("_ppf_q"), F.col("_ppf_r"), F.col("_ppf_r_c")
+    central = q * _horner(_A, rc, lit) / _horner(_B, rc, lit)
+    mid = _horner(_C, r - lit(1.6), lit) / _horner(_D, r - lit(1.6), lit)
+    far = _horner(_E, r - lit(5.0), lit) / _horner(_F, r - lit(5.0), lit)
+    tail = F.when(r <= lit(5.0), mid).otherwise(far)
+    tail = F.when(q < lit(0.0), -tail).otherwise(tail)
+    value = F.when(F.abs(q) <= lit(0.425), central).otherwise(tail)
+    pc = F.col("_ppf_p")
+    return tmp.withColumn(out, F.when((pc > lit(0.0)) & (pc < lit(1.0)), value)).drop(
+        "_ppf_p", "_ppf_q", "_ppf_r", "_ppf_r_c")
+
+
 def ppf_sql(p: str) -> str:
     """The same inverse normal CDF as SQL text over the expression ``p``.
 

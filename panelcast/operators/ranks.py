@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.stats import ppf
+from panelcast.functions.stats import with_ppf
 
 DEFAULT_BLOCK_ROWS = 2_000_000
 DEFAULT_MAX_BLOCKS = 4096
@@ -144,5 +144,4 @@ def gaussianize(df: DataFrame, value: str, group: Sequence[str] | str = "era",
                 out: str = "g", ties: str = "average", tie_col: str = "id") -> DataFrame:
     """Normal scores ppf((rank - 0.5) / n) among the group's non-null values."""
     r = with_rank(df, value, group, ties, tie_col)
-    return (r.withColumn(out, ppf((F.col("_rank") - F.lit(0.5)) / F.col("_n")))
-            .drop("_rank", "_n"))
+    return with_ppf(r, (F.col("_rank") - F.lit(0.5)) / F.col("_n"), out).drop("_rank", "_n")

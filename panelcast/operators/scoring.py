@@ -131,6 +131,7 @@ def rank_correlation(df: DataFrame, preds: Sequence[str], other: str,
     """Per (model, era) Pearson of the ranks of each prediction and of
     ``other``, over rows where both are present."""
     eras = _era_cols(df)
+    df, other = df.withColumn("_other", F.col(other)), "_other"
     long = to_long(df, preds, ["id", *eras, other])
     both = long.where(F.col(PREDICTION).isNotNull() & F.col(other).isNotNull())
     r1 = with_rank(both, PREDICTION, [MODEL, "era"], ties, rank_col="_r1", count_col="_n1")
