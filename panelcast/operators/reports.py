@@ -194,7 +194,8 @@ def validation_report(df: DataFrame, preds: Sequence[str], baseline: str, target
 
 
 def diagnostic_report(df: DataFrame, preds: Sequence[str], baseline: str, target: str,
-                      features: Sequence[str], fast: bool = False) -> DataFrame:
+                      features: Sequence[str], fast: bool = False,
+                      tails: bool = True) -> DataFrame:
     """Legacy diagnostics per prediction: legacy era scores (an era with any
     missing prediction or target scores null) and their summary, ordinal
     rank correlation with the baseline, exposure dissimilarity and, unless
@@ -214,7 +215,11 @@ def diagnostic_report(df: DataFrame, preds: Sequence[str], baseline: str, target
     else:
         report = (report
                   .join(exposure.max_feature_exposure(df, preds, features), MODEL, "left")
-                  .join(feature_neutral_mean(df, preds, target, features), MODEL, "left")
-                  .join(tail_summary(df, preds, target), MODEL, "left")
-                  .join(tail_feature_neutral_mean(df, preds, target, features), MODEL, "left"))
+                  .join(feature_neutral_mean(df, preds, target, features), MODEL, "left"))
+        if tails:
+            report = (report.join(tail_summary(df, preds, target), MODEL, "left")
+                      .join(tail_feature_neutral_mean(df, preds, target, features), MODEL, "left"))
+        else:
+            for c in ["tb200_mean", "tb200_std", "tb200_sharpe", "tb200_feature_neutral_mean"]:
+                report = report.withColumn(c, F.lit(None).cast("double"))
     return report.select(*DIAGNOSTIC_COLUMNS)

@@ -7,13 +7,18 @@ A run directory holds ``params.json``, the fitted models, ``metrics`` and
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import cleaning
-from panelcast.sources import catalog
+from panelcast.operators import (blend, cleaning, exposure, models, neutralize, reports, scoring,
+                                 stacking)
+from panelcast.session import new_work_dir
+from panelcast.sources import catalog, run_store
 from panelcast.sources import tables as T
 
 
@@ -55,3 +60,435 @@ def prepare_panel(spark: SparkSession, root: str, version: str = "v5.0",
         clean = spark.read.parquet(path)
     return PreparedPanel(clean.select("id", "era", "split", *features, *targets),
                          features, targets, medians, path)
+
+
+# ---------------------------------------------------------------------------
+# Run recipes
+# ---------------------------------------------------------------------------
+
+DEFAULT_RUN = {
+    "dataset_params": {"version": "v5.0", "feature_set": "small"},
+    "target_params": {"target_col": T.MAIN_TARGET},
+    "model_params": dict(models.DEFAULT_PARAMS),
+    "neutralize_params": {"strategy": "all_features", "proportion": 1.0, "count": 3},
+}
+STRATEGIES = ("none", "all_features", "riskiest_features", "losing_era_features")
+
+
+def run_params(params: Mapping | None) -> dict:
+    """Run parameters with defaults filled in; the input is not modified."""
+    out = copy.deepcopy(DEFAULT_RUN)
+    for k, v in (params or {}).items():
+        if isinstance(v, Mapping) and isinstance(out.get(k), dict):
+            out[k] = {**out[k], **v}
+        else:
+            out[k] = copy.deepcopy(v)
+    strategy = out["neutralize_params"]["strategy"]
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown neutralize strategy {strategy!r}")
+    return out
+
+
+def _split(df: DataFrame, name: str) -> DataFrame:
+    return df.where(F.col("split") == name)
+
+
+def _with_era_no(df: DataFrame) -> DataFrame:
+    return df.withColumn("era_no", F.col("era").try_cast("int"))
+
+
+def choose_neutralizers(strategy: str, prep: PreparedPanel, target: str,
+                        validation: DataFrame | None = None, pred: str = "pred",
+                        count: int = 3) -> list[str]:
+    """Neutralizer names by strategy: none, every feature, the features whose
+    target correlation drifts most over the training eras, or those that
+    differ most between losing and winning validation eras of ``pred``.
+    Feature names are model-sized, so they are collected."""
+    if strategy == "none":
+        return []
+    if strategy == "all_features":
+        return list(prep.features)
+    if strategy == "riskiest_features":
+        top = exposure.riskiest_features(_with_era_no(_split(prep.panel, "train")),
+                                         prep.features, target, count)
+    elif strategy == "losing_era_features":
+        if validation is None:
+            raise ValueError("losing-era features need validation predictions")
+        v = _with_era_no(validation)
+        top = exposure.losing_era_features(v, prep.features,
+                                           scoring.era_score(v, [pred], target), target, count)
+    else:
+        raise ValueError(f"unknown neutralize strategy {strategy!r}")
+    return [r["feature"] for r in top.orderBy("rank").collect()]
+
+
+def _load_or_fit(path: str, fit, overwrite: bool):
+    if not overwrite:
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            pass
+    model = fit()
+    model.write().overwrite().save(path)
+    return model
+
+
+def _neutral_column(df: DataFrame, col: str, by: list[str], proportion: float,
+                    out: str) -> DataFrame:
+    long = neutralize.neutralize(df, [col], by, proportion, keep=["id"])
+    return df.join(long.select("id", F.col("neutral").alias(out)), "id", "left")
+
+
+def train_single_target(spark: SparkSession, root: str, params: Mapping | None = None,
+                        run_dir: str | None = None, overwrite: bool = False,
+                        prepared: PreparedPanel | None = None) -> DataFrame:
+    """Fit one boosted model on one target, predict validation, optionally
+    neutralize, report, refit on all labelled rows and save the run.
+
+    A run whose config exists is not refitted; its stored metrics are
+    returned.  Saved models are reused unless ``overwrite``.
+    """
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "run")
+    if not overwrite and run_store.read_json(spark, f"{run}/{run_store.CONFIG}") is not None:
+        return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepared or prepare_panel(spark, root, ds["version"], ds["feature_set"],
+                                     ds.get("every", 1), out_dir=run)
+    train = _split(prep.panel, "train")
+    model = _load_or_fit(f"{run}/model_train",
+                         lambda: models.fit_boosted(train, prep.features, target,
+                                                    p["model_params"]), overwrite)
+    val = models.predict(model, _split(prep.panel, "validation"),
+                         keep=["id", "era", target, *prep.features])
+    val = T.attach(val, T.example_predictions(spark, root))
+    npar = p["neutralize_params"]
+    neutralizers = choose_neutralizers(npar["strategy"], prep, target, val, "pred",
+                                       int(npar.get("count", 3)))
+    preds = ["pred"]
+    if neutralizers:
+        val = _neutral_column(val, "pred", neutralizers, float(npar["proportion"]),
+                              "pred_neutral")
+        preds.append("pred_neutral")
+    report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target,
+                                       by=prep.features)
+    run_store.write_metrics(report, run)
+    _load_or_fit(f"{run}/model_full",
+                 lambda: models.fit_boosted(prep.panel, prep.features, target, p["model_params"]),
+                 overwrite)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "model_key": "model_full", "train_model_key": "model_train",
+        "version": ds["version"], "features": prep.features, "target": target,
+        "na_impute": prep.medians, "neutralizers": neutralizers,
+        "proportion": float(npar["proportion"]), "kind": "single"})
+    return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
+
+
+def _blend(df: DataFrame, members: list[str], rule: str, weights: Mapping | None,
+           out: str = "ensemble") -> DataFrame:
+    if rule == "mean":
+        return blend.blend_mean(df, members, out)
+    if rule == "weighted":
+        return blend.blend_weighted(df, dict(weights), out)
+    if rule in ("rank_mean", "rank_weighted"):
+        ranked = blend.member_era_ranks(df, members).select(
+            "id", *[F.col(m).alias(f"_rank_{m}") for m in members])
+        j = df.join(ranked, "id", "left")
+        if rule == "rank_mean":
+            j = j.withColumn(out, blend.mean_of_present([F.col(f"_rank_{m}") for m in members]))
+        else:
+            j = j.withColumn(out, blend.weighted_sum(
+                [(F.col(f"_rank_{m}"), w) for m, w in weights.items()]))
+        return j.drop(*[f"_rank_{m}" for m in members])
+    raise ValueError(f"unknown blend rule {rule!r}")
+
+
+def member_predictions(spark: SparkSession, members: Sequence[str], rows: DataFrame,
+                       version: str) -> DataFrame:
+    """Predictions of borrowed runs: each saved train-only model scores
+    ``rows`` (imputed with that run's own medians) into a column named after
+    the run folder.  A member of another dataset version, or without a
+    saved model, is an error.  Member files are only read."""
+    out = rows
+    for m in members:
+        cfg = run_store.read_json(spark, f"{m}/{run_store.CONFIG}")
+        params = run_store.read_json(spark, f"{m}/{run_store.PARAMS}")
+        if cfg is None or params is None:
+            raise ValueError(f"run {m} has no saved config")
+        if params["dataset_params"]["version"] != version:
+            raise ValueError(f"run {m} uses dataset {params['dataset_params']['version']}, "
+                             f"not {version}")
+        try:
+            model = PipelineModel.load(f"{m}/{cfg['train_model_key']}")
+        except Exception as e:
+            raise ValueError(f"run {m} has no saved model") from e
+        name = member_name(m)
+        imputed = cleaning.impute(out, cfg["na_impute"])
+        scored = models.predict(model, imputed, keep=["id"]).withColumnRenamed("pred", name)
+        out = out.join(scored, "id", "left")
+    return out
+
+
+def member_name(run_dir: str) -> str:
+    """Column name of a borrowed run: its last two path parts joined."""
+    parts = run_dir.rstrip("/").split("/")
+    return f"{parts[-2]}_{parts[-1]}" if len(parts) > 1 else parts[-1]
+
+
+def train_target_ensemble(spark: SparkSession, root: str, params: Mapping | None = None,
+                          targets: Sequence[str] | None = None, members: Sequence[str] = (),
+                          rule: str = "mean", weights: Mapping | None = None,
+                          run_dir: str | None = None) -> DataFrame:
+    """Fit one model per target (and/or borrow other runs' models), blend
+    them by a fixed rule, optionally neutralize the members and average
+    them, then report one row per member, the ensemble and the baseline."""
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "ensemble_run")
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
+    targets = list(targets if targets is not None else [target, "target_alpha_20"])
+    fitted = models.fit_per_target(_split(prep.panel, "train"), prep.features, targets,
+                                   p["model_params"])
+    for t, m in fitted.items():
+        m.write().overwrite().save(f"{run}/model_{t}")
+    val = _split(prep.panel, "validation").select("id", "era", target, *prep.features)
+    scored = models.predict_many(fitted, val, keep=["id", "era", target, *prep.features])
+    scored = member_predictions(spark, list(members), scored, ds["version"])
+    names = [f"{t}_pred" for t in targets] + [member_name(m) for m in members]
+    if rule in ("weighted", "rank_weighted") and not weights:
+        raise ValueError("a weighted blend needs weights")
+    w = {names[i]: v for i, v in enumerate(weights.values())} if weights else None
+    scored = _blend(scored, names, rule, w)
+    scored = T.attach(scored, T.example_predictions(spark, root))
+    npar = p["neutralize_params"]
+    neutralizers = choose_neutralizers(npar["strategy"], prep, target, scored, "ensemble",
+                                       int(npar.get("count", 3)))
+    preds = [*names, "ensemble"]
+    if neutralizers:
+        long = neutralize.neutralize(scored, names, neutralizers, float(npar["proportion"]),
+                                     keep=["id"])
+        nwide = long.groupBy("id").pivot("model", names).agg(F.first("neutral"))
+        nwide = nwide.select("id", blend.mean_of_present([F.col(n) for n in names])
+                             .alias("ensemble_neutral"))
+        scored = scored.join(nwide, "id", "left")
+        preds.append("ensemble_neutral")
+    report = reports.validation_report(_with_era_no(scored), preds, T.BASELINE, target,
+                                       by=prep.features)
+    run_store.write_metrics(report, run)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "model_keys": {t: f"model_{t}" for t in targets}, "members": list(members),
+        "version": ds["version"], "features": prep.features, "target": target,
+        "na_impute": prep.medians, "neutralizers": neutralizers, "rule": rule,
+        "weights": w, "proportion": float(npar["proportion"]), "kind": "ensemble"})
+    return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
+
+
+def neutral_label(prep: PreparedPanel, spark: SparkSession, root: str, target: str,
+                  version: str, name: str = "fncv3_features") -> tuple[DataFrame, list[str]]:
+    """The target fully neutralized per era on a catalog set intersected with
+    the loaded features, as column ``target_neutral``."""
+    by = [f for f in catalog.feature_set(spark, root, version, name) if f in prep.features]
+    by = list(dict.fromkeys(by)) or list(prep.features)
+    return neutralize.residualize(prep.panel, target, by, ["era"], "target_neutral"), by
+
+
+def train_neutral_target(spark: SparkSession, root: str, params: Mapping | None = None,
+                         run_dir: str | None = None) -> DataFrame:
+    """One model fitted on the target neutralized per era against the
+    catalog's neutralizer set; scored against the raw target."""
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "neutral_target_run")
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
+    labelled, by = neutral_label(prep, spark, root, target, ds["version"])
+    model = models.fit_boosted(_split(labelled, "train"), prep.features, "target_neutral",
+                               p["model_params"])
+    model.write().overwrite().save(f"{run}/model_train")
+    val = models.predict(model, _split(prep.panel, "validation"), keep=["id", "era", target])
+    val = T.attach(val, T.example_predictions(spark, root))
+    report = reports.validation_report(_with_era_no(val), ["pred"], T.BASELINE, target)
+    run_store.write_metrics(report, run)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "train_model_key": "model_train", "version": ds["version"], "features": prep.features,
+        "target": target, "na_impute": prep.medians, "label_neutralizers": by,
+        "neutralizers": [], "proportion": 0.0, "kind": "single"})
+    return report
+
+
+def train_walk_forward(spark: SparkSession, root: str, params: Mapping | None = None,
+                       size: int = 20, run_dir: str | None = None) -> DataFrame:
+    """An incremental model grown block by block on the neutralized label;
+    each block is predicted from the previous block's checkpoint and the
+    validation rows so predicted are scored against the raw target."""
+    from panelcast.plans.model_jobs import walk_forward
+
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "walk_forward_run")
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
+    labelled, _ = neutral_label(prep, spark, root, target, ds["version"])
+    preds = walk_forward(labelled, prep.features, "target_neutral", size, p["model_params"], run)
+    val = _split(prep.panel, "validation").select("id", "era", target).join(
+        preds.select("id", "pred"), "id")
+    val = T.attach(val, T.example_predictions(spark, root))
+    report = reports.validation_report(_with_era_no(val), ["pred"], T.BASELINE, target)
+    run_store.write_metrics(report, run)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "version": ds["version"], "features": prep.features, "target": target,
+        "na_impute": prep.medians, "block_size": size, "kind": "walk_forward"})
+    return report
+
+
+def train_walk_forward_stack(spark: SparkSession, root: str, params: Mapping | None = None,
+                             targets: Sequence[str] = (T.MAIN_TARGET, "target_alpha_20"),
+                             size: int = 20, alpha: float = 0.05,
+                             run_dir: str | None = None) -> DataFrame:
+    """Walk-forward models per target, stacked by non-negative ridge on the
+    validation rows (in-sample), neutralized and reported."""
+    from panelcast.plans.model_jobs import walk_forward
+
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "walk_forward_stack_run")
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
+    val = _split(prep.panel, "validation").select("id", "era", target, *prep.features)
+    names = []
+    for t in targets:
+        pr = walk_forward(prep.panel, prep.features, t, size, p["model_params"], f"{run}/{t}")
+        val = val.join(pr.select("id", F.col("pred").alias(f"{t}_pred")), "id", "left")
+        names.append(f"{t}_pred")
+    weights = stacking.ridge_stack_weights(val, names, target, alpha)
+    val = stacking.apply_weights(val, weights, "ensemble")
+    npar = p["neutralize_params"]
+    neutralizers = choose_neutralizers(npar["strategy"], prep, target, val, "ensemble",
+                                       int(npar.get("count", 3)))
+    preds = ["ensemble"]
+    if neutralizers:
+        val = _neutral_column(val, "ensemble", neutralizers, float(npar["proportion"]),
+                              "ensemble_neutral")
+        preds.append("ensemble_neutral")
+    val = T.attach(val.na.drop(how="any", subset=names), T.example_predictions(spark, root))
+    report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target)
+    run_store.write_metrics(report, run)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "version": ds["version"], "features": prep.features, "target": target,
+        "na_impute": prep.medians, "weights": weights, "neutralizers": neutralizers,
+        "proportion": float(npar["proportion"]), "kind": "walk_forward_stack"})
+    return report
+
+
+def train_smoothed_target(spark: SparkSession, root: str, params: Mapping | None = None,
+                          alpha: float = 0.05, run_dir: str | None = None) -> DataFrame:
+    """A model fitted on the smoothed main target, its predictions
+    neutralized in the legacy way and reported with legacy diagnostics."""
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "smoothed_target_run")
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
+    others = [t for t in prep.targets if t != target]
+    fit = stacking.ridge_with_intercept(prep.panel, target, others, alpha)
+    labelled = stacking.smooth(prep.panel, target, fit, "smoothed")
+    model = models.fit_boosted(_split(labelled, "train"), prep.features, "smoothed",
+                               p["model_params"])
+    model.write().overwrite().save(f"{run}/model_train")
+    val = models.predict(model, _split(prep.panel, "validation"),
+                         keep=["id", "era", target, *prep.features])
+    npar = p["neutralize_params"]
+    long = neutralize.neutralize_gaussian(val, ["pred"], prep.features,
+                                          float(npar["proportion"]), True, keep=["id"])
+    val = val.join(long.select("id", F.col("neutral").alias("pred_neutral")), "id", "left")
+    val = T.attach(val, T.example_predictions(spark, root))
+    report = reports.diagnostic_report(_with_era_no(val), ["pred", "pred_neutral"], T.BASELINE,
+                                       target, prep.features)
+    run_store.write_metrics(report, run)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "version": ds["version"], "features": prep.features, "target": target,
+        "na_impute": prep.medians, "smoother": {"intercept": fit.intercept, **fit.coefficients},
+        "r_squared": fit.r_squared, "kind": "smoothed_target"})
+    return report
+
+
+def train_multi_target_stack(spark: SparkSession, root: str, params: Mapping | None = None,
+                             alpha: float = 0.05, run_dir: str | None = None) -> DataFrame:
+    """Models for every target on the rows having all targets, stacked by
+    non-negative ridge, neutralized in the legacy way and reported with
+    legacy diagnostics (without the tail metrics)."""
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, "multi_target_run")
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    ds, target = p["dataset_params"], p["target_params"]["target_col"]
+    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
+    rows = _split(prep.panel, "train").na.drop(how="any", subset=prep.targets)
+    fitted = models.fit_per_target(rows, prep.features, prep.targets, p["model_params"])
+    val = _split(prep.panel, "validation").select("id", "era", target, *prep.features)
+    scored = models.predict_many(fitted, val, keep=["id", "era", target, *prep.features])
+    names = [f"{t}_pred" for t in prep.targets]
+    weights = stacking.ridge_stack_weights(scored, names, target, alpha)
+    scored = stacking.apply_weights(scored, weights, "ensemble")
+    npar = p["neutralize_params"]
+    long = neutralize.neutralize_gaussian(scored, ["ensemble"], prep.features,
+                                          float(npar["proportion"]), True, keep=["id"])
+    scored = scored.join(long.select("id", F.col("neutral").alias("ensemble_neutral")), "id",
+                         "left")
+    scored = T.attach(scored, T.example_predictions(spark, root))
+    report = reports.diagnostic_report(_with_era_no(scored), ["ensemble", "ensemble_neutral"],
+                                       T.BASELINE, target, prep.features, tails=False)
+    run_store.write_metrics(report, run)
+    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
+        "version": ds["version"], "features": prep.features, "target": target,
+        "na_impute": prep.medians, "weights": weights, "kind": "multi_target_stack"})
+    return report
+
+
+def sweep_runs(spark: SparkSession, root: str, param_sets: Sequence[Mapping] | None = None,
+               out_dir: str | None = None) -> DataFrame:
+    """One single-target run per parameter set over one shared clean panel;
+    the reports are stacked with the run index."""
+    sets = list(param_sets or [{"model_params": {"max_depth": 2}},
+                               {"model_params": {"max_depth": 3}}])
+    out = out_dir or new_work_dir(spark, "sweep")
+    first = run_params(sets[0])["dataset_params"]
+    prep = prepare_panel(spark, root, first["version"], first["feature_set"],
+                         out_dir=f"{out}/panel")
+    result = None
+    for i, ps in enumerate(sets):
+        ds = run_params(ps)["dataset_params"]
+        if (ds["version"], ds["feature_set"]) != (first["version"], first["feature_set"]):
+            raise ValueError("every parameter set of a sweep shares the dataset settings")
+        rep = train_single_target(spark, root, ps, f"{out}/{i}", prepared=prep)
+        rep = rep.withColumn("run", F.lit(str(i)))
+        result = rep if result is None else result.unionByName(rep)
+    return result
+
+
+def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+    """Rescore a saved single-target run on today's validation rows without
+    refitting: impute with the stored medians, predict with the train-only
+    model, neutralize with the stored neutralizers and replace the run's
+    metrics.  A run without a saved model is an error."""
+    cfg = run_store.read_json(spark, f"{run_dir}/{run_store.CONFIG}")
+    if cfg is None:
+        raise ValueError(f"run {run_dir} has no saved config")
+    try:
+        model = PipelineModel.load(f"{run_dir}/{cfg['train_model_key']}")
+    except Exception as e:
+        raise ValueError(f"run {run_dir} has no saved model") from e
+    target, feats = cfg["target"], cfg["features"]
+    rows = T.panel(spark, root, [target, *feats], splits=("validation",))
+    rows = cleaning.impute(rows, cfg["na_impute"])
+    val = models.predict(model, rows, keep=["id", "era", target, *feats])
+    val = T.attach(val, T.example_predictions(spark, root))
+    preds = ["pred"]
+    if cfg.get("neutralizers"):
+        val = _neutral_column(val, "pred", cfg["neutralizers"], float(cfg["proportion"]),
+                              "pred_neutral")
+        preds.append("pred_neutral")
+    report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target, by=feats)
+    run_store.write_metrics(report, run_dir)
+    return run_store.read_metrics(spark, run_dir).select(*reports.REPORT_COLUMNS)
