@@ -492,3 +492,17 @@ def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str) -> DataFra
     report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target, by=feats)
     run_store.write_metrics(report, run_dir)
     return run_store.read_metrics(spark, run_dir).select(*reports.REPORT_COLUMNS)
+
+
+def resume_run(spark: SparkSession, root: str, run_dir: str,
+               overwrite: bool = False) -> DataFrame:
+    """Restart a stopped single-target run from its stored parameters.
+
+    Saved models are loaded instead of refitted and only the missing steps
+    run; a finished run (config written) just returns its metrics.  With
+    ``overwrite`` everything is refitted and replaced.
+    """
+    params = run_store.read_json(spark, f"{run_dir}/{run_store.PARAMS}")
+    if params is None:
+        raise ValueError(f"run {run_dir} has no stored parameters to resume from")
+    return train_single_target(spark, root, params, run_dir=run_dir, overwrite=overwrite)
