@@ -467,11 +467,15 @@ def sweep_runs(spark: SparkSession, root: str, param_sets: Sequence[Mapping] | N
     return result
 
 
-def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Rescore a saved single-target run on today's validation rows without
     refitting: impute with the stored medians, predict with the train-only
     model, neutralize with the stored neutralizers and replace the run's
-    metrics.  A run without a saved model is an error."""
+    metrics.  A run without a saved model is an error.  Without a run, a
+    default single-target run is fitted first and then rescored."""
+    if run_dir is None:
+        run_dir = new_work_dir(spark, "run")
+        train_single_target(spark, root, None, run_dir=run_dir)
     cfg = run_store.read_json(spark, f"{run_dir}/{run_store.CONFIG}")
     if cfg is None:
         raise ValueError(f"run {run_dir} has no saved config")
