@@ -133,6 +133,17 @@ def _load_or_fit(path: str, fit, overwrite: bool):
     return model
 
 
+def scored_table(df: DataFrame, path: str) -> DataFrame:
+    """Write scored rows to the run folder and continue from the files.
+
+    The reports read their input in many branches; starting them from a
+    written table keeps the model transform and the neutralization from
+    being planned and computed once per branch, and a lost executor does
+    not force them to be recomputed."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _neutral_column(df: DataFrame, col: str, by: list[str], proportion: float,
                     out: str) -> DataFrame:
     long = neutralize.neutralize(df, [col], by, proportion, keep=["id"])
@@ -171,8 +182,9 @@ def train_single_target(spark: SparkSession, root: str, params: Mapping | None =
         val = _neutral_column(val, "pred", neutralizers, float(npar["proportion"]),
                               "pred_neutral")
         preds.append("pred_neutral")
-    report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target,
-                                       by=prep.features)
+    report = reports.validation_report(
+        scored_table(_with_era_no(val), f"{run}/scored"), preds, T.BASELINE, target,
+        by=prep.features)
     run_store.write_metrics(report, run)
     _load_or_fit(f"{run}/model_full",
                  lambda: models.fit_boosted(prep.panel, prep.features, target, p["model_params"]),
@@ -274,8 +286,9 @@ def train_target_ensemble(spark: SparkSession, root: str, params: Mapping | None
                              .alias("ensemble_neutral"))
         scored = scored.join(nwide, "id", "left")
         preds.append("ensemble_neutral")
-    report = reports.validation_report(_with_era_no(scored), preds, T.BASELINE, target,
-                                       by=prep.features)
+    report = reports.validation_report(
+        scored_table(_with_era_no(scored), f"{run}/scored"), preds, T.BASELINE, target,
+        by=prep.features)
     run_store.write_metrics(report, run)
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "model_keys": {t: f"model_{t}" for t in targets}, "members": list(members),
@@ -309,7 +322,8 @@ def train_neutral_target(spark: SparkSession, root: str, params: Mapping | None
     model.write().overwrite().save(f"{run}/model_train")
     val = models.predict(model, _split(prep.panel, "validation"), keep=["id", "era", target])
     val = T.attach(val, T.example_predictions(spark, root))
-    report = reports.validation_report(_with_era_no(val), ["pred"], T.BASELINE, target)
+    report = reports.validation_report(
+        scored_table(_with_era_no(val), f"{run}/scored"), ["pred"], T.BASELINE, target)
     run_store.write_metrics(report, run)
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "train_model_key": "model_train", "version": ds["version"], "features": prep.features,
@@ -335,7 +349,8 @@ def train_walk_forward(spark: SparkSession, root: str, params: Mapping | None =
     val = _split(prep.panel, "validation").select("id", "era", target).join(
         preds.select("id", "pred"), "id")
     val = T.attach(val, T.example_predictions(spark, root))
-    report = reports.validation_report(_with_era_no(val), ["pred"], T.BASELINE, target)
+    report = reports.validation_report(
+        scored_table(_with_era_no(val), f"{run}/scored"), ["pred"], T.BASELINE, target)
     run_store.write_metrics(report, run)
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "version": ds["version"], "features": prep.features, "target": target,
@@ -373,7 +388,8 @@ def train_walk_forward_stack(spark: SparkSession, root: str, params: Mapping | N
                               "ensemble_neutral")
         preds.append("ensemble_neutral")
     val = T.attach(val.na.drop(how="any", subset=names), T.example_predictions(spark, root))
-    report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target)
+    report = reports.validation_report(
+        scored_table(_with_era_no(val), f"{run}/scored"), preds, T.BASELINE, target)
     run_store.write_metrics(report, run)
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "version": ds["version"], "features": prep.features, "target": target,
@@ -404,8 +420,9 @@ def train_smoothed_target(spark: SparkSession, root: str, params: Mapping | None
                                           float(npar["proportion"]), True, keep=["id"])
     val = val.join(long.select("id", F.col("neutral").alias("pred_neutral")), "id", "left")
     val = T.attach(val, T.example_predictions(spark, root))
-    report = reports.diagnostic_report(_with_era_no(val), ["pred", "pred_neutral"], T.BASELINE,
-                                       target, prep.features)
+    report = reports.diagnostic_report(
+        scored_table(_with_era_no(val), f"{run}/scored"), ["pred", "pred_neutral"], T.BASELINE,
+        target, prep.features)
     run_store.write_metrics(report, run)
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "version": ds["version"], "features": prep.features, "target": target,
@@ -437,8 +454,9 @@ def train_multi_target_stack(spark: SparkSession, root: str, params: Mapping | N
     scored = scored.join(long.select("id", F.col("neutral").alias("ensemble_neutral")), "id",
                          "left")
     scored = T.attach(scored, T.example_predictions(spark, root))
-    report = reports.diagnostic_report(_with_era_no(scored), ["ensemble", "ensemble_neutral"],
-                                       T.BASELINE, target, prep.features, tails=False)
+    report = reports.diagnostic_report(
+        scored_table(_with_era_no(scored), f"{run}/scored"), ["ensemble", "ensemble_neutral"],
+        T.BASELINE, target, prep.features, tails=False)
     run_store.write_metrics(report, run)
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "version": ds["version"], "features": prep.features, "target": target,
@@ -493,7 +511,8 @@ def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str | None = No
         val = _neutral_column(val, "pred", cfg["neutralizers"], float(cfg["proportion"]),
                               "pred_neutral")
         preds.append("pred_neutral")
-    report = reports.validation_report(_with_era_no(val), preds, T.BASELINE, target, by=feats)
+    report = reports.validation_report(
+        scored_table(_with_era_no(val), f"{run_dir}/scored"), preds, T.BASELINE, target, by=feats)
     run_store.write_metrics(report, run_dir)
     return run_store.read_metrics(spark, run_dir).select(*reports.REPORT_COLUMNS)
 
