@@ -245,4 +245,7 @@ def diagnostic_report(spark: SparkSession, root: str, preds=tuple(DIAGNOSTIC_PRE
     """Legacy diagnostics of the chosen benchmarks against the baseline."""
     feats = _features(spark, root)
     df = T.validation_frame(spark, root, list(preds), target, extra=feats, baseline=True)
+    # The report reads the joined frame in a dozen branches; checkpoint it
+    # once so the scan, dedupe and joins are not repeated per branch.
+    df = reports.cut_lineage(df)
     return reports.diagnostic_report(df, list(preds), T.BASELINE, target, feats, fast)
