@@ -190,6 +190,8 @@ def validation_report(spark: SparkSession, root: str, preds=tuple(REPORT_PREDS),
     """The validation metrics of the chosen benchmarks and the baseline."""
     extra = list(by or [])
     df = T.validation_frame(spark, root, list(preds), target, extra=extra, baseline=True)
+    # Read by every metric branch of the report: checkpoint the joins once.
+    df = reports.cut_lineage(df)
     return reports.validation_report(df, list(preds), T.BASELINE, target, by)
 
 
