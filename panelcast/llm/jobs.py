@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.repetition import judge_quality
+from panelcast.llm.simhash import find_near_duplicates
 from panelcast.llm.tables import read_table
 from panelcast.llm.tokens import TokenizerFile, count_tokens, tokenizer_path
 
@@ -33,3 +34,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
                             TokenizerFile(tokenizer_path(BYTE_TOKENIZER)))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return find_near_duplicates(read_table(spark, root, "documents"))

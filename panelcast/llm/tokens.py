@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Libraries agree on the classes of characters below this one; newer letters differ by version.
 AGREED = "\u0530"
+#: From this length on, `tokenizers` is faster: its time grows less with the length of a word.
+LONG_WORD = 200
 #: Words that one Python worker remembers besides the frequent ones.
 CACHED_WORDS = 300_000
 
@@ -93,7 +95,7 @@ class TokenizerFile:
 
     def encode_word(self, text: str) -> list[int]:
         """As `encode`, for short texts without special tokens and only if `by_word` is true."""
-        if max(text, default="") < AGREED:
+        if len(text) < LONG_WORD and max(text, default="") < AGREED:
             return _fast_merges(self.content).encode_ordinary(text)
         return self.encode(text)
 
