@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,38 +31,16 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
-def _json_tokenizer(content: bytes):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(content.decode())
-
-
-@lru_cache(maxsize=2)
-def _fast_merges(content: bytes):
-    """The same merges in `tiktoken`, which is several times faster on single words.
-
-    It merges by the rank of the result instead of a list of pairs.  Both give
-    the same ids for a vocabulary whose ids follow the order of its merges.
-    """
-    from tiktoken import Encoding
-
-    # Byte-level vocabularies write printable bytes as themselves and the others as U+0100 onwards.
+def _merge_ranks(content: bytes) -> dict[bytes, int]:
+    """The vocabulary of a byte-level tokenizer as bytes and ids, without special tokens."""
+    # Such files write printable bytes as themselves and the others as U+0100 onwards.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     config = json.loads(content)
     special = {t["content"] for t in config["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): i
-             for token, i in config["model"]["vocab"].items() if token not in special}
-    return Encoding("merges", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-@lru_cache(maxsize=2)
-def _piece_tokenizer(content: bytes):
-    from sentencepiece import SentencePieceProcessor
-
-    return SentencePieceProcessor(model_proto=content)
+    return {bytes(byte[c] for c in token): i
+            for token, i in config["model"]["vocab"].items() if token not in special}
 
 
 class TokenizerFile:
@@ -88,15 +66,40 @@ class TokenizerFile:
                             and not split.get("add_prefix_space") and not config.get("normalizer")
                             and None not in made and made == sorted(made))
 
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in vars(self).items() if k not in ("library", "merges")}
+
+    @cached_property
+    def library(self):
+        """The tokenizer in its own library, built once in each process."""
+        if self.is_json:
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_str(self.content.decode())
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_proto=self.content)
+
+    @cached_property
+    def merges(self):
+        """The same merges in `tiktoken`, which is several times faster on single words.
+
+        It merges by the rank of the result instead of a list of pairs.  Both give
+        the same ids for a vocabulary whose ids follow the order of its merges.
+        """
+        from tiktoken import Encoding
+
+        return Encoding("merges", pat_str=SPLIT, mergeable_ranks=_merge_ranks(self.content), special_tokens={})
+
     def encode(self, text: str) -> list[int]:
         if self.is_json:
-            return _json_tokenizer(self.content).encode(text, add_special_tokens=False).ids
-        return _piece_tokenizer(self.content).encode(text, num_threads=1)
+            return self.library.encode(text, add_special_tokens=False).ids
+        return self.library.encode(text, num_threads=1)
 
     def encode_word(self, text: str) -> list[int]:
         """As `encode`, for short texts without special tokens and only if `by_word` is true."""
         if len(text) < LONG_WORD and max(text, default="") < AGREED:
-            return _fast_merges(self.content).encode_ordinary(text)
+            return self.merges.encode_ordinary(text)
         return self.encode(text)
 
     def frequent_words(self) -> list[str]:
@@ -108,8 +111,7 @@ class TokenizerFile:
         """
         if not self.by_word:
             return []
-        tokenizer = _json_tokenizer(self.content)
-        texts = (tokenizer.decode([i]) for i in range(tokenizer.get_vocab_size()))
+        texts = (self.library.decode([i]) for i in range(self.library.get_vocab_size()))
         return [t[1:] for t in texts if t[:1] == " " and t[1:].isalnum()]
 
 
