@@ -23,7 +23,7 @@ AGREED = "\u0530"
 #: From this length on, `tokenizers` is faster: its time grows less with the length of a word.
 LONG_WORD = 200
 #: Words that one Python worker remembers besides the frequent ones.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -67,7 +67,12 @@ class TokenizerFile:
                             and None not in made and made == sorted(made))
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if k not in ("library", "merges")}
+        return {k: v for k, v in vars(self).items() if k not in ("library", "merges", "caches")}
+
+    @cached_property
+    def caches(self) -> dict[str, WordCache]:
+        """What this process remembers about words, by purpose; it outlives single tasks."""
+        return {}
 
     @cached_property
     def library(self):
@@ -142,7 +147,8 @@ def text_encoder(tokenizer: TokenizerFile) -> Callable[[str | None], bytes]:
     def packed(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()
 
-    cache = WordCache(lambda word: packed(tokenizer.encode_word(word)), {})
+    cache = tokenizer.caches.setdefault(
+        "ids", WordCache(lambda word: packed(tokenizer.encode_word(word)), {}))
 
     def ids(text: str | None) -> bytes:
         if not text:
@@ -172,7 +178,8 @@ def token_counter(spark: SparkSession, tokenizer: TokenizerFile) -> Callable[[Co
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         library = shipped.value
-        cache = WordCache(lambda word: len(library.encode_word(word)), table.value)
+        cache = library.caches.setdefault(
+            "counts", WordCache(lambda word: len(library.encode_word(word)), table.value))
 
         def tokens(text: str | None) -> int:
             if not text:
