@@ -52,126 +52,63 @@ def nonnegative_ridge(xtx: np.ndarray, xty: np.ndarray, alpha: float,
             new = max(0.0, r / a[j, j])
             delta = max(delta, abs(new - w[j]))
             w[j] = new
-        if delta < tol:
-            break
-    return w
+        if delta <= tol * max(1.0, np.abs(w).max(initial=0.0)):
+            return w
+    raise RuntimeError("the non-negative ridge fit did not converge")
 
 
 def min_variance_weights(cov: np.ndarray, mean: np.ndarray, target_return: float,
-                         max_weight: float = 1.0, iters: int = 200_000,
-                         tol: float = 1e-13) -> np.ndarray:
+                         max_weight: float = 1.0, tol: float = 1e-10) -> np.ndarray:
     """Weights minimising wᵀCw with sum(w) = 1, 0 <= w <= max_weight and
-    meanᵀw >= target_return.
+    meanᵀw >= target_return, for any number of members.
 
-    Solved by an active-set search over which members sit at a bound, with
-    the equality-constrained subproblems solved exactly; an unreachable
-    target raises ``ValueError``.
+    An active-set search: from the feasible weights of greatest return, each
+    step solves the problem exactly with the active limits as equations, moves
+    until a new limit is met, or releases one that holds the variance up.  An
+    unreachable target raises ``ValueError``.
     """
     n = len(mean)
     if n == 0:
         raise ValueError("no members to weight")
     if max_weight * n < 1 - 1e-12:
         raise ValueError("max_weight too small for weights summing to one")
-    best_possible = _max_return(mean, max_weight)
-    if best_possible < target_return - 1e-12:
+    w = _greatest_return(mean, max_weight)
+    if mean @ w < target_return - 1e-12:
         raise ValueError(
-            f"target_return {target_return} is unreachable: the best mix returns {best_possible}")
-    c = 0.5 * (cov + cov.T)
-    best = None
-    best_val = np.inf
-    # Enumerate the bound pattern of each member: at 0, at the cap, or free;
-    # feasible for the handful of members a portfolio holds, exact otherwise.
-    if n <= 8:
-        import itertools
-
-        for pattern in itertools.product((0, 1, 2), repeat=n):
-            for ret_active in (False, True):
-                w = _solve_pattern(c, mean, pattern, max_weight, target_return, ret_active)
-                if w is None:
-                    continue
-                if (w < -1e-10).any() or (w > max_weight + 1e-10).any():
-                    continue
-                if mean @ w < target_return - 1e-10 or abs(w.sum() - 1) > 1e-9:
-                    continue
-                val = w @ c @ w
-                if val < best_val - 1e-15:
-                    best, best_val = w, val
-        if best is None:
-            raise ValueError(f"target_return {target_return} is unreachable")
-        return np.clip(best, 0.0, max_weight)
-    return _projected_gradient(c, mean, target_return, max_weight, iters, tol)
-
-
-def _max_return(mean: np.ndarray, cap: float) -> float:
-    order = np.argsort(-mean)
-    left, total = 1.0, 0.0
-    for j in order:
-        take = min(cap, left)
-        total += take * mean[j]
-        left -= take
-        if left <= 1e-15:
-            break
-    return total
-
-
-def _solve_pattern(c, mean, pattern, cap, target, ret_active):
-    free = [j for j, p in enumerate(pattern) if p == 2]
-    w = np.array([0.0 if p == 0 else cap if p == 1 else 0.0 for p in pattern])
-    if not free:
-        return w
-    fixed_sum = w.sum()
-    f = np.array(free)
-    cf = c[np.ix_(f, f)]
-    rhs_lin = -(c[f] @ w)
-    rows = [np.ones(len(f))]
-    vals = [1.0 - fixed_sum]
-    if ret_active:
-        rows.append(mean[f])
-        vals.append(target - mean @ w)
-    a = np.array(rows)
-    k = len(f)
-    m = len(rows)
-    kkt = np.zeros((k + m, k + m))
-    kkt[:k, :k] = 2 * cf
-    kkt[:k, k:] = a.T
-    kkt[k:, :k] = a
-    rhs = np.concatenate([2 * rhs_lin, np.array(vals)])
-    sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
-    if not np.allclose(kkt @ sol, rhs, atol=1e-9):
-        return None
-    w = w.copy()
-    w[f] = sol[:k]
-    return w
-
-
-def _projected_gradient(c, mean, target, cap, iters, tol):
-    n = len(mean)
-    w = np.full(n, 1.0 / n)
-    step = 1.0 / (2 * max(np.linalg.eigvalsh(c).max(), 1e-12))
-    for _ in range(iters):
-        g = 2 * c @ w
-        new = _project(w - step * g, mean, target, cap)
-        if np.abs(new - w).max() < tol:
-            w = new
-            break
-        w = new
-    return w
-
-
-def _project(v, mean, target, cap):
-    # Alternating projections onto the box-simplex and the return half-space.
-    w = v
-    for _ in range(200):
-        lo, hi = -abs(w).max() - cap - 1, abs(w).max() + cap + 1
-        for _ in range(100):
-            mid = 0.5 * (lo + hi)
-            if np.clip(w - mid, 0, cap).sum() > 1:
-                lo = mid
-            else:
-                hi = mid
-        w = np.clip(w - 0.5 * (lo + hi), 0, cap)
-        gap = target - mean @ w
-        if gap <= 1e-12:
-            return w
-        w = w + gap * mean / max(mean @ mean, 1e-18)
+            f"target_return {target_return} is unreachable: the best mix returns {mean @ w}")
+    c = 0.5 * (cov + cov.T) / max(np.abs(cov).max(), 1e-300)
+    limits = np.vstack([np.eye(n), -np.eye(n), mean / max(np.abs(mean).max(), 1e-300)])
+    active: list[int] = []
+    for _ in range(100 * (n + 1)):
+        rows = np.vstack([np.ones(n), limits[active]])
+        k = len(rows)
+        system = np.block([[c, rows.T], [rows, np.zeros((k, k))]])
+        solved = np.linalg.lstsq(system, np.concatenate([-c @ w, np.zeros(k)]), rcond=1e-13)[0]
+        step, pull = solved[:n], -solved[n + 1:]
+        if np.abs(step).max() <= tol:
+            # The lowest of several candidates is released, which rules out cycles.
+            loose = [i for i, p in sorted(zip(active, pull)) if p < -tol]
+            if not loose:
+                w = np.clip(w, 0.0, max_weight)
+                return w / w.sum()
+            active.remove(loose[0])
+            continue
+        room = np.concatenate([w, max_weight - w, [(mean @ w - target_return)
+                                                   / max(np.abs(mean).max(), 1e-300)]])
+        speed = limits @ step
+        blocking = [(max(room[i], 0.0) / -speed[i], i) for i in range(len(limits))
+                    if i not in active and speed[i] < -1e-14]
+        length, met = min(blocking, default=(np.inf, -1))
+        w = w + min(1.0, length) * step
+        if length < 1.0:
+            active.append(met)
+    raise RuntimeError("the minimum-variance search did not converge")
+
+
+def _greatest_return(mean: np.ndarray, cap: float) -> np.ndarray:
+    """Weights of the greatest mean: the best members, each up to its cap."""
+    w, left = np.zeros(len(mean)), 1.0
+    for j in np.argsort(-mean, kind="stable"):
+        w[j] = min(cap, left)
+        left -= w[j]
     return w

@@ -123,11 +123,9 @@ def choose_neutralizers(strategy: str, prep: PreparedPanel, target: str,
 
 
 def _load_or_fit(path: str, fit, overwrite: bool):
-    if not overwrite:
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            pass
+    """The saved model, or a new one if none was saved; an unreadable model is an error."""
+    if not overwrite and run_store.exists(path):
+        return PipelineModel.load(path)
     model = fit()
     model.write().overwrite().save(path)
     return model
@@ -271,7 +269,7 @@ def train_target_ensemble(spark: SparkSession, root: str, params: Mapping | None
     names = [f"{t}_pred" for t in targets] + [member_name(m) for m in members]
     if rule in ("weighted", "rank_weighted") and not weights:
         raise ValueError("a weighted blend needs weights")
-    w = {names[i]: v for i, v in enumerate(weights.values())} if weights else None
+    w = _weights_by_name(weights, targets, names) if weights else None
     scored = _blend(scored, names, rule, w)
     scored = T.attach(scored, T.example_predictions(spark, root))
     npar = p["neutralize_params"]
@@ -298,12 +296,23 @@ def train_target_ensemble(spark: SparkSession, root: str, params: Mapping | None
     return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
 
 
+def _weights_by_name(weights: Mapping[str, float], targets: Sequence[str],
+                     names: Sequence[str]) -> dict[str, float]:
+    """Weights keyed by prediction column; a target's name stands for its prediction."""
+    given = {f"{k}_pred" if k in targets else k: float(v) for k, v in weights.items()}
+    if set(given) != set(names):
+        raise ValueError(f"weights must name each of {list(names)} once, not {list(weights)}")
+    return {n: given[n] for n in names}
+
+
 def neutral_label(prep: PreparedPanel, spark: SparkSession, root: str, target: str,
                   version: str, name: str = "fncv3_features") -> tuple[DataFrame, list[str]]:
     """The target fully neutralized per era on a catalog set intersected with
     the loaded features, as column ``target_neutral``."""
     by = [f for f in catalog.feature_set(spark, root, version, name) if f in prep.features]
-    by = list(dict.fromkeys(by)) or list(prep.features)
+    by = list(dict.fromkeys(by))
+    if not by:
+        raise ValueError(f"the panel has no feature of the catalog set {name!r}")
     return neutralize.residualize(prep.panel, target, by, ["era"], "target_neutral"), by
 
 

@@ -31,6 +31,13 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
     return json.loads(rows[0][0]) if rows else None
 
 
+def exists(path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    sc = SparkSession.getActiveSession().sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
+
+
 def write_metrics(report: DataFrame, run_dir: str) -> None:
     """Store a run's metrics, one JSON row per prediction column (nulls kept,
     with the schema beside them); a rerun replaces them."""

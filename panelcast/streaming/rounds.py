@@ -97,7 +97,12 @@ def score_rounds_stream(spark: SparkSession, root: str, run_dir: str | None = No
     run = run_dir or live_jobs.default_run(spark, root)
     out = work or new_work_dir(spark, "round_stream")
     query = start_round_stream(spark, root, run, out, source)
-    query.awaitTermination(timeout_s)
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the round stream has not ended within {timeout_s} s; "
+                           f"a restart with work={out!r} goes on from its checkpoint")
     if query.exception() is not None:
         raise query.exception()
     return read_sink(spark, out)
