@@ -44,6 +44,8 @@ def sample_eras(df: DataFrame, every: int = 4, by: str = "data_type") -> DataFra
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows whose listed columns are all present."""
+    for c in cols:  # Parquet scans take these filters, but not the test for NaN
+        df = df.where(F.col(c).isNotNull())
     return df.na.drop(how="any", subset=list(cols))
 
 

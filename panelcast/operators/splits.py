@@ -64,10 +64,8 @@ def embargoed_folds(df: DataFrame, cv: int = 3, embargo: int = 12) -> DataFrame:
 
 def filter_eras(df: DataFrame, eras: Sequence[str], exclude: bool = False) -> DataFrame:
     """Rows whose era label is (or, with ``exclude``, is not) in ``eras``."""
-    spark = df.sparkSession
-    wanted = spark.createDataFrame([(e,) for e in dict.fromkeys(eras)], "era string")
-    # The list is a parameter, so its size is known to the caller.
-    return df.join(F.broadcast(wanted), "era", "left_anti" if exclude else "left_semi")
+    inside = F.col("era").isin(list(eras))
+    return df.where(F.col("era").isNull() | ~inside if exclude else inside)
 
 
 def assign_checkpoints(blocks: DataFrame, checkpoints: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def assign_checkpoints(spark: SparkSession, root: str, checkpoints: Sequence[str
     Without a list, the checkpoints are the ends of every other block
     (blocks 0, 2, 4, ...), as left by an earlier run that saved sparsely.
     """
-    blocks = splits.walk_forward_blocks(T.panel(spark, root, []), size)
+    blocks = splits.walk_forward_blocks(T.panel(spark, root, [], unique=False), size)
     if checkpoints is None:
         cps = blocks.where(F.col("block") % 2 == 0).select(F.col("block_end").alias("era"))
     else:

@@ -39,8 +39,8 @@ p AS (SELECT DISTINCT *, CAST(era AS INTEGER) AS era_no FROM panel_rows)
 
 def sample_eras(spark: SparkSession, root: str, every: int = 4) -> DataFrame:
     """Rows of every fourth era of each split, counted in era order."""
-    df = T.panel(spark, root, [])
-    return cleaning.sample_eras(df, every).select("id", "era", "data_type")
+    df = T.panel(spark, root, [], unique=False)
+    return T.dedupe_ids(cleaning.sample_eras(df, every)).select("id", "era", "data_type")
 
 
 SAMPLE_ERAS_SQL = "WITH" + _PANEL_SQL + """,
@@ -53,8 +53,8 @@ WHERE e.i % 4 = 0
 
 def labelled_rows(spark: SparkSession, root: str, cols=(T.MAIN_TARGET,)) -> DataFrame:
     """Panel rows whose listed columns are all present."""
-    df = T.panel(spark, root, list(cols))
-    return cleaning.drop_incomplete(df, cols).select("id", "era")
+    df = T.panel(spark, root, list(cols), unique=False)
+    return T.dedupe_ids(cleaning.drop_incomplete(df, cols)).select("id", "era")
 
 
 LABELLED_ROWS_SQL = "WITH" + _PANEL_SQL + """
@@ -108,7 +108,7 @@ def impute_features(spark: SparkSession, root: str) -> DataFrame:
 
 def walk_forward_blocks(spark: SparkSession, root: str, size: int = 104) -> DataFrame:
     """Consecutive era blocks; each block trains and the next validates."""
-    df = T.panel(spark, root, [])
+    df = T.panel(spark, root, [], unique=False)
     return splits.walk_forward_blocks(df, size).select(
         "era", "block", "block_start", "block_end", "validates_block")
 
@@ -130,7 +130,7 @@ FROM b
 
 def embargoed_folds(spark: SparkSession, root: str, cv: int = 3, embargo: int = 12) -> DataFrame:
     """Contiguous test folds with training eras kept beyond an embargo."""
-    df = T.panel(spark, root, [])
+    df = T.panel(spark, root, [], unique=False)
     return splits.embargoed_folds(df, cv, embargo).select("fold", "era", "role")
 
 
@@ -150,8 +150,8 @@ SELECT fold, era, role FROM x WHERE role IS NOT NULL
 def filter_eras(spark: SparkSession, root: str, eras=tuple(FILTER_ERAS),
                 exclude: bool = False) -> DataFrame:
     """Panel rows inside (or outside) a list of era labels."""
-    df = T.panel(spark, root, [])
-    return splits.filter_eras(df, list(eras), exclude).select("id", "era")
+    df = T.panel(spark, root, [], unique=False)
+    return T.dedupe_ids(splits.filter_eras(df, list(eras), exclude)).select("id", "era")
 
 
 FILTER_ERAS_SQL = "WITH" + _PANEL_SQL + """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import rounds
@@ -58,6 +58,47 @@ FROM p LEFT JOIN c ON p.model_id = c.model_id AND p.run = c.run
 """
 
 
+def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's finished runs ranked by validation Sharpe and by
+    feature-neutral mean, to pick the run to deploy.  Runs named ``test`` are
+    trials and are left out."""
+    found = runs.submitted_metrics(runs.run_files(spark, root)).where(F.col("run") != "test")
+
+    def place(*stats: str):
+        order = [F.desc_nulls_last(s) for s in stats]
+        return F.row_number().over(Window.partitionBy("model_id").orderBy(*order, "run"))
+
+    return (found.withColumn("place", place("sharpe", "feature_neutral_mean"))
+            .withColumn("feature_neutral_place", place("feature_neutral_mean", "sharpe")))
+
+
+RUN_LEADERBOARD_SQL = r"""
+WITH f AS (SELECT regexp_extract(path, '^artifacts/([^/]+)/([^/]+)/', 1) AS model_id,
+                  regexp_extract(path, '^artifacts/([^/]+)/([^/]+)/', 2) AS run,
+                  regexp_extract(path, '([a-z]+)\.json$', 1) AS kind, arg_max(body, written_at) AS body
+           FROM run_files WHERE regexp_full_match(path, 'artifacts/[^/]+/[^/]+/(metrics|config)\.json')
+           GROUP BY ALL),
+r AS (SELECT model_id, run, m.body AS metrics,
+             CASE WHEN json_array_length(c.body, '$.neutralizers') > 0 THEN 'pred_neutral'
+                  WHEN json_exists(m.body, '$.ensemble') THEN 'ensemble' ELSE 'pred' END AS prediction
+      FROM f m JOIN f c USING (model_id, run)
+      WHERE m.kind = 'metrics' AND c.kind = 'config' AND run <> 'test'
+        AND json_type(m.body) = 'OBJECT' AND json_type(c.body) = 'OBJECT'),
+s AS (SELECT model_id, run, prediction,
+             TRY_CAST(json_extract_string(metrics, '$.' || prediction || '.sharpe') AS DOUBLE) AS sharpe,
+             TRY_CAST(json_extract_string(metrics, '$.' || prediction || '.feature_neutral_mean') AS DOUBLE)
+                 AS feature_neutral_mean,
+             json_extract_string(metrics, '$.' || prediction || '.last_era') AS last_era
+      FROM r)
+SELECT *,
+       row_number() OVER (PARTITION BY model_id ORDER BY sharpe DESC NULLS LAST,
+                          feature_neutral_mean DESC NULLS LAST, run) AS place,
+       row_number() OVER (PARTITION BY model_id ORDER BY feature_neutral_mean DESC NULLS LAST,
+                          sharpe DESC NULLS LAST, run) AS feature_neutral_place
+FROM s
+"""
+
+
 def flatten_round_scores(spark: SparkSession, root: str) -> DataFrame:
     """One row per model and round with a column per score name and percentile."""
     return rounds.flatten_round_scores(T.read_table(spark, root, T.ROUND_SCORES))

@@ -55,11 +55,13 @@ def panel_schema_columns(spark: SparkSession, root: str) -> list[str]:
 
 
 def panel(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
-          splits: Iterable[str] | None = None) -> DataFrame:
+          splits: Iterable[str] | None = None, unique: bool = True) -> DataFrame:
     """Panel rows, one per id, with ``id``, ``era``, ``data_type`` and ``era_no``.
 
     ``columns`` lists extra columns to keep (all columns when None);
     ``splits`` keeps only those ``data_type`` values, pushed to the scan.
+    Without ``unique``, exported copies of a row stay in: enough for listing
+    eras, and for filters that :func:`dedupe_ids` follows.
     """
     raw = read_table(spark, root, PANEL)
     keep = ["id", "era", "data_type"]
@@ -67,7 +69,7 @@ def panel(spark: SparkSession, root: str, columns: Sequence[str] | None = None,
     df = raw.select(*keep, *extra)
     if splits is not None:
         df = df.where(F.col("data_type").isin(list(splits)))
-    return dedupe_ids(df).withColumn("era_no", era_number(F.col("era")))
+    return (dedupe_ids(df) if unique else df).withColumn("era_no", era_number(F.col("era")))
 
 
 def dedupe_ids(df: DataFrame) -> DataFrame:
