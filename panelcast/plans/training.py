@@ -62,6 +62,27 @@ def prepare_panel(spark: SparkSession, root: str, version: str = "v5.0",
                          features, targets, medians, path)
 
 
+def run_panel(spark: SparkSession, root: str, dataset: Mapping, run_dir: str,
+              overwrite: bool = False) -> PreparedPanel:
+    """The panel that a stopped run left in its folder, else a new one.
+
+    Saved models were fitted with that panel's medians, so a resumed run must
+    not compute them again from tables that have grown since.  Medians are
+    written last: if they are there, the panel is complete.
+    """
+    if not overwrite and run_store.exists(f"{run_dir}/medians"):
+        saved = spark.read.schema("feature string, median double").parquet(f"{run_dir}/medians")
+        medians = cleaning.medians_dict(saved)
+        if medians:
+            path = f"{run_dir}/panel"
+            panel = spark.read.parquet(path).drop("era_no")
+            features = T.feature_columns(panel)
+            return PreparedPanel(panel, features, T.target_columns(panel),
+                                 {f: medians[f] for f in features}, path)
+    return prepare_panel(spark, root, dataset["version"], dataset["feature_set"],
+                         dataset.get("every", 1), out_dir=run_dir)
+
+
 # ---------------------------------------------------------------------------
 # Run recipes
 # ---------------------------------------------------------------------------
@@ -163,8 +184,7 @@ def train_single_target(spark: SparkSession, root: str, params: Mapping | None =
         return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
     run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
     ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepared or prepare_panel(spark, root, ds["version"], ds["feature_set"],
-                                     ds.get("every", 1), out_dir=run)
+    prep = prepared or run_panel(spark, root, ds, run, overwrite)
     train = _split(prep.panel, "train")
     model = _load_or_fit(f"{run}/model_train",
                          lambda: models.fit_boosted(train, prep.features, target,
@@ -530,8 +550,8 @@ def resume_run(spark: SparkSession, root: str, run_dir: str,
                overwrite: bool = False) -> DataFrame:
     """Restart a stopped single-target run from its stored parameters.
 
-    Saved models are loaded instead of refitted and only the missing steps
-    run; a finished run (config written) just returns its metrics.  With
+    The saved panel, medians and models are used again and only the missing
+    steps run; a finished run (config written) just returns its metrics.  With
     ``overwrite`` everything is refitted and replaced.
     """
     params = run_store.read_json(spark, f"{run_dir}/{run_store.PARAMS}")

@@ -9,7 +9,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 PARAMS = "params"
 CONFIG = "config"
@@ -24,10 +23,9 @@ def write_json(spark: SparkSession, path: str, obj: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """The JSON document at ``path``, or None when nothing was written."""
-    try:
-        rows = spark.read.text(path).collect()
-    except AnalysisException:
+    if not exists(path):
         return None
+    rows = spark.read.text(path).collect()
     return json.loads(rows[0][0]) if rows else None
 
 
