@@ -358,7 +358,7 @@ def train_neutral_target(spark: SparkSession, root: str, params: Mapping | None
         "train_model_key": "model_train", "version": ds["version"], "features": prep.features,
         "target": target, "na_impute": prep.medians, "label_neutralizers": by,
         "neutralizers": [], "proportion": 0.0, "kind": "single"})
-    return report
+    return run_store.read_metrics(spark, run).select(report.columns)
 
 
 def train_walk_forward(spark: SparkSession, root: str, params: Mapping | None = None,
@@ -384,7 +384,7 @@ def train_walk_forward(spark: SparkSession, root: str, params: Mapping | None =
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "version": ds["version"], "features": prep.features, "target": target,
         "na_impute": prep.medians, "block_size": size, "kind": "walk_forward"})
-    return report
+    return run_store.read_metrics(spark, run).select(report.columns)
 
 
 def train_walk_forward_stack(spark: SparkSession, root: str, params: Mapping | None = None,
@@ -424,7 +424,7 @@ def train_walk_forward_stack(spark: SparkSession, root: str, params: Mapping | N
         "version": ds["version"], "features": prep.features, "target": target,
         "na_impute": prep.medians, "weights": weights, "neutralizers": neutralizers,
         "proportion": float(npar["proportion"]), "kind": "walk_forward_stack"})
-    return report
+    return run_store.read_metrics(spark, run).select(report.columns)
 
 
 def train_smoothed_target(spark: SparkSession, root: str, params: Mapping | None = None,
@@ -457,7 +457,7 @@ def train_smoothed_target(spark: SparkSession, root: str, params: Mapping | None
         "version": ds["version"], "features": prep.features, "target": target,
         "na_impute": prep.medians, "smoother": {"intercept": fit.intercept, **fit.coefficients},
         "r_squared": fit.r_squared, "kind": "smoothed_target"})
-    return report
+    return run_store.read_metrics(spark, run).select(report.columns)
 
 
 def train_multi_target_stack(spark: SparkSession, root: str, params: Mapping | None = None,
@@ -490,7 +490,7 @@ def train_multi_target_stack(spark: SparkSession, root: str, params: Mapping | N
     run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
         "version": ds["version"], "features": prep.features, "target": target,
         "na_impute": prep.medians, "weights": weights, "kind": "multi_target_stack"})
-    return report
+    return run_store.read_metrics(spark, run).select(report.columns)
 
 
 def sweep_runs(spark: SparkSession, root: str, param_sets: Sequence[Mapping] | None = None,
