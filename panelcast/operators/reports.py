@@ -186,7 +186,7 @@ def validation_report(df: DataFrame, preds: Sequence[str], baseline: str, target
         report = report.join(fn, MODEL, "left")
     else:
         report = report.withColumn("feature_neutral_mean", F.lit(None).cast("double"))
-    last = kept.agg(F.max("era").alias("last_era"))
+    last = kept.agg(F.max_by("era", "era_no").alias("last_era"))
     # A single row.
     report = report.withColumn("_k", F.lit(0)).join(
         F.broadcast(last.withColumn("_k", F.lit(0))), "_k").drop("_k")
