@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -73,6 +73,26 @@ def gram_hashes(texts: list[bytes], gram: int) -> tuple[np.ndarray, np.ndarray]:
     return (mixed >> np.uint64(32)).astype(np.uint32), counts
 
 
+def winnow(texts: Iterable[str | None], gram: int = 16, window: int = 48) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The selected hashes of each whole text and their byte positions."""
+    def selected(block: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        hashes, counts = gram_hashes(block, gram)
+        owner, position = window_minima(hashes, counts, window)
+        values = hashes[(np.cumsum(counts) - counts)[owner] + position].view(np.int32)
+        ends = np.searchsorted(owner, np.arange(1, len(block)))
+        return zip(np.split(values, ends), np.split(position.astype(np.int32), ends))
+
+    found, block, size = [], [], 0
+    for text in texts:
+        block.append((text or "").encode())
+        size += len(block[-1])
+        if size > BLOCK_BYTES:
+            found.extend(selected(block))
+            block, size = [], 0
+    found.extend(selected(block) if block else [])
+    return found
+
+
 def fingerprint(text: Column, gram: int = 16, window: int = 48) -> Column:
     """The winnowed fingerprint of a whole text: struct of `hashes` and byte `positions`.
 
@@ -81,26 +101,10 @@ def fingerprint(text: Column, gram: int = 16, window: int = 48) -> Column:
     texts have empty ones.
     """
     @F.pandas_udf("struct<hashes:array<int>, positions:array<int>>")
-    def winnow(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        def selected(block: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            hashes, counts = gram_hashes(block, gram)
-            owner, position = window_minima(hashes, counts, window)
-            values = hashes[(np.cumsum(counts) - counts)[owner] + position].view(np.int32)
-            ends = np.searchsorted(owner, np.arange(1, len(block)))
-            return zip(np.split(values, ends), np.split(position.astype(np.int32), ends))
-
-        for texts in batches:
-            found, block, size = [], [], 0
-            for value in texts:
-                block.append((value or "").encode())
-                size += len(block[-1])
-                if size > BLOCK_BYTES:
-                    found.extend(selected(block))
-                    block, size = [], 0
-            found.extend(selected(block) if block else [])
-            yield pd.DataFrame(found, columns=["hashes", "positions"])
-
-    return winnow.asNondeterministic()(text)  # evaluated once, however often its fields are used
+    def winnowed(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(winnow(texts, gram, window), columns=["hashes", "positions"])
+
+    return winnowed.asNondeterministic()(text)  # evaluated once, however often its fields are used
 
 
 def likeness(one: Column, other: Column) -> Column:
