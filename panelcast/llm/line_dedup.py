@@ -4,133 +4,105 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import Scratch
 
-MARK = "key long, doc_id long, line int, before array<long>, after array<long>"
-LINE = (1 << 63) - 1
-
 
 def _lines(text: str) -> list[tuple[str, int]]:
     """The lines of a text, each with its number of words."""
     return [(line, len(line.split())) for line in text.split("\n")]
 
 
-def select_lines(words: list[int], hashes: list[int], least: int) -> list[tuple[int, int, int]]:
-    """The fingerprint lines, each with the first and last line of its surroundings.
+def least_runs(words: list[int], least: int) -> list[tuple[int, int]]:
+    """Start and end of the shortest runs of at least `least` words from each line on and up to each line.
 
-    A window starts at each line and ends once it holds `least` words.  From
-    each window the longest line is selected, of equally long ones that with the
-    smallest hash, and of equal ones the rightmost: stock phrases are selected only
-    where nothing longer stands near them.  A repeated run of `least` words holds
-    a whole window, so both copies select the same line.  The surroundings reach
-    over `least` words to either side, and so up to the next selected line.
-    """
-    rank = [(-n, h, -i) for i, (n, h) in enumerate(zip(words, hashes))]
-    chosen, end, size = [], 0, 0
-    for start in range(len(words)):
-        while end < len(words) and size < least:
-            size += words[end]
-            end += 1
-        if size < least:
-            break
-        best = -min(rank[start:end])[2]
-        if not chosen or chosen[-1] != best:
-            chosen.append(best)
-        size -= words[start]
-
-    def reach(at: int, step: int) -> int:
-        size = 0
-        while 0 <= at + step < len(words) and size < least:
-            at += step
-            size += words[at]
-        return at
-
-    return [(at, reach(at, -1), reach(at, 1)) for at in dict.fromkeys(chosen)]
-
-
-def repeated_lines(documents: DataFrame, least: int, scratch: Scratch) -> DataFrame:
-    """For each document with later copies of a run: doc_id and the numbers of the copied `lines`.
-
-    Lines without words do not count.  Each selected line is compared with its
-    first occurrence only, and the match is extended to both sides.
+    Any run of at least `least` words is the union of those inside it, so a run
+    stands elsewhere only if all of these do.
     """
+    found, start, size = set(), 0, 0
+    for end, n in enumerate(words, 1):
+        size += n
+        while size >= least:
+            found.add((start, end))  # the shortest from `start` on
+            size -= words[start]
+            start += 1
+        if start:
+            found.add((start - 1, end))  # the shortest up to `end`
+    return sorted(found)
+
+
+def run_keys(lines: list[tuple[str, int]], least: int) -> list[tuple[int, int, int]]:
+    """Hash, start and end of each of the `least_runs` of lines that have words."""
+    hashes = b"".join([xxhash.xxh3_64_digest(line.strip()) for line, _ in lines])
+    return [(xxhash.xxh3_64_intdigest(hashes[8 * a:8 * b]) - (1 << 63), a, b)
+            for a, b in least_runs([n for _, n in lines], least)]
+
+
+def repeated_runs(documents: DataFrame, least: int, scratch: Scratch) -> DataFrame:
+    """For each document with runs that a smaller doc_id has too: doc_id and the `keys` of these runs."""
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            keys, doc_ids = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                lines = [x for x in _lines(text) if x[1]]
-                hashes = [xxhash.xxh3_64_intdigest(line.strip()) & LINE for line, _ in lines]
-                for at, low, high in select_lines([n for _, n in lines], hashes, least):
-                    rows.append((hashes[at], doc_id, at, hashes[low:at][::-1], hashes[at + 1:high + 1]))
-            yield pd.DataFrame(rows, columns=["key", "doc_id", "line", "before", "after"])
+                own = {key for key, _, _ in run_keys([x for x in _lines(text) if x[1]], least)}
+                keys.extend(own)
+                doc_ids.extend([doc_id] * len(own))
+            yield pd.DataFrame({"key": np.array(keys, np.int64), "doc_id": np.array(doc_ids, np.int64)})
 
     marks = scratch.write(documents.filter("doc_id is not null and text is not null")
-                          .select("doc_id", "text").mapInPandas(mark, MARK), "marks")
+                          .select("doc_id", "text").mapInPandas(mark, "key long, doc_id long"), "marks")
     first = scratch.write(
-        marks.groupBy("key").agg(F.min(F.struct("doc_id", "line", "before", "after")).alias("first"),
-                                 F.count("*").alias("n"))
-        .filter("n > 1").select("key", "first"), "first")
-
-    def equal(side: str) -> Column:
-        """How many neighbours on one side agree, nearest first."""
-        same = F.zip_with(F.col(side), F.col(f"first.{side}"), lambda a, b: a.eqNullSafe(b))
-        miss = F.array_position(same, F.lit(False))
-        return F.when(miss > 0, miss - 1).otherwise(F.size(same)).cast("int")
-
-    later = F.struct("doc_id", "line") > F.struct("first.doc_id", "first.line")
-    return scratch.write(
-        marks.join(first, "key").filter(later)
-        .select("doc_id", F.explode(F.sequence(F.col("line") - equal("before"), F.col("line") + equal("after"))).alias("line"))
-        .groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "repeated")
+        marks.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .filter("first < last").select("key", "first"), "first")
+    return scratch.write(marks.join(first, "key").filter("doc_id > first")
+                         .groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "repeated")
 
 
 def drop_repeated_lines(documents: DataFrame, least: int = 25) -> DataFrame:
     """All rows and columns, with later copies of repeated runs of lines taken out of `text`.
 
     A run is deleted if it holds at least `least` words and stands earlier too:
-    in a document with a smaller doc_id, or further up in the same one.
-    `removed_lines` counts the deleted lines; an input column of that name is
-    replaced.  Null texts and rows without a doc_id stay as they are.  Rows that
-    share a doc_id are copies of one document and are treated alike.
+    in a document with a smaller doc_id, or further up in the same one.  Lines
+    without words do not count.  `removed_lines` counts the deleted lines; an input
+    column of that name is replaced.  Null texts and rows without a doc_id stay as
+    they are.  Rows that share a doc_id are not compared with each other.
     """
     scratch = Scratch(documents.sparkSession, "line-dedup")
-    found = repeated_lines(documents, least, scratch)
+    found = repeated_runs(documents, least, scratch)
     scratch.drop("marks", "first")
 
     @F.pandas_udf("struct<text:string, removed:long>")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        def kept(text: str | None, repeated) -> tuple[str | None, int]:
-            if text is None or repeated is None:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        def kept(text: str | None, keys, named: bool) -> tuple[str | None, int]:
+            if text is None or not named:
+                return text, 0
+            lines = _lines(text)
+            seen, repeated = set() if keys is None else set(keys.tolist()), set()
+            for key, start, end in run_keys([x for x in lines if x[1]], least):
+                if key in seen:
+                    repeated.update(range(start, end))
+                seen.add(key)
+            if not repeated:
                 return text, 0
-            repeated, out, run, removed, at = set(repeated), [], [], 0, 0
-
-            def close() -> int:
-                gone = sum(n for _, n in run) >= least
-                if not gone:
-                    out.extend(line for line, _ in run)
-                return sum(n > 0 for _, n in run) * gone
-
-            for line, n in _lines(text):
-                if at in repeated and (n or run):
-                    run.append((line, n))
-                else:
-                    removed += close()
-                    run = []
+            out, at, inside = [], 0, False
+            for line, n in lines:
+                inside = at in repeated and (n > 0 or inside)
+                if not inside:
                     out.append(line)
                 at += n > 0
-            return "\n".join(out) if (removed := removed + close()) else text, removed
+            return "\n".join(out), len(repeated)
 
-        for texts, repeated in batches:
-            yield pd.DataFrame([kept(t, r) for t, r in zip(texts, repeated)], columns=["text", "removed"])
+        for columns in batches:
+            yield pd.DataFrame([kept(*row) for row in zip(*columns)], columns=["text", "removed"])
 
     joined = documents.drop("removed_lines").join(
-        found.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines")),
+        found.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys")),
         F.col("doc_id") == F.col("_id"), "left")
-    return (joined.withColumn("_cut", cut.asNondeterministic()("text", "_lines"))
+    return (joined.withColumn("_cut", cut.asNondeterministic()("text", "_keys", F.col("doc_id").isNotNull()))
             .withColumn("text", F.col("_cut.text")).withColumn("removed_lines", F.col("_cut.removed"))
-            .drop("_id", "_lines", "_cut"))
+            .drop("_id", "_keys", "_cut"))

@@ -177,6 +177,34 @@ def test_later_runs_and_passages_are_deleted(spark):
     assert len(passages[1].text.encode()) == len(rows[1][1].encode()) - passages[1].removed_bytes
 
 
+def test_runs_around_a_common_line_are_deleted(spark):
+    """A line that stands alone in the first document does not hide the longer run of the next two."""
+    common, before, after = (prose(s, n).replace("\n", "") for s, n in ((90, 14), (91, 8), (92, 8)))
+    own = ["\n".join(prose(100 * i + k, 8).replace("\n", "") for k in range(5)) for i in range(3, 6)]
+    run = "\n".join([before, common, after])
+    rows = [(0, own[0] + "\n" + common), (1, own[1] + "\n" + run), (2, own[2] + "\n" + run)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: rows[0][1], 1: rows[1][1], 2: own[2]}
+
+
+def test_deleted_lines_match_all_runs(spark):
+    rng = random.Random(5)
+    lines = [" ".join([f"w{i}"] * rng.randint(1, 14)) for i in range(6)]
+    docs = [[rng.choice(lines) for _ in range(rng.randint(1, 12))] for _ in range(40)]
+    table = spark.createDataFrame([(i, "\n".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    seen, expected = set(), {}
+    for i, doc in enumerate(docs):
+        gone = set()
+        for a in range(len(doc)):
+            for b in range(a + 1, len(doc) + 1):
+                run = tuple(doc[a:b])
+                if len(" ".join(run).split()) >= 25:
+                    gone |= set(range(a, b)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = "\n".join(line for at, line in enumerate(doc) if at not in gone)
+    assert {r.doc_id: r.text for r in drop_repeated_lines(table).collect()} == expected
+
+
 def test_mixture_follows_its_weights(spark):
     rows = [(i, "x" * 10, "big" if i % 10 else None, i) for i in range(20_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
