@@ -11,56 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import Scratch
+from panelcast.llm.winnowing import winnow
 
-#: Bytes that decide about a cut: the gear hash has as many bits.
-REACH = 16
 BLOCK_BYTES = 4_000_000
-GEAR = np.random.default_rng(7).integers(0, 2**REACH, 256, dtype=np.uint16)
+EDGE = "after boolean, source long, place int"
 
 
-def chunk_ends(texts: list[bytes], mean: int) -> Iterator[np.ndarray]:
-    """For each UTF-8 text, the ends of its chunks of about `mean` bytes.
+def chunk_bounds(texts: list[str], mean: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the first and last bytes of its chunks; texts under `least` bytes have none.
 
-    The gear hash shifts left by one bit and adds a random number for each byte,
-    so it depends on the last 16 bytes only.  A chunk ends where it falls below
-    a limit, and never inside a character.  An insertion moves the ends near
-    it and no others.
+    Winnowing selects positions about `mean` bytes apart by the `least` bytes that
+    follow them.  A chunk reaches from one position to the end of those that follow
+    the next.  Whatever stands around a passage of `shortest_found` bytes, the same
+    chunk of it is selected.
     """
-    gap = bytes(REACH)
-    data = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
-    hashes, width = GEAR[data], 1
-    while width < REACH:
-        hashes = np.concatenate([hashes[:width], hashes[width:] + (hashes[:-width] << np.uint16(width))])
-        width *= 2
-    cut = hashes < 2**REACH // mean
-    cut[:-1] &= (data[1:] & 0xC0) != 0x80
-    at = REACH
-    ends = np.flatnonzero(cut) + 1
-    for text in texts:
-        own = ends[np.searchsorted(ends, at, side="right"):np.searchsorted(ends, at + len(text))] - at
-        yield np.append(own, len(text)) if text else own
-        at += len(text) + REACH
-
-
-def repeated_chunks(documents: DataFrame, mean: int, scratch: Scratch) -> DataFrame:
-    """Later copies of chunks, one row for each document: `spans` of start, length and first doc_id."""
+    for text, (_, position) in zip(texts, winnow(texts, least, 2 * mean - 1)):
+        last = len(text.encode()) - least
+        at = np.unique(np.concatenate([[0], position, [last]])) if last >= 0 else np.zeros(0, np.int64)
+        yield (at[:-1], at[1:] + least) if len(at) > 1 else (at, at + least)
+
+
+def shortest_found(mean: int, least: int) -> int:
+    """Bytes from which on a repeated passage always holds a whole chunk."""
+    return 2 * (2 * mean - 1) + least - 1
+
+
+def repeated_chunks(documents: DataFrame, mean: int, least: int, scratch: Scratch) -> DataFrame:
+    """Later copies of chunks, one row for each document: `spans` of start, length and the first copy's doc_id and start."""
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows(doc_ids: list[int], texts: list[bytes]) -> pd.DataFrame:
-            ends = list(chunk_ends(texts, mean))
-            starts = [np.concatenate([[0], e[:-1]]) if len(e) else e for e in ends]
-            digests = b"".join([xxhash.xxh3_64_digest(text[a:b]) for text, s, e in zip(texts, starts, ends)
+        def rows(doc_ids: list[int], texts: list[str]) -> pd.DataFrame:
+            starts, ends = zip(*chunk_bounds(texts, mean, least))
+            digests = b"".join([xxhash.xxh3_64_digest(data[a:b]) for data, s, e in zip(map(str.encode, texts), starts, ends)
                                 for a, b in zip(s.tolist(), e.tolist())])
             start, end = np.concatenate(starts), np.concatenate(ends)
             return pd.DataFrame({
                 "digest": np.frombuffer(digests, ">i8").astype(np.int64), "length": (end - start).astype(np.int32),
-                "doc_id": np.repeat(np.array(doc_ids, np.int64), [len(e) for e in ends]), "start": start})
+                "doc_id": np.repeat(np.array(doc_ids, np.int64), [len(e) for e in ends]), "start": start.astype(np.int32)})
 
         for batch in batches:
             doc_ids, texts, size = [], [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 doc_ids.append(doc_id)
-                texts.append(text.encode())
-                size += len(texts[-1])
+                texts.append(text)
+                size += len(text)
                 if size > BLOCK_BYTES:
                     yield rows(doc_ids, texts)
                     doc_ids, texts, size = [], [], 0
@@ -68,15 +61,71 @@ def repeated_chunks(documents: DataFrame, mean: int, scratch: Scratch) -> DataFr
                 yield rows(doc_ids, texts)
 
     chunks = scratch.write(documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
-                           .mapInPandas(chunk, "digest long, length int, doc_id long, start long"), "chunks")
+                           .mapInPandas(chunk, "digest long, length int, doc_id long, start int"), "chunks")
     first = scratch.write(
         chunks.groupBy("digest", "length").agg(F.min(F.struct("doc_id", "start")).alias("first"),
                                                F.count("*").alias("n"))
         .filter("n > 1").select("digest", "length", "first"), "first")
     return scratch.write(
         chunks.join(first, ["digest", "length"]).filter(F.struct("doc_id", "start") > F.col("first"))
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("source")))
-                               .alias("spans")), "repeated")
+        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("source"),
+                                                      F.col("first.start").alias("place"))).alias("spans")), "repeated")
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[list[int]]:
+    """Start and end of the stretches that sorted spans cover."""
+    out: list[list[int]] = []
+    for start, end in spans:
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
+def surroundings(data: bytes, at: int, after: bool, inner: int, outer: int) -> bytes:
+    """`inner` bytes on the known side of an edge, then up to `outer` bytes beyond it, nearest first."""
+    if after:
+        return data[at - inner:at + outer] if at >= inner else b""
+    return data[at:at + inner] + data[max(at - outer, 0):at][::-1] if at >= 0 else b""
+
+
+def same_bytes(one: bytes, other: bytes) -> int:
+    """How many leading bytes agree."""
+    return next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+
+
+def edge_texts(documents: DataFrame, repeated: DataFrame, mean: int, least: int, scratch: Scratch) -> DataFrame:
+    """For each document of `repeated`, what stands at the `edges` of its passages in the documents they come from."""
+    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = set()
+            for doc_id, spans in zip(batch["doc_id"], batch["spans"]):
+                spans = sorted((s["start"], s["start"] + s["length"], s["source"], s["place"]) for s in spans)
+                passages = iter(joined_spans([s[:2] for s in spans]))
+                low, high = next(passages)
+                for start, _, source, place in spans:
+                    if start > high:
+                        low, high = next(passages)
+                    rows.add((doc_id, low, False, source, place - start + low))
+                    rows.add((doc_id, high, True, source, place - start + high))
+            yield pd.DataFrame(list(rows), columns=["doc_id", "edge", "after", "source", "place"])
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for source, text, places in zip(batch["source"], batch["text"], batch["places"]):
+                data = text.encode()
+                rows.extend((p["after"], source, p["place"], surroundings(data, p["place"], p["after"], least, 2 * mean))
+                            for p in places)
+            yield pd.DataFrame(rows, columns=["after", "source", "place", "bytes"])
+
+    found = scratch.write(repeated.mapInPandas(edges, f"doc_id long, edge int, {EDGE}"), "edges")
+    wanted = found.groupBy("source").agg(F.collect_set(F.struct("after", "place")).alias("places"))
+    there = scratch.write(documents.filter("text is not null").select(F.col("doc_id").alias("source"), "text")
+                          .join(wanted, "source").mapInPandas(look_up, f"{EDGE}, bytes binary"), "there")
+    return scratch.write(found.join(there, ["after", "source", "place"]).groupBy("doc_id")
+                         .agg(F.collect_set(F.struct("edge", "after", "bytes")).alias("edges")), "edge-texts")
 
 
 def drop_repeated_passages(documents: DataFrame, mean: int = 48, least: int = 64) -> DataFrame:
@@ -84,42 +133,51 @@ def drop_repeated_passages(documents: DataFrame, mean: int = 48, least: int = 64
 
     Chunks are equal if their 64-bit digests and lengths are.  Neighbouring
     chunks that stand earlier (in a document with a smaller doc_id or further up)
-    form a passage; it is deleted if it has at least `least` bytes.
+    form a passage, which is extended byte by byte as far as it agrees with the
+    first copies of its chunks.  Passages of `shortest_found` bytes (253 by default)
+    are always found, shorter ones of at least `least` bytes only if they hold a chunk.
     `removed_bytes` and `copied_from`, the sorted ids of documents that hold the
     first copies, replace input columns of these names.  Null texts and rows
     without a doc_id stay as they are.  Rows that share a doc_id are copies of
     one document and are treated alike.
     """
     scratch = Scratch(documents.sparkSession, "passages")
-    found = repeated_chunks(documents, mean, scratch)
+    repeated = repeated_chunks(documents, mean, least, scratch)
     scratch.drop("chunks", "first")
+    edges = edge_texts(documents, repeated, mean, least, scratch)
+    scratch.drop("edges", "there")
+    found = repeated.join(edges, "doc_id", "left")
 
     @F.pandas_udf("struct<text:string, removed:long, sources:array<long>>")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        def kept(text: str | None, spans) -> tuple[str | None, int, list[int]]:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        def kept(text: str | None, spans, edges) -> tuple[str | None, int, list[int]]:
             if text is None or spans is None:
                 return text, 0, []
-            passages: list[list] = []
-            for start, length, source in sorted((s["start"], s["length"], s["source"]) for s in spans):
-                if passages and passages[-1][1] == start:
-                    passages[-1][1] += length
-                    passages[-1][2].add(source)
-                else:
-                    passages.append([start, start + length, {source}])
-            passages = [p for p in passages if p[1] - p[0] >= least]
-            data, at, out = text.encode(), 0, []
-            for start, end, _ in passages:
+            data = text.encode()
+            gone = [(s["start"], s["start"] + s["length"]) for s in spans]
+            for e in edges if edges is not None else ():
+                at, after = e["edge"], e["after"]
+                more = same_bytes(surroundings(data, at, after, least, 2 * mean), e["bytes"]) - least
+                if more > 0:
+                    gone.append((at, at + more) if after else (at - more, at))
+            at, out, removed = 0, [], 0
+            for start, end in joined_spans(sorted(gone)):
+                start, end = min(start, len(data)), min(end, len(data))
+                while start < end and data[start] & 0xC0 == 0x80:  # never inside a character
+                    start += 1
+                while start < end < len(data) and data[end] & 0xC0 == 0x80:
+                    end -= 1
                 out.append(data[at:start])
+                removed += end - start
                 at = end
-            return (b"".join([*out, data[at:]]).decode(), sum(p[1] - p[0] for p in passages),
-                    sorted(set().union(*(p[2] for p in passages))))
+            return b"".join([*out, data[at:]]).decode(), removed, sorted({s["source"] for s in spans})
 
-        for texts, spans in batches:
-            yield pd.DataFrame([kept(t, s) for t, s in zip(texts, spans)], columns=["text", "removed", "sources"])
+        for columns in batches:
+            yield pd.DataFrame([kept(*row) for row in zip(*columns)], columns=["text", "removed", "sources"])
 
     joined = documents.drop("removed_bytes", "copied_from").join(
-        found.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")),
+        found.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"), F.col("edges").alias("_edges")),
         F.col("doc_id") == F.col("_id"), "left")
-    return (joined.withColumn("_cut", cut.asNondeterministic()("text", "_spans"))
+    return (joined.withColumn("_cut", cut.asNondeterministic()("text", "_spans", "_edges"))
             .withColumn("text", F.col("_cut.text")).withColumn("removed_bytes", F.col("_cut.removed"))
-            .withColumn("copied_from", F.col("_cut.sources")).drop("_id", "_spans", "_cut"))
+            .withColumn("copied_from", F.col("_cut.sources")).drop("_id", "_spans", "_edges", "_cut"))

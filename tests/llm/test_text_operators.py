@@ -205,6 +205,21 @@ def test_deleted_lines_match_all_runs(spark):
     assert {r.doc_id: r.text for r in drop_repeated_lines(table).collect()} == expected
 
 
+def test_short_passages_are_deleted_whole(spark):
+    """Passages of about 50 words are found wherever they stand, and no more than a chance letter is left or lost."""
+    rows, expected = [], {}
+    for i in range(150):
+        passage = "«" + prose(1000 + i, 55) + "»"
+        own = [prose(2000 + 4 * i + k, 40) for k in range(4)]
+        rows += [(2 * i, own[0] + passage + own[1]), (2 * i + 1, own[2] + passage + own[3])]
+        expected |= {2 * i: (rows[-2][1], 0), 2 * i + 1: (own[2] + own[3], len(passage.encode()))}
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        text, removed = expected[r.doc_id]
+        assert removed <= r.removed_bytes <= removed + 8 and abs(len(r.text) - len(text)) <= 8
+
+
 def test_mixture_follows_its_weights(spark):
     rows = [(i, "x" * 10, "big" if i % 10 else None, i) for i in range(20_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
