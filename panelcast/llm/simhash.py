@@ -162,6 +162,28 @@ def close_links(nodes: DataFrame, distance: int) -> DataFrame:
             .mapInPandas(compare, "a long, b long"))
 
 
+def fingerprint_groups(documents: DataFrame, shingle: int, distance: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id and fingerprint, and each fingerprint's group.
+
+    A group has the smallest doc_id of its rows as `component_id`; `leads` marks the
+    fingerprint of a row with that id.  Different groups may share a `component_id`
+    if different texts share a doc_id.
+    """
+    hashed = scratch.write(documents.filter("doc_id is not null").select(
+        "doc_id", simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    nodes = scratch.write(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+                          .withColumn("node", F.col("fingerprint")), "nodes")
+    components = connected_components(close_links(nodes, distance), scratch)
+    members = components.union(components.select("component", "component").distinct())
+    heads = (members.join(nodes, "node").groupBy("component")
+             .agg(F.min(F.struct("smallest", "node")).alias("head")))
+    linked = members.join(heads, "component").select("node", "head")
+    named = scratch.write(nodes.join(linked, "node", "left").select(
+        F.col("node").alias("same"), F.coalesce("head.smallest", "smallest").alias("component_id"),
+        F.coalesce(F.col("head.node") == F.col("node"), F.lit(True)).alias("leads")), "named")
+    return hashed, named
+
+
 def find_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id that links of close fingerprints reach.
 
@@ -169,20 +191,23 @@ def find_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int =
     rows each get their row of the result.  Null texts and texts without words
     have fingerprint zero and are linked like any other.  Other columns are ignored.
     """
-    scratch = Scratch(documents.sparkSession, "near-duplicates")
-    hashed = scratch.write(documents.filter("doc_id is not null").select(
-        "doc_id", simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    # Documents with equal fingerprints are one node, named by the smallest id.
-    nodes = scratch.write(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    components = connected_components(close_links(nodes, distance), scratch)
-    named = scratch.write(nodes.join(components, "node", "left").select(
-        F.col("fingerprint").alias("same"), F.coalesce("component", "node").alias("component_id")), "named")
+    hashed, named = fingerprint_groups(documents, shingle, distance, Scratch(documents.sparkSession, "near-duplicates"))
     return hashed.join(named, F.col("fingerprint") == F.col("same")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents with the smallest id of their group, one row for each id, all columns kept."""
-    found = find_near_duplicates(documents.select("doc_id", "text"), shingle, distance)
-    first = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document with the smallest id of each group, all columns kept; rows without a doc_id stay as they are.
+
+    Different texts that share a doc_id are told apart by their fingerprints,
+    which are computed again for such ids only.
+    """
+    hashed, named = fingerprint_groups(documents.select("doc_id", "text"), shingle, distance,
+                                       Scratch(documents.sparkSession, "near-duplicates"))
+    several = hashed.groupBy(F.col("doc_id").alias("_id")).agg((F.min("fingerprint") < F.max("fingerprint")).alias("_several"))
+    first = (named.filter("leads").groupBy(F.col("component_id").alias("_id"))
+             .agg(F.collect_set("same").alias("_leading")).join(several, "_id"))
+    own = F.when(F.col("_several"), simhash(F.when(F.col("_several"), F.col("text")), shingle))
+    kept = (documents.join(first, F.col("doc_id") == F.col("_id")).withColumn("_own", own)
+            .filter("not _several or array_contains(_leading, _own)").dropDuplicates(["doc_id", "_own"]))
+    return kept.drop("_id", "_leading", "_several", "_own").union(documents.filter("doc_id is null"))

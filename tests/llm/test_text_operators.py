@@ -148,6 +148,13 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_rows_without_their_own_id_are_kept(spark):
+    a, b, c = (prose(s, 80) for s in (300, 301, 302))
+    rows = [(None, a), (None, b), (1, a), (1, b), (1, b), (2, b), (2, c), (3, c)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, b), (1, a), (1, b), (2, c)])
+
+
 @pytest.mark.parametrize("distance", [1, 3, 5])
 def test_close_values_meet_at_a_home(distance):
     rng = random.Random(distance)
