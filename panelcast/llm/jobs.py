@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.centroids import cluster_vectors
 from panelcast.llm.line_dedup import drop_repeated_lines
 from panelcast.llm.mixture import mix_sources
 from panelcast.llm.packing import pack_documents
@@ -14,6 +15,7 @@ from panelcast.llm.repetition import judge_quality
 from panelcast.llm.simhash import find_near_duplicates
 from panelcast.llm.tables import read_table
 from panelcast.llm.tokens import TokenizerFile, count_tokens, tokenizer_path
+from panelcast.llm.toxicity import fit_examples, score_toxicity
 from panelcast.llm.warc import read_captures, write_archives
 from panelcast.session import new_work_dir
 
@@ -81,3 +83,19 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return documents.select(
         "doc_id", held_out.alias("held_out"), ranking.score(F.col("text")).alias("score"),
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by its nearest labelled examples; a fifth of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_table(spark, root, "documents")
+    examples = fit_examples(documents, read_table(spark, root, "labels").filter(~held_out))
+    return score_toxicity(documents, examples).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's nearest centroid after ten rounds of k-means."""
+    return cluster_vectors(read_table(spark, root, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
