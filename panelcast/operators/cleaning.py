@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.sources.tables import FEATURE_PREFIX, TARGET_PREFIX
@@ -75,14 +75,13 @@ def medians_dict(medians: DataFrame) -> dict[str, float | None]:
     return {r["feature"]: r["median"] for r in medians.collect()}
 
 
+def filled(feature: str, median: float | None) -> Column:
+    """A feature as a tinyint, its nulls replaced by the median truncated toward zero."""
+    value = F.col(feature).cast("tinyint")
+    return value if median is None else F.coalesce(value, F.lit(int(median)).cast("tinyint"))
+
+
 def impute(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """Fill each feature's nulls with its median truncated toward zero, as a
     tinyint; present values are unchanged.  One projection for all columns."""
-    out = []
-    for c in df.columns:
-        if c in medians and medians[c] is not None:
-            fill = F.lit(int(medians[c])).cast("tinyint")
-            out.append(F.coalesce(F.col(c).cast("tinyint"), fill).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    return df.select(*[F.col(c) if medians.get(c) is None else filled(c, medians[c]).alias(c) for c in df.columns])

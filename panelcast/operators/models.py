@@ -1,5 +1,5 @@
-"""Tree models on MLlib: boosted regression trees, one model per target,
-walk-forward growth over era blocks and dropout boosting.
+"""Boosted regression trees of MLlib, one model per target.  Models that grow
+in steps or predict several targets are in :mod:`panelcast.operators.trees`.
 
 Every fit is a distributed MLlib fit over the rows; the driver only holds
 the fitted trees.  Models are ``PipelineModel`` objects (assembler plus
@@ -8,14 +8,11 @@ regressor) so they save, load and score with their stored feature order.
 
 from __future__ import annotations
 
-import json
-import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,105 +80,3 @@ def predict_many(models: Mapping[str, PipelineModel], df: DataFrame,
         out = m.transform(out).drop(FEATURES_VEC)
     pred_cols = [c for c in out.columns if c not in df.columns]
     return out.select(*keep, *pred_cols)
-
-
-@dataclass
-class StagedModel:
-    """An additive model: the sum of stage predictions, each stage a fitted
-    pipeline predicting a residual.  Stages can carry weights (dropout
-    boosting rescales earlier trees)."""
-
-    features: list[str]
-    stages: list[PipelineModel] = field(default_factory=list)
-    weights: list[float] = field(default_factory=list)
-    base: float = 0.0
-
-    def predict(self, df: DataFrame, out: str = "pred") -> DataFrame:
-        missing = [f for f in self.features if f not in df.columns]
-        if missing:
-            raise ValueError(f"rows lack the model's features: {missing}")
-        acc = df.withColumn(out, F.lit(self.base))
-        for i, (m, w) in enumerate(zip(self.stages, self.weights)):
-            col = f"_stage{i}"
-            acc = m.transform(acc).drop(FEATURES_VEC)
-            acc = acc.withColumn(out, F.col(out) + F.lit(w) * F.col(col)).drop(col)
-        return acc
-
-    def save(self, path: str) -> None:
-        for i, m in enumerate(self.stages):
-            m.write().overwrite().save(f"{path}/stage{i}")
-        meta = {"features": self.features, "weights": self.weights, "base": self.base,
-                "stages": len(self.stages)}
-        from pyspark.sql import SparkSession
-
-        ss = SparkSession.getActiveSession()
-        ss.createDataFrame([(json.dumps(meta),)], "body string").write.mode("overwrite").text(
-            f"{path}/meta")
-
-    @classmethod
-    def load(cls, path: str) -> "StagedModel":
-        from pyspark.sql import SparkSession
-
-        ss = SparkSession.getActiveSession()
-        meta = json.loads(ss.read.text(f"{path}/meta").collect()[0][0])
-        stages = [PipelineModel.load(f"{path}/stage{i}") for i in range(meta["stages"])]
-        return cls(meta["features"], stages, meta["weights"], meta["base"])
-
-
-def _stage_fit(rows: DataFrame, features: Sequence[str], label: str, out: str,
-               params: Mapping | None, seed: int, single_tree: bool = False) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC)
-    p = {**DEFAULT_PARAMS, **(params or {})}
-    if single_tree:
-        reg = DecisionTreeRegressor(featuresCol=FEATURES_VEC, labelCol=label, predictionCol=out,
-                                    maxDepth=int(p["max_depth"]), seed=seed)
-    else:
-        reg = gbt(p, label, out, seed)
-    return Pipeline(stages=[assembler, reg]).fit(rows)
-
-
-def grow_stage(model: StagedModel, rows: DataFrame, target: str, params: Mapping | None,
-               seed: int = 0) -> StagedModel:
-    """Add one boosted stage fitted to ``target`` minus the current model's
-    prediction, using only ``rows``."""
-    i = len(model.stages)
-    labelled = rows.where(F.col(target).isNotNull())
-    current = model.predict(labelled, "_current") if model.stages else \
-        labelled.withColumn("_current", F.lit(model.base))
-    resid = current.withColumn("_residual", F.col(target) - F.col("_current"))
-    stage = _stage_fit(resid, model.features, "_residual", f"_stage{i}", params, seed)
-    return StagedModel(model.features, [*model.stages, stage], [*model.weights, 1.0], model.base)
-
-
-def fit_dropout_boosted(df: DataFrame, features: Sequence[str], target: str,
-                        params: Mapping | None = None, drop_rate: float = 0.1,
-                        seed: int = 0, checkpoint=None) -> StagedModel:
-    """Dropout boosting (DART): each new tree is fitted to the residual of
-    the ensemble with a random subset of earlier trees left out; the new
-    tree then gets weight lr / (k + 1) and the k dropped trees are scaled
-    by k / (k + 1).  Each tree is a distributed MLlib fit; the per-row
-    tree outputs are kept as columns and the table is checkpointed each
-    round to keep the plan short."""
-    p = {**DEFAULT_PARAMS, **(params or {})}
-    lr = float(p["learning_rate"])
-    rng = random.Random(seed)
-    rows = df.where(F.col(target).isNotNull()).select(*features, target)
-    base = rows.agg(F.avg(target)).collect()[0][0] or 0.0
-    model = StagedModel(list(features), [], [], float(base))
-    table = rows
-    for m in range(int(p["n_estimators"])):
-        dropped = [j for j in range(m) if rng.random() < drop_rate]
-        kept_sum = F.lit(model.base)
-        for j, w in enumerate(model.weights):
-            if j not in dropped:
-                kept_sum = kept_sum + F.lit(w) * F.col(f"_stage{j}")
-        work = table.withColumn("_residual", F.col(target) - kept_sum)
-        stage = _stage_fit(work, features, "_residual", f"_stage{m}", p, seed + m, single_tree=True)
-        k = len(dropped)
-        weights = [w * (k / (k + 1.0)) if j in dropped else w for j, w in enumerate(model.weights)]
-        model = StagedModel(model.features, [*model.stages, stage], [*weights, lr / (k + 1.0)],
-                            model.base)
-        table = stage.transform(table).drop(FEATURES_VEC)
-        if checkpoint is not None:
-            table = checkpoint(table)
-    return model

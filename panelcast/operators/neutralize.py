@@ -152,6 +152,19 @@ def residualize(df: DataFrame, y: str, by: Sequence[str], group: Sequence[str],
         "_ok", *[f"_b{i}" for i in range(k)])
 
 
+def without_noise(df: DataFrame, residual: str, y: str, group: Sequence[str]) -> DataFrame:
+    """Set ``residual`` to null in groups where the fit explains all of ``y``.
+
+    With no more rows than columns to fit, the residual is zero up to rounding, and
+    ranking or scaling it would only measure that.
+    """
+    stats = df.groupBy(*group).agg(F.stddev_pop(residual).alias("_sd_r"), F.stddev_pop(y).alias("_sd_y"))
+    # One row per group.
+    df = df.join(F.broadcast(stats), list(group), "left")
+    left = F.col("_sd_r") > F.lit(NEGLIGIBLE) * F.col("_sd_y")
+    return df.withColumn(residual, F.when(left, F.col(residual))).drop("_sd_r", "_sd_y")
+
+
 def neutralize(df: DataFrame, cols: Sequence[str], by: Sequence[str], proportion: float = 1.0,
                group: Sequence[str] = ("era",), keep: Sequence[str] = ("id", "era"),
                intercept: bool = True, out: str = "neutral") -> DataFrame:
@@ -209,15 +222,18 @@ def neutralize_series(df: DataFrame, col: str, by: str, proportion: float = 1.0,
             .drop("_ok", "_my", "_mx", "_slope", "_icpt", "_origin"))
 
 
-def neutralize_global(df: DataFrame, col: str, by: str, out: str = "residual") -> DataFrame:
-    """One least-squares fit ``col = a + b * by`` over all complete rows;
-    ``b = 0`` and ``a = mean(col)`` when ``by`` is constant."""
+def neutralize_global(df: DataFrame, col: str, by: str, out: str = "residual",
+                      group: Sequence[str] = ()) -> DataFrame:
+    """One least-squares fit ``col = a + b * by`` over all complete rows, or
+    one in each ``group``; ``b = 0`` and ``a = mean(col)`` when ``by`` is constant."""
     both = F.col(col).isNotNull() & F.col(by).isNotNull()
     y, x = F.when(both, F.col(col)), F.when(both, F.col(by).cast("double"))
-    coef = df.agg(F.regr_slope(y, x).alias("_b"), F.regr_intercept(y, x).alias("_a"),
-                  F.avg(y).alias("_m")).withColumn("_k", F.lit(0))
-    # A single row of coefficients.
-    rows = df.withColumn("_k", F.lit(0)).join(F.broadcast(coef), "_k")
+    keys = list(group) or ["_k"]
+    rows = df if group else df.withColumn("_k", F.lit(0))
+    coef = rows.groupBy(*keys).agg(F.regr_slope(y, x).alias("_b"), F.regr_intercept(y, x).alias("_a"),
+                                   F.avg(y).alias("_m"))
+    # A single row of coefficients for each group.
+    rows = rows.join(F.broadcast(coef), keys, "left")
     a = F.when(F.col("_b").isNull(), F.col("_m")).otherwise(F.col("_a"))
     b = F.coalesce(F.col("_b"), F.lit(0.0))
     return rows.withColumn(out, F.when(both, F.col(col) - a - b * F.col(by))).drop(

@@ -1,15 +1,10 @@
-"""Scoring with saved runs: apply a run's model to panel or live rows, borrow
-other runs' models, pick walk-forward checkpoints and score live rounds into
-submission files.
-
-A saved run is a folder written by :mod:`panelcast.plans.training`: its
-``config`` names the model(s), the feature list, the medians used for
-imputation and the neutralization settings.  Scoring never refits and never
-writes into a run folder.
-
-Every job here that is called without a run first fits a default
-single-target run from the panel into the shared folder, so the jobs can be
-run end to end on a fresh dataset folder.
+"""Scoring with saved runs: apply runs to panel or live rows, borrow other runs'
+models, pick walk-forward checkpoints and score live rounds into submission files.
+
+Scoring never refits and never writes into a run folder (see
+:mod:`panelcast.plans.saved_runs`).  Every job here that is called without a run
+first fits one from the panel into the shared folder, so the jobs can be run end
+to end on a fresh dataset folder.
 """
 
 from __future__ import annotations
@@ -17,15 +12,15 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import blend, cleaning, models, neutralize, ranks, splits
-from panelcast.plans import training
+from panelcast.operators import ranks, splits
+from panelcast.plans import saved_runs, training
 from panelcast.session import new_work_dir
 from panelcast.sources import catalog, run_store, runs
 from panelcast.sources import tables as T
+from panelcast.sources.run_store import write_submissions
 
 SCORE = "_score"
 
@@ -33,49 +28,47 @@ SCORE = "_score"
 # neutralized on every feature of the small set.
 SCORING_RUN = {"neutralize_params": {"strategy": "all_features", "proportion": 0.5}}
 
-
-def run_config(spark: SparkSession, run_dir: str) -> dict:
-    cfg = run_store.read_json(spark, f"{run_dir}/{run_store.CONFIG}")
-    if cfg is None:
-        raise ValueError(f"run {run_dir} has no saved config")
-    return cfg
-
-
-def _load(run_dir: str, key: str) -> PipelineModel:
-    try:
-        return PipelineModel.load(f"{run_dir}/{key}")
-    except Exception as e:
-        raise ValueError(f"run {run_dir} has no saved model {key!r}") from e
-
-
-def check_features(stored: Sequence[str], columns: Sequence[str]) -> None:
-    """Every stored feature must be among ``columns``."""
-    missing = [f for f in stored if f not in set(columns)]
-    if missing:
-        raise ValueError(f"rows lack {len(missing)} of the model's features: {missing[:5]}")
+#: The recipes whose runs score live rows from features.
+RECIPES = {
+    "single_target": training.train_single_target,
+    "target_ensemble": training.train_target_ensemble,
+    "neutral_target": training.train_neutral_target,
+    "walk_forward": training.train_walk_forward,
+    "walk_forward_stack": training.train_walk_forward_stack,
+    "smoothed_target": training.train_smoothed_target,
+    "multi_target_stack": training.train_multi_target_stack,
+}
 
 
 def default_run(spark: SparkSession, root: str, params: Mapping | None = None) -> str:
-    """Fit and save a single-target run on the panel; returns its folder."""
+    """Fit and save a single-target run on the panel, without metrics; returns its folder."""
     run = new_work_dir(spark, "run")
-    training.train_single_target(spark, root, params or SCORING_RUN, run_dir=run)
+    training.train_single_target(spark, root, params or SCORING_RUN, run_dir=run, evaluate=False)
     return run
 
 
+def train_recipes(spark: SparkSession, root: str, names: Sequence[str], out_dir: str,
+                  params: Mapping | None = None, evaluate: bool = True) -> dict[str, str]:
+    """One run of each recipe over one clean panel; returns their folders by recipe."""
+    prep = training.run_panel(spark, root, training.run_params(params)["dataset_params"], f"{out_dir}/panel")
+    made = {name: f"{out_dir}/{name}" for name in names}
+    for name, path in made.items():
+        RECIPES[name](spark, root, params, run_dir=path, prepared=prep, evaluate=evaluate)
+    return made
+
+
 # ---------------------------------------------------------------------------
-# Predict with one saved model
+# Panel rows
 # ---------------------------------------------------------------------------
 
-def predict_with_run(spark: SparkSession, run_dir: str, rows: DataFrame,
-                     key: str | None = None) -> DataFrame:
-    """``(id, pred)`` from a run's model: the rows' features are checked
-    against the stored list, imputed with the stored medians and read by
-    name, so input column and row order do not matter."""
-    cfg = run_config(spark, run_dir)
-    check_features(cfg["features"], rows.columns)
-    model = _load(run_dir, key or cfg.get("model_key") or cfg["train_model_key"])
-    imputed = cleaning.impute(rows.select("id", *cfg["features"]), cfg["na_impute"])
-    return models.predict(model, imputed, keep=["id"]).select("id", "pred")
+def predict_with_run(spark: SparkSession, run_dir: str, rows: DataFrame) -> DataFrame:
+    """``(id, pred)``: what a run's models, fitted on all labelled rows, blend to.
+
+    Features are read by name, so column and row order do not matter, and nulls
+    take the stored medians."""
+    cfg = saved_runs.run_config(spark, run_dir)
+    scored = saved_runs.with_blend(saved_runs.with_members(spark, run_dir, cfg, rows, saved_runs.LIVE), cfg)
+    return scored.select("id", F.col(cfg["final"]).alias("pred"))
 
 
 def predict_panel(spark: SparkSession, root: str, run_dir: str | None = None,
@@ -101,15 +94,16 @@ def run_from_files(spark: SparkSession, root: str, model_id: str, run: str,
         raise ValueError(f"no parameter file {path}")
     params = json.loads(rows[0]["body"])
     run_dir = f"{out_dir}/{model_id}/{run}"
-    training.train_single_target(spark, root, params, run_dir=run_dir)
+    training.train_single_target(spark, root, params, run_dir=run_dir, evaluate=False)
     return run_dir
 
 
 def predict_from_runs(spark: SparkSession, root: str, members: Sequence[str] | None = None,
-                      version: str | None = None) -> DataFrame:
-    """Validation rows scored by member runs' train-only models, one column
-    ``<model_id>_<run>`` per member.  Members of another dataset version or
-    without a saved model are rejected; member folders are only read.
+                      dataset: Mapping | None = None) -> DataFrame:
+    """Validation rows scored by the train-only models of other runs, one
+    column ``<model_id>_<run>`` per member.  A member with another dataset
+    version or feature set than ``dataset`` (the first member's unless given),
+    or without a saved model, is an error; member folders are only read.
 
     Without members, the first stored parameter file's run is refitted into
     the shared folder and used as the member.
@@ -117,12 +111,11 @@ def predict_from_runs(spark: SparkSession, root: str, members: Sequence[str] | N
     if members is None:
         base = new_work_dir(spark, "members")
         members = [run_from_files(spark, root, "m00000_single", "0", base)]
-    if version is None:
-        version = run_store.read_json(spark, f"{members[0]}/{run_store.PARAMS}")[
-            "dataset_params"]["version"]
-    rows = T.panel(spark, root, None, splits=("validation",)).drop("era_no", "data_type")
-    out = training.member_predictions(spark, list(members), rows, version)
-    return out.select("id", *[training.member_name(m) for m in members])
+    first = run_store.read_json(spark, f"{members[0]}/{run_store.PARAMS}") or {}
+    found = [saved_runs.borrowed(spark, m, {**first.get("dataset_params", {}), **(dataset or {})}) for m in members]
+    rows = T.panel(spark, root, None, splits=("validation",))
+    scored = saved_runs.with_members(spark, "", {"features": [], "members": found}, rows, saved_runs.TRAIN, root)
+    return scored.select("id", *[m["name"] for m in found])
 
 
 # ---------------------------------------------------------------------------
@@ -149,13 +142,10 @@ def assign_checkpoints(spark: SparkSession, root: str, checkpoints: Sequence[str
 # Live rounds
 # ---------------------------------------------------------------------------
 
-def live_features(spark: SparkSession, root: str, cfg: Mapping, params: Mapping,
-                  columns: Sequence[str]) -> list[str]:
+def live_features(spark: SparkSession, root: str, cfg: Mapping, columns: Sequence[str]) -> list[str]:
     """The live rows' features of the run's catalog set; they must equal the
     trained feature list."""
-    ds = params["dataset_params"]
-    have = catalog.available_features(spark, root, ds["version"], ds.get("feature_set"),
-                                      list(columns))
+    have = catalog.available_features(spark, root, cfg["version"], cfg.get("feature_set"), list(columns))
     if set(have) != set(cfg["features"]):
         extra = sorted(set(have) - set(cfg["features"]))
         missing = sorted(set(cfg["features"]) - set(have))
@@ -164,42 +154,26 @@ def live_features(spark: SparkSession, root: str, cfg: Mapping, params: Mapping,
     return list(cfg["features"])
 
 
-def one_row_per_id(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Collapse re-sent copies: one row per ``(round_no, id)``; copies carry
-    the same values apart from ``arrived_at``."""
-    return rows.groupBy("round_no", "id").agg(
-        F.first("era").alias("era"), *[F.first(f).alias(f) for f in features])
-
-
-def final_scores(spark: SparkSession, run_dir: str, cfg: Mapping, rows: DataFrame,
-                 group: str = "round_no") -> DataFrame:
-    """``(group, id, _score)``: the run's model output (or its blend of
-    per-target models), neutralized per ``group`` as the run was."""
-    feats = list(cfg["features"])
-    imputed = cleaning.impute(rows.select(group, "id", *feats), cfg["na_impute"])
-    if cfg.get("kind") == "ensemble":
-        fitted = {t: _load(run_dir, k) for t, k in cfg["model_keys"].items()}
-        scored = models.predict_many(fitted, imputed, keep=[group, "id", *feats])
-        names = [f"{t}_pred" for t in cfg["model_keys"]]
-        if cfg.get("members"):
-            raise ValueError("runs with borrowed members are scored with their members' runs")
-        rule, weights = cfg.get("rule", "mean"), cfg.get("weights")
-        if rule == "mean":
-            scored = blend.blend_mean(scored, names, SCORE)
-        elif rule == "weighted":
-            scored = blend.blend_weighted(scored, dict(weights), SCORE)
-        else:
-            raise ValueError(f"live scoring supports mean and weighted blends, not {rule!r}")
-    else:
-        model = _load(run_dir, cfg.get("model_key") or cfg["train_model_key"])
-        scored = models.predict(model, imputed, keep=[group, "id", *feats]) \
-            .withColumnRenamed("pred", SCORE)
-    by = list(cfg.get("neutralizers") or [])
-    if by:
-        long = neutralize.neutralize(scored, [SCORE], by, float(cfg["proportion"]),
-                                     group=[group], keep=["id", group])
-        scored = long.select(group, "id", F.col("neutral").alias(SCORE))
-    return scored.select(group, "id", SCORE)
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """One row per ``(round_no, id)``: the one that arrived last."""
+    keys = ["round_no", "id"]
+    others = [c for c in rows.columns if c not in keys]
+    kept = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "arrived_at").alias("_row"))
+    return kept.select(*keys, "_row.*")
+
+
+def member_scores(spark: SparkSession, root: str, run_dir: str, rows: DataFrame) -> DataFrame:
+    """What the members of a run predict for live rows, with the columns that a round's final scores need.
+
+    ``era`` holds the round, so that no round affects another, although all live rows share one label.
+    Each row depends on itself alone, so a late row can be added to a round without predicting it again.
+    """
+    cfg = saved_runs.run_config(spark, run_dir)
+    feats = live_features(spark, root, cfg, rows.columns)
+    rows = rows.select("round_no", "id", "arrived_at", F.col("round_no").cast("string").alias("era"), *feats)
+    scored = saved_runs.with_members(spark, run_dir, cfg, rows, saved_runs.LIVE)
+    kept = dict.fromkeys([*[m["name"] for m in cfg["members"]], *cfg["neutralize"]["by"]])
+    return scored.select("round_no", "era", "id", "arrived_at", *kept)
 
 
 def rank_rounds(scores: DataFrame, group: str = "round_no") -> DataFrame:
@@ -208,30 +182,64 @@ def rank_rounds(scores: DataFrame, group: str = "round_no") -> DataFrame:
         group, "id", "prediction")
 
 
-def score_rows(spark: SparkSession, root: str, run_dir: str, rows: DataFrame) -> DataFrame:
-    """``(round_no, id, prediction)`` for raw live rows of any rounds."""
-    cfg = run_config(spark, run_dir)
-    params = run_store.read_json(spark, f"{run_dir}/{run_store.PARAMS}")
-    feats = live_features(spark, root, cfg, params, rows.columns)
-    return rank_rounds(final_scores(spark, run_dir, cfg, one_row_per_id(rows, feats)))
+def rank_members(spark: SparkSession, run_dir: str, scored: DataFrame) -> DataFrame:
+    """``(round_no, id, prediction)`` of whole rounds from their :func:`member_scores`."""
+    cfg = saved_runs.run_config(spark, run_dir)
+    return rank_rounds(saved_runs.final_score(latest_rows(scored), cfg, SCORE))
 
 
-def submission_path(out_dir: str, round_no: int) -> str:
-    return f"{out_dir.rstrip('/')}/round={int(round_no)}"
+def score_rows(spark: SparkSession, root: str, run_dir: str, rows: DataFrame) -> DataFrame:
+    """``(round_no, id, prediction)`` for raw live rows of any rounds."""
+    return rank_members(spark, run_dir, member_scores(spark, root, run_dir, latest_rows(rows)))
 
 
 def score_live_round(spark: SparkSession, root: str, round_no: int | None = None,
                      run_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score one live round with a saved run and write its submission as CSV
-    (``id,prediction`` with a header) under ``out_dir/round=<n>``, replacing
-    only that round's file.  Returns the written submission."""
+    """Score one live round with a saved run of any recipe and write its submission,
+    replacing only that round's file.  Returns the written submission."""
     from panelcast.plans.run_jobs import latest_round
 
     run = run_dir or default_run(spark, root)
     if round_no is None:
         round_no = latest_round(spark, root)
-    out = out_dir or new_work_dir(spark, "submissions")
     scored = score_rows(spark, root, run, T.live_rows(spark, root, round_no))
-    path = submission_path(out, round_no)
-    scored.select("id", "prediction").write.mode("overwrite").option("header", "true").csv(path)
-    return spark.read.schema("id string, prediction double").option("header", "true").csv(path)
+    written = write_submissions(scored, out_dir or new_work_dir(spark, "submissions"))
+    return written.where(F.col("round_no") == round_no).select("id", "prediction")
+
+
+def submit_live_rounds(spark: SparkSession, root: str, run_dirs: Mapping[str, str] | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Score every live round with several saved runs and write one submission per run and round.
+
+    ``run_dirs`` maps a name to each run's folder.  Without them, one run of every recipe
+    that predicts from features is trained first, over one clean panel.
+    """
+    out = out_dir or new_work_dir(spark, "submissions")
+    run_dirs = run_dirs or train_recipes(spark, root, list(RECIPES), new_work_dir(spark, "recipes"), evaluate=False)
+    rows = training.scored_table(latest_rows(T.live_rows(spark, root)), f"{new_work_dir(spark, 'live')}/rows")
+    result = None
+    for name, run in run_dirs.items():
+        scored = rank_members(spark, run, member_scores(spark, root, run, rows))
+        written = write_submissions(scored, f"{out}/{name}").select(F.lit(name).alias("recipe"), "round_no", "id", "prediction")
+        result = written if result is None else result.unionByName(written)
+    return result
+
+
+def refresh_all_metrics(spark: SparkSession, root: str, run_dirs: Mapping[str, str] | None = None) -> DataFrame:
+    """Rescore several saved runs on today's validation rows without refitting, and stack their metrics.
+
+    Without ``run_dirs``, one run of every recipe that reports validation metrics is trained first.
+    """
+    if run_dirs is None:
+        from panelcast.plans.blend_jobs import train_benchmark_portfolio
+
+        out = new_work_dir(spark, "recipes")
+        names = [n for n in RECIPES if n not in ("smoothed_target", "multi_target_stack")]
+        run_dirs = train_recipes(spark, root, names, out, evaluate=False) | {"benchmark_portfolio": f"{out}/benchmark_portfolio"}
+        train_benchmark_portfolio(spark, root, out_dir=run_dirs["benchmark_portfolio"])
+    result = None
+    for name, run in run_dirs.items():
+        report = training.refresh_run_metrics(spark, root, run).withColumnRenamed("model", "prediction")
+        report = report.select(F.lit(name).alias("recipe"), "*")
+        result = report if result is None else result.unionByName(report)
+    return result

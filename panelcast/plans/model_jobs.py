@@ -13,9 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import models, splits
-from panelcast.plans.training import prepare_panel
-from panelcast.session import ensure_checkpoint_dir, new_work_dir
+from panelcast.operators import models, splits, trees
+from panelcast.plans.training import prepare_panel, walk_forward
+from panelcast.session import new_work_dir
 from panelcast.sources import tables as T
 
 DEFAULT_VERSION = "v5.0"
@@ -60,53 +60,32 @@ def fit_per_target(spark: SparkSession, root: str, targets: Sequence[str] | None
 def fit_multi_target(spark: SparkSession, root: str, targets: Sequence[str] | None = None,
                      params: Mapping | None = None, seed: int = 0,
                      out_dir: str | None = None) -> DataFrame:
-    """Models for all targets fitted on the train rows that have every
-    target.  MLlib trees have one output, so each target gets its own trees
-    over the same rows (splits are not shared between targets)."""
+    """One model for all targets, whose trees share their splits, fitted on
+    the train rows that have every target; it predicts the validation rows."""
     out = out_dir or new_work_dir(spark, "fit_multi_target")
     prep = prepare_panel(spark, root, DEFAULT_VERSION, DEFAULT_SET, out_dir=out)
-    targets = list(targets or prep.targets)
-    rows = _split(prep.panel, "train").na.drop(how="any", subset=targets)
-    fitted = models.fit_per_target(rows, prep.features, targets, params, seed)
-    for t, m in fitted.items():
-        m.write().overwrite().save(f"{out}/model_{t}")
-    return models.predict_many(fitted, _split(prep.panel, "validation"))
-
-
-def walk_forward(panel: DataFrame, features: Sequence[str], target: str, size: int,
-                 params: Mapping | None, out: str, seed: int = 0) -> DataFrame:
-    """Grow one additive model block by block: the stage for block i is
-    fitted on block i's rows only (to the residual of the earlier stages),
-    the model is saved as checkpoint i, and block i + 1 is predicted with
-    the stages up to i.  Block 0 gets no prediction."""
-    with_era = panel.withColumn("era_no", F.col("era").try_cast("int"))
-    blocks = splits.walk_forward_blocks(with_era, size)
-    bounds = splits.blocks_of(panel.sparkSession, blocks)
-    rows = with_era.join(blocks.select("era", "block"), "era")
-    model = models.StagedModel(list(features))
-    preds = []
-    for b, _, end in bounds:
-        if b >= 1 and model.stages:
-            nxt = rows.where(F.col("block") == b)
-            preds.append(model.predict(nxt, "pred").select("id", "era", "block", "pred"))
-        model = models.grow_stage(model, rows.where(F.col("block") == b), target, params,
-                                  seed + b)
-        model.save(f"{out}/checkpoint_{end}")
-    if not preds:
-        raise ValueError("walk-forward needs at least two blocks")
-    result = preds[0]
-    for p in preds[1:]:
-        result = result.unionByName(p)
-    return result
+    model = trees.grow(_split(prep.panel, "train"), prep.features, list(targets or prep.targets),
+                       {**models.DEFAULT_PARAMS, **(params or {})}, seed=seed)
+    model.save(f"{out}/model", spark)
+    rows = _split(prep.panel, "validation").withColumn("_out", model.predict([F.col(f) for f in model.features]))
+    return rows.select("id", "era", *[F.col("_out")[i].alias(f"{t}_pred") for i, t in enumerate(model.outputs)])
 
 
 def fit_walk_forward(spark: SparkSession, root: str, target: str = T.MAIN_TARGET,
                      size: int = WALK_FORWARD_BLOCK, params: Mapping | None = None,
                      out_dir: str | None = None) -> DataFrame:
-    """Walk-forward predictions of every block after the first."""
+    """Grow a model block by block and predict every block after the first
+    as of the checkpoint of the block before it."""
     out = out_dir or new_work_dir(spark, "fit_walk_forward")
     prep = prepare_panel(spark, root, DEFAULT_VERSION, DEFAULT_SET, out_dir=out)
-    return walk_forward(prep.panel, prep.features, target, size, params, out)
+    model = walk_forward(spark, prep.panel, prep.features, target, size, {**models.DEFAULT_PARAMS, **(params or {})},
+                         f"{out}/model")
+    sizes = spark.createDataFrame(list(model.sizes().items()), "block_end string, trees int")
+    blocks = splits.walk_forward_blocks(prep.panel.withColumn("era_no", F.col("era").try_cast("int")), size)
+    ends = blocks.select((F.col("block") + 1).alias("block"), "block_end").distinct().join(sizes, "block_end")
+    rows = prep.panel.join(blocks.select("era", "block").join(ends, "block"), "era")
+    value = model.predict([F.col(f) for f in model.features], F.col("trees"))
+    return rows.select("id", "era", "block", value[0].alias("pred"))
 
 
 def fit_dropout_boosted(spark: SparkSession, root: str, target: str = T.MAIN_TARGET,
@@ -115,9 +94,8 @@ def fit_dropout_boosted(spark: SparkSession, root: str, target: str = T.MAIN_TAR
     """Dropout-boosted trees on labelled train rows, predicting validation."""
     out = out_dir or new_work_dir(spark, "fit_dropout_boosted")
     prep = prepare_panel(spark, root, DEFAULT_VERSION, DEFAULT_SET, out_dir=out)
-    ensure_checkpoint_dir(spark)
-    model = models.fit_dropout_boosted(_split(prep.panel, "train"), prep.features, target,
-                                       params, drop_rate, seed,
-                                       checkpoint=lambda d: d.checkpoint(eager=True))
-    model.save(f"{out}/model_train")
-    return model.predict(_split(prep.panel, "validation"), "pred").select("id", "era", "pred")
+    model = trees.grow(_split(prep.panel, "train"), prep.features, [target], {**models.DEFAULT_PARAMS, **(params or {})},
+                       drop_rate, seed=seed)
+    model.save(f"{out}/model_train", spark)
+    value = model.predict([F.col(f) for f in model.features])[0]
+    return _split(prep.panel, "validation").select("id", "era", value.alias("pred"))

@@ -1,22 +1,27 @@
 """Training recipes: load and clean a panel, fit, predict, neutralize,
 report and save a run.
 
-A run directory holds ``params.json``, the fitted models, ``metrics`` and
-``config.json`` (written last, so its presence marks a finished run).
+A run folder holds ``params``, the fitted models, ``metrics`` and ``config``
+(written last, so its presence marks a finished run).  Every recipe fits its
+models twice, or keeps checkpoints: validation rows are scored by models that
+never saw them, live rows by models fitted on all labelled rows.  The recipes
+differ in label, members, blend and neutralization; scoring, reports and
+refreshes are the same for all (:mod:`panelcast.plans.saved_runs`).
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import (blend, cleaning, exposure, models, neutralize, reports, scoring,
-                                 stacking)
+from panelcast.operators import cleaning, exposure, models, neutralize, reports, scoring, splits, stacking, trees
+from panelcast.plans import saved_runs
 from panelcast.session import new_work_dir
 from panelcast.sources import catalog, run_store
 from panelcast.sources import tables as T
@@ -84,7 +89,7 @@ def run_panel(spark: SparkSession, root: str, dataset: Mapping, run_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Run recipes
+# Parts that all recipes share
 # ---------------------------------------------------------------------------
 
 DEFAULT_RUN = {
@@ -94,6 +99,12 @@ DEFAULT_RUN = {
     "neutralize_params": {"strategy": "all_features", "proportion": 1.0, "count": 3},
 }
 STRATEGIES = ("none", "all_features", "riskiest_features", "losing_era_features")
+#: The catalog set that labels and feature-neutral scores are neutralized on.
+NEUTRAL_SET = "fncv3_features"
+#: Share of earlier trees that a new tree of a walk-forward model leaves out.
+DROP_RATE = 0.1
+#: Models that are fitted at the same time.
+FITS_AT_ONCE = 4
 
 
 def run_params(params: Mapping | None) -> dict:
@@ -152,6 +163,12 @@ def _load_or_fit(path: str, fit, overwrite: bool):
     return model
 
 
+def at_once(jobs: Sequence[Callable[[], object]]) -> list:
+    """Results of several fits, which share the cluster instead of waiting for each other."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def scored_table(df: DataFrame, path: str) -> DataFrame:
     """Write scored rows to the run folder and continue from the files.
 
@@ -163,157 +180,166 @@ def scored_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _neutral_column(df: DataFrame, col: str, by: list[str], proportion: float,
-                    out: str) -> DataFrame:
-    long = neutralize.neutralize(df, [col], by, proportion, keep=["id"])
-    return df.join(long.select("id", F.col("neutral").alias(out)), "id", "left")
+@dataclass
+class Run:
+    """One run in the making."""
+
+    spark: SparkSession
+    root: str
+    dir: str
+    params: dict
+    prep: PreparedPanel
+    overwrite: bool = False
+
+    @property
+    def dataset(self) -> dict:
+        return self.params["dataset_params"]
+
+    @property
+    def target(self) -> str:
+        return self.params["target_params"]["target_col"]
+
+    def neutral_set(self) -> list[str]:
+        """The loaded features of the catalog's neutralizer set."""
+        names = catalog.feature_set(self.spark, self.root, self.dataset["version"], NEUTRAL_SET)
+        return [f for f in dict.fromkeys(names) if f in self.prep.features]
+
+    def fit_twice(self, rows: DataFrame, label: str, name: str) -> dict:
+        """A boosted model on the training rows and one on all labelled rows, as a member of the run."""
+        keys = {saved_runs.TRAIN: f"{name}_train", saved_runs.LIVE: f"{name}_full"}
+        at_once([lambda part=part, key=key: _load_or_fit(
+            f"{self.dir}/{key}", lambda: models.fit_boosted(part, self.prep.features, label, self.params["model_params"]),
+            self.overwrite) for part, key in zip((_split(rows, "train"), rows), keys.values())])
+        return {"kind": "boosted", **keys}
+
+    def finish(self, members: list[dict], final: str, rule: str = "single", weights: Mapping | None = None,
+               reported: Sequence[str] = (), report: str = "validation", stack: float | None = None,
+               form: str | None = "linear", of: str = "blend", evaluate: bool = True, **more) -> DataFrame:
+        """Blend and neutralize the members, report on validation rows and save the config.
+
+        ``stack`` is the ridge penalty of weights learned on the validation rows; ``form`` None
+        leaves predictions as they are.  Without ``evaluate`` the run is saved without metrics.
+        """
+        settings = self.params["neutralize_params"]
+        cfg = {"version": self.dataset["version"], "feature_set": self.dataset["feature_set"],
+               "features": self.prep.features, "target": self.target, "na_impute": self.prep.medians,
+               "members": members, "final": final, "blend": {"rule": rule, "weights": weights},
+               "neutralize": {"form": form, "by": [], "proportion": float(settings["proportion"]), "of": of},
+               "report": {"form": report, "columns": list(reported), "by": self.neutral_set()}, **more}
+        strategy = settings["strategy"] if form else "none"
+        rows = None
+        if evaluate or stack is not None or strategy == "losing_era_features":
+            rows = predictions(self.spark, self.root, self.dir, cfg, self.validation_rows(members))
+        if stack is not None:
+            cfg["blend"] = {"rule": "weighted", "weights": stacking.ridge_stack_weights(
+                rows, [m["name"] for m in members], self.target, stack)}
+        cfg["neutralize"]["by"] = choose_neutralizers(
+            strategy, self.prep, self.target, None if rows is None else saved_runs.with_blend(rows, cfg), final,
+            int(settings.get("count", 3)))
+        if evaluate:
+            run_store.write_metrics(run_report(self.spark, self.root, self.dir, cfg, rows), self.dir)
+        run_store.write_json(self.spark, f"{self.dir}/{run_store.CONFIG}", cfg)
+        return finished_metrics(self.spark, self.dir, report)
+
+    def validation_rows(self, members: Sequence[Mapping]) -> DataFrame:
+        """The panel's validation rows; borrowed runs fill nulls with their own medians, so they get the raw ones."""
+        rows = _split(self.prep.panel, "validation")
+        if all(m["kind"] != "run" for m in members):
+            return rows
+        raw = T.panel(self.spark, self.root, None, splits=("validation",)).drop("era_no", "data_type", *self.prep.targets)
+        return raw.join(rows.select("id", *self.prep.targets), "id")
+
+
+def finished_metrics(spark: SparkSession, run_dir: str, report: str = "validation") -> DataFrame:
+    """The metrics saved with a run; none if it was saved without."""
+    columns = reports.REPORT_COLUMNS if report == "validation" else reports.DIAGNOSTIC_COLUMNS
+    if not run_store.exists(f"{run_dir}/{run_store.METRICS}"):
+        kinds = [f"{c} {'string' if c in ('model', 'last_era') else 'double'}" for c in columns]
+        return spark.createDataFrame([], ", ".join(kinds))
+    return run_store.read_metrics(spark, run_dir).select(*columns)
+
+
+def predictions(spark: SparkSession, root: str, run_dir: str, cfg: Mapping, rows: DataFrame) -> DataFrame:
+    """Validation rows with the train-only predictions of a run's members, written beside its models."""
+    rows = rows.select("id", "era", *dict.fromkeys([
+        cfg["target"], *cfg["features"], *[m["name"] for m in cfg["members"] if m["kind"] == "column"],
+        *[f for m in cfg["members"] if m["kind"] == "run" for f in saved_runs.run_config(spark, m["run"])["features"]]]))
+    rows = saved_runs.with_members(spark, run_dir, cfg, rows, saved_runs.TRAIN, root)
+    rows = cleaning.impute(rows, {f: cfg["na_impute"][f] for f in cfg["features"]})
+    return scored_table(rows, f"{run_dir}/predictions")
+
+
+def run_report(spark: SparkSession, root: str, run_dir: str, cfg: Mapping, rows: DataFrame) -> DataFrame:
+    """The report of a run's ``rows`` (see :func:`predictions`) against its target and the baseline."""
+    rows = saved_runs.with_blend(rows, cfg)
+    columns = [*cfg["report"]["columns"], cfg["final"]]
+    if cfg["neutralize"]["by"]:
+        columns.append(f"{cfg['final']}_neutral")
+        rows = saved_runs.with_neutral(rows, cfg, columns[-1])
+    rows = rows.na.drop(how="any", subset=[m["name"] for m in cfg["members"]])
+    if T.BASELINE not in rows.columns:
+        rows = T.attach(rows, T.example_predictions(spark, root))
+    by = cfg["report"]["by"]
+    diagnostic = cfg["report"]["form"] == "diagnostic"
+    kept = dict.fromkeys(["id", "era", cfg["target"], T.BASELINE, *columns, *(cfg["features"] if diagnostic else by)])
+    table = scored_table(_with_era_no(rows.select(*kept)), f"{run_dir}/scored")
+    if diagnostic:
+        return reports.diagnostic_report(table, columns, T.BASELINE, cfg["target"], cfg["features"],
+                                         tails=cfg.get("tails", True))
+    return reports.validation_report(table, columns, T.BASELINE, cfg["target"], by=by or None)
+
+
+def start(spark: SparkSession, root: str, name: str, params: Mapping | None, run_dir: str | None,
+          prepared: PreparedPanel | None = None, overwrite: bool = False) -> Run | DataFrame:
+    """A run with its parameters saved and its panel ready, or the metrics of a run that is finished."""
+    p = run_params(params)
+    run = run_dir or new_work_dir(spark, name)
+    if not overwrite:
+        cfg = run_store.read_json(spark, f"{run}/{run_store.CONFIG}")
+        if cfg is not None:
+            return finished_metrics(spark, run, cfg["report"]["form"])
+    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
+    return Run(spark, root, run, p, prepared or run_panel(spark, root, p["dataset_params"], run, overwrite), overwrite)
+
 
+# ---------------------------------------------------------------------------
+# Recipes
+# ---------------------------------------------------------------------------
 
 def train_single_target(spark: SparkSession, root: str, params: Mapping | None = None,
                         run_dir: str | None = None, overwrite: bool = False,
-                        prepared: PreparedPanel | None = None) -> DataFrame:
+                        prepared: PreparedPanel | None = None, evaluate: bool = True) -> DataFrame:
     """Fit one boosted model on one target, predict validation, optionally
     neutralize, report, refit on all labelled rows and save the run.
 
     A run whose config exists is not refitted; its stored metrics are
     returned.  Saved models are reused unless ``overwrite``.
     """
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "run")
-    if not overwrite and run_store.read_json(spark, f"{run}/{run_store.CONFIG}") is not None:
-        return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepared or run_panel(spark, root, ds, run, overwrite)
-    train = _split(prep.panel, "train")
-    model = _load_or_fit(f"{run}/model_train",
-                         lambda: models.fit_boosted(train, prep.features, target,
-                                                    p["model_params"]), overwrite)
-    val = models.predict(model, _split(prep.panel, "validation"),
-                         keep=["id", "era", target, *prep.features])
-    val = T.attach(val, T.example_predictions(spark, root))
-    npar = p["neutralize_params"]
-    neutralizers = choose_neutralizers(npar["strategy"], prep, target, val, "pred",
-                                       int(npar.get("count", 3)))
-    preds = ["pred"]
-    if neutralizers:
-        val = _neutral_column(val, "pred", neutralizers, float(npar["proportion"]),
-                              "pred_neutral")
-        preds.append("pred_neutral")
-    report = reports.validation_report(
-        scored_table(_with_era_no(val), f"{run}/scored"), preds, T.BASELINE, target,
-        by=prep.features)
-    run_store.write_metrics(report, run)
-    _load_or_fit(f"{run}/model_full",
-                 lambda: models.fit_boosted(prep.panel, prep.features, target, p["model_params"]),
-                 overwrite)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "model_key": "model_full", "train_model_key": "model_train",
-        "version": ds["version"], "features": prep.features, "target": target,
-        "na_impute": prep.medians, "neutralizers": neutralizers,
-        "proportion": float(npar["proportion"]), "kind": "single"})
-    return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
-
-
-def _blend(df: DataFrame, members: list[str], rule: str, weights: Mapping | None,
-           out: str = "ensemble") -> DataFrame:
-    if rule == "mean":
-        return blend.blend_mean(df, members, out)
-    if rule == "weighted":
-        return blend.blend_weighted(df, dict(weights), out)
-    if rule in ("rank_mean", "rank_weighted"):
-        ranked = blend.member_era_ranks(df, members).select(
-            "id", *[F.col(m).alias(f"_rank_{m}") for m in members])
-        j = df.join(ranked, "id", "left")
-        if rule == "rank_mean":
-            j = j.withColumn(out, blend.mean_of_present([F.col(f"_rank_{m}") for m in members]))
-        else:
-            j = j.withColumn(out, blend.weighted_sum(
-                [(F.col(f"_rank_{m}"), w) for m, w in weights.items()]))
-        return j.drop(*[f"_rank_{m}" for m in members])
-    raise ValueError(f"unknown blend rule {rule!r}")
-
-
-def member_predictions(spark: SparkSession, members: Sequence[str], rows: DataFrame,
-                       version: str) -> DataFrame:
-    """Predictions of borrowed runs: each saved train-only model scores
-    ``rows`` (imputed with that run's own medians) into a column named after
-    the run folder.  A member of another dataset version, or without a
-    saved model, is an error.  Member files are only read."""
-    out = rows
-    for m in members:
-        cfg = run_store.read_json(spark, f"{m}/{run_store.CONFIG}")
-        params = run_store.read_json(spark, f"{m}/{run_store.PARAMS}")
-        if cfg is None or params is None:
-            raise ValueError(f"run {m} has no saved config")
-        if params["dataset_params"]["version"] != version:
-            raise ValueError(f"run {m} uses dataset {params['dataset_params']['version']}, "
-                             f"not {version}")
-        try:
-            model = PipelineModel.load(f"{m}/{cfg['train_model_key']}")
-        except Exception as e:
-            raise ValueError(f"run {m} has no saved model") from e
-        name = member_name(m)
-        imputed = cleaning.impute(out, cfg["na_impute"])
-        scored = models.predict(model, imputed, keep=["id"]).withColumnRenamed("pred", name)
-        out = out.join(scored, "id", "left")
-    return out
-
-
-def member_name(run_dir: str) -> str:
-    """Column name of a borrowed run: its last two path parts joined."""
-    parts = run_dir.rstrip("/").split("/")
-    return f"{parts[-2]}_{parts[-1]}" if len(parts) > 1 else parts[-1]
+    run = start(spark, root, "run", params, run_dir, prepared, overwrite)
+    if isinstance(run, DataFrame):
+        return run
+    member = run.fit_twice(run.prep.panel, run.target, "model")
+    return run.finish([{"name": "pred", **member}], "pred", evaluate=evaluate)
 
 
 def train_target_ensemble(spark: SparkSession, root: str, params: Mapping | None = None,
                           targets: Sequence[str] | None = None, members: Sequence[str] = (),
-                          rule: str = "mean", weights: Mapping | None = None,
-                          run_dir: str | None = None) -> DataFrame:
-    """Fit one model per target (and/or borrow other runs' models), blend
-    them by a fixed rule, optionally neutralize the members and average
-    them, then report one row per member, the ensemble and the baseline."""
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "ensemble_run")
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
-    targets = list(targets if targets is not None else [target, "target_alpha_20"])
-    fitted = models.fit_per_target(_split(prep.panel, "train"), prep.features, targets,
-                                   p["model_params"])
-    for t, m in fitted.items():
-        m.write().overwrite().save(f"{run}/model_{t}")
-    val = _split(prep.panel, "validation").select("id", "era", target, *prep.features)
-    scored = models.predict_many(fitted, val, keep=["id", "era", target, *prep.features])
-    scored = member_predictions(spark, list(members), scored, ds["version"])
-    names = [f"{t}_pred" for t in targets] + [member_name(m) for m in members]
+                          rule: str = "mean", weights: Mapping | None = None, run_dir: str | None = None,
+                          prepared: PreparedPanel | None = None, evaluate: bool = True) -> DataFrame:
+    """Fit one model per target (and/or borrow other runs), blend them by a
+    fixed rule, optionally neutralize the members and average them, then
+    report one row per member, the ensemble and the baseline."""
     if rule in ("weighted", "rank_weighted") and not weights:
         raise ValueError("a weighted blend needs weights")
-    w = _weights_by_name(weights, targets, names) if weights else None
-    scored = _blend(scored, names, rule, w)
-    scored = T.attach(scored, T.example_predictions(spark, root))
-    npar = p["neutralize_params"]
-    neutralizers = choose_neutralizers(npar["strategy"], prep, target, scored, "ensemble",
-                                       int(npar.get("count", 3)))
-    preds = [*names, "ensemble"]
-    if neutralizers:
-        long = neutralize.neutralize(scored, names, neutralizers, float(npar["proportion"]),
-                                     keep=["id"])
-        nwide = long.groupBy("id").pivot("model", names).agg(F.first("neutral"))
-        nwide = nwide.select("id", blend.mean_of_present([F.col(n) for n in names])
-                             .alias("ensemble_neutral"))
-        scored = scored.join(nwide, "id", "left")
-        preds.append("ensemble_neutral")
-    report = reports.validation_report(
-        scored_table(_with_era_no(scored), f"{run}/scored"), preds, T.BASELINE, target,
-        by=prep.features)
-    run_store.write_metrics(report, run)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "model_keys": {t: f"model_{t}" for t in targets}, "members": list(members),
-        "version": ds["version"], "features": prep.features, "target": target,
-        "na_impute": prep.medians, "neutralizers": neutralizers, "rule": rule,
-        "weights": w, "proportion": float(npar["proportion"]), "kind": "ensemble"})
-    return run_store.read_metrics(spark, run).select(*reports.REPORT_COLUMNS)
+    run = start(spark, root, "ensemble_run", params, run_dir, prepared)
+    if isinstance(run, DataFrame):
+        return run
+    targets = list(targets if targets is not None else [run.target, "target_alpha_20"])
+    fitted = [{"name": f"{t}_pred", **run.fit_twice(run.prep.panel, t, f"model_{t}")} for t in targets]
+    fitted += [saved_runs.borrowed(spark, m, run.dataset) for m in members]
+    names = [m["name"] for m in fitted]
+    return run.finish(fitted, "ensemble", rule, _weights_by_name(weights, targets, names) if weights else None,
+                      reported=names, of="members", evaluate=evaluate)
 
 
 def _weights_by_name(weights: Mapping[str, float], targets: Sequence[str],
@@ -325,225 +351,163 @@ def _weights_by_name(weights: Mapping[str, float], targets: Sequence[str],
     return {n: given[n] for n in names}
 
 
-def neutral_label(prep: PreparedPanel, spark: SparkSession, root: str, target: str,
-                  version: str, name: str = "fncv3_features") -> tuple[DataFrame, list[str]]:
-    """The target fully neutralized per era on a catalog set intersected with
-    the loaded features, as column ``target_neutral``."""
-    by = [f for f in catalog.feature_set(spark, root, version, name) if f in prep.features]
-    by = list(dict.fromkeys(by))
+def neutral_label(run: Run) -> DataFrame:
+    """The panel with ``target_neutral``: the target fully neutralized per era on the catalog's set."""
+    by = run.neutral_set()
     if not by:
-        raise ValueError(f"the panel has no feature of the catalog set {name!r}")
-    return neutralize.residualize(prep.panel, target, by, ["era"], "target_neutral"), by
+        raise ValueError(f"the panel has no feature of the catalog set {NEUTRAL_SET!r}")
+    return neutralize.residualize(run.prep.panel, run.target, by, ["era"], "target_neutral")
 
 
 def train_neutral_target(spark: SparkSession, root: str, params: Mapping | None = None,
-                         run_dir: str | None = None) -> DataFrame:
+                         run_dir: str | None = None, prepared: PreparedPanel | None = None,
+                         evaluate: bool = True) -> DataFrame:
     """One model fitted on the target neutralized per era against the
     catalog's neutralizer set; scored against the raw target."""
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "neutral_target_run")
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
-    labelled, by = neutral_label(prep, spark, root, target, ds["version"])
-    model = models.fit_boosted(_split(labelled, "train"), prep.features, "target_neutral",
-                               p["model_params"])
-    model.write().overwrite().save(f"{run}/model_train")
-    val = models.predict(model, _split(prep.panel, "validation"), keep=["id", "era", target])
-    val = T.attach(val, T.example_predictions(spark, root))
-    report = reports.validation_report(
-        scored_table(_with_era_no(val), f"{run}/scored"), ["pred"], T.BASELINE, target)
-    run_store.write_metrics(report, run)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "train_model_key": "model_train", "version": ds["version"], "features": prep.features,
-        "target": target, "na_impute": prep.medians, "label_neutralizers": by,
-        "neutralizers": [], "proportion": 0.0, "kind": "single"})
-    return run_store.read_metrics(spark, run).select(report.columns)
+    run = start(spark, root, "neutral_target_run", params, run_dir, prepared)
+    if isinstance(run, DataFrame):
+        return run
+    member = run.fit_twice(scored_table(neutral_label(run), f"{run.dir}/labelled"), "target_neutral", "model")
+    return run.finish([{"name": "pred", **member}], "pred", form=None, evaluate=evaluate)
+
+
+def walk_forward(spark: SparkSession, panel: DataFrame, features: Sequence[str], target: str, size: int,
+                 params: Mapping, path: str, drop_rate: float = DROP_RATE, seed: int = 0) -> trees.TreeModel:
+    """Grow one model block by block and save it at ``path`` with a checkpoint for each block.
+
+    The trees added for a block are fitted on that block's rows only, to what
+    the model so far leaves of the target.  A model that stopped part-way goes
+    on after its last checkpoint.
+    """
+    with_era = _with_era_no(panel)
+    blocks = splits.walk_forward_blocks(with_era, size)
+    model = trees.TreeModel.load(path, spark) if run_store.exists(f"{path}/trees") else None
+    for block, start_, end in splits.blocks_of(spark, blocks):
+        if model is not None and end in model.sizes():
+            continue
+        before = len(model.trees) if model else 0
+        rows = panel.where(F.col("era").try_cast("int").between(int(start_), int(end)))
+        model = trees.grow(rows, features, [target], params, drop_rate, model, end, seed + block)
+        if len(model.trees) > before:
+            model.save(path, spark, before)
+    return model
 
 
 def train_walk_forward(spark: SparkSession, root: str, params: Mapping | None = None,
-                       size: int = 20, run_dir: str | None = None) -> DataFrame:
-    """An incremental model grown block by block on the neutralized label;
+                       size: int = 20, run_dir: str | None = None, prepared: PreparedPanel | None = None,
+                       evaluate: bool = True) -> DataFrame:
+    """A model grown block by block with dropout on the neutralized label;
     each block is predicted from the previous block's checkpoint and the
     validation rows so predicted are scored against the raw target."""
-    from panelcast.plans.model_jobs import walk_forward
-
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "walk_forward_run")
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
-    labelled, _ = neutral_label(prep, spark, root, target, ds["version"])
-    preds = walk_forward(labelled, prep.features, "target_neutral", size, p["model_params"], run)
-    val = _split(prep.panel, "validation").select("id", "era", target).join(
-        preds.select("id", "pred"), "id")
-    val = T.attach(val, T.example_predictions(spark, root))
-    report = reports.validation_report(
-        scored_table(_with_era_no(val), f"{run}/scored"), ["pred"], T.BASELINE, target)
-    run_store.write_metrics(report, run)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "version": ds["version"], "features": prep.features, "target": target,
-        "na_impute": prep.medians, "block_size": size, "kind": "walk_forward"})
-    return run_store.read_metrics(spark, run).select(report.columns)
+    run = start(spark, root, "walk_forward_run", params, run_dir, prepared)
+    if isinstance(run, DataFrame):
+        return run
+    labelled = scored_table(neutral_label(run), f"{run.dir}/labelled")
+    walk_forward(spark, labelled, run.prep.features, "target_neutral", size, run.params["model_params"], f"{run.dir}/model")
+    member = {"name": "pred", "kind": "trees", "train": "model", "live": "model", "output": "target_neutral"}
+    return run.finish([member], "pred", form=None, block_size=size, evaluate=evaluate)
 
 
 def train_walk_forward_stack(spark: SparkSession, root: str, params: Mapping | None = None,
                              targets: Sequence[str] = (T.MAIN_TARGET, "target_alpha_20"),
-                             size: int = 20, alpha: float = 0.05,
-                             run_dir: str | None = None) -> DataFrame:
+                             size: int = 20, alpha: float = 0.05, run_dir: str | None = None,
+                             prepared: PreparedPanel | None = None, evaluate: bool = True) -> DataFrame:
     """Walk-forward models per target, stacked by non-negative ridge on the
     validation rows (in-sample), neutralized and reported."""
-    from panelcast.plans.model_jobs import walk_forward
-
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "walk_forward_stack_run")
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
-    val = _split(prep.panel, "validation").select("id", "era", target, *prep.features)
-    names = []
-    for t in targets:
-        pr = walk_forward(prep.panel, prep.features, t, size, p["model_params"], f"{run}/{t}")
-        val = val.join(pr.select("id", F.col("pred").alias(f"{t}_pred")), "id", "left")
-        names.append(f"{t}_pred")
-    weights = stacking.ridge_stack_weights(val, names, target, alpha)
-    val = stacking.apply_weights(val, weights, "ensemble")
-    npar = p["neutralize_params"]
-    neutralizers = choose_neutralizers(npar["strategy"], prep, target, val, "ensemble",
-                                       int(npar.get("count", 3)))
-    preds = ["ensemble"]
-    if neutralizers:
-        val = _neutral_column(val, "ensemble", neutralizers, float(npar["proportion"]),
-                              "ensemble_neutral")
-        preds.append("ensemble_neutral")
-    val = T.attach(val.na.drop(how="any", subset=names), T.example_predictions(spark, root))
-    report = reports.validation_report(
-        scored_table(_with_era_no(val), f"{run}/scored"), preds, T.BASELINE, target)
-    run_store.write_metrics(report, run)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "version": ds["version"], "features": prep.features, "target": target,
-        "na_impute": prep.medians, "weights": weights, "neutralizers": neutralizers,
-        "proportion": float(npar["proportion"]), "kind": "walk_forward_stack"})
-    return run_store.read_metrics(spark, run).select(report.columns)
+    run = start(spark, root, "walk_forward_stack_run", params, run_dir, prepared)
+    if isinstance(run, DataFrame):
+        return run
+    at_once([lambda t=t: walk_forward(spark, run.prep.panel, run.prep.features, t, size, run.params["model_params"],
+                                      f"{run.dir}/model_{t}") for t in targets])
+    members = [{"name": f"{t}_pred", "kind": "trees", "train": f"model_{t}", "live": f"model_{t}", "output": t}
+               for t in targets]
+    return run.finish(members, "ensemble", stack=alpha, block_size=size, evaluate=evaluate)
 
 
 def train_smoothed_target(spark: SparkSession, root: str, params: Mapping | None = None,
-                          alpha: float = 0.05, run_dir: str | None = None) -> DataFrame:
-    """A model fitted on the smoothed main target, its predictions
-    neutralized in the legacy way and reported with legacy diagnostics."""
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "smoothed_target_run")
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
-    others = [t for t in prep.targets if t != target]
-    fit = stacking.ridge_with_intercept(prep.panel, target, others, alpha)
-    labelled = stacking.smooth(prep.panel, target, fit, "smoothed")
-    model = models.fit_boosted(_split(labelled, "train"), prep.features, "smoothed",
-                               p["model_params"])
-    model.write().overwrite().save(f"{run}/model_train")
-    val = models.predict(model, _split(prep.panel, "validation"),
-                         keep=["id", "era", target, *prep.features])
-    npar = p["neutralize_params"]
-    long = neutralize.neutralize_gaussian(val, ["pred"], prep.features,
-                                          float(npar["proportion"]), True, keep=["id"])
-    val = val.join(long.select("id", F.col("neutral").alias("pred_neutral")), "id", "left")
-    val = T.attach(val, T.example_predictions(spark, root))
-    report = reports.diagnostic_report(
-        scored_table(_with_era_no(val), f"{run}/scored"), ["pred", "pred_neutral"], T.BASELINE,
-        target, prep.features)
-    run_store.write_metrics(report, run)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "version": ds["version"], "features": prep.features, "target": target,
-        "na_impute": prep.medians, "smoother": {"intercept": fit.intercept, **fit.coefficients},
-        "r_squared": fit.r_squared, "kind": "smoothed_target"})
-    return run_store.read_metrics(spark, run).select(report.columns)
+                          alpha: float = 0.05, run_dir: str | None = None, prepared: PreparedPanel | None = None,
+                          evaluate: bool = True) -> DataFrame:
+    """A model fitted on the main target, smoothed by a ridge fit on the other
+    targets and neutralized in the legacy way; its predictions are neutralized
+    in the same way and reported with legacy diagnostics."""
+    run = start(spark, root, "smoothed_target_run", params, run_dir, prepared)
+    if isinstance(run, DataFrame):
+        return run
+    others = [t for t in run.prep.targets if t != run.target]
+    fit = stacking.ridge_with_intercept(run.prep.panel, run.target, others, alpha)
+    smooth = stacking.smooth(run.prep.panel, run.target, fit, "smoothed").where("smoothed is not null")
+    by = run.neutral_set() or run.prep.features
+    label = neutralize.neutralize_gaussian(smooth, ["smoothed"], by, 1.0, True, keep=["id", "era", "split", *run.prep.features])
+    member = run.fit_twice(scored_table(label.drop("model"), f"{run.dir}/labelled"), "neutral", "model")
+    return run.finish([{"name": "pred", **member}], "pred", report="diagnostic", form="gaussian", evaluate=evaluate,
+                      smoother={"intercept": fit.intercept, **fit.coefficients}, r_squared=fit.r_squared)
 
 
 def train_multi_target_stack(spark: SparkSession, root: str, params: Mapping | None = None,
-                             alpha: float = 0.05, run_dir: str | None = None) -> DataFrame:
-    """Models for every target on the rows having all targets, stacked by
-    non-negative ridge, neutralized in the legacy way and reported with
-    legacy diagnostics (without the tail metrics)."""
-    p = run_params(params)
-    run = run_dir or new_work_dir(spark, "multi_target_run")
-    run_store.write_json(spark, f"{run}/{run_store.PARAMS}", p)
-    ds, target = p["dataset_params"], p["target_params"]["target_col"]
-    prep = prepare_panel(spark, root, ds["version"], ds["feature_set"], out_dir=run)
-    rows = _split(prep.panel, "train").na.drop(how="any", subset=prep.targets)
-    fitted = models.fit_per_target(rows, prep.features, prep.targets, p["model_params"])
-    val = _split(prep.panel, "validation").select("id", "era", target, *prep.features)
-    scored = models.predict_many(fitted, val, keep=["id", "era", target, *prep.features])
-    names = [f"{t}_pred" for t in prep.targets]
-    weights = stacking.ridge_stack_weights(scored, names, target, alpha)
-    scored = stacking.apply_weights(scored, weights, "ensemble")
-    npar = p["neutralize_params"]
-    long = neutralize.neutralize_gaussian(scored, ["ensemble"], prep.features,
-                                          float(npar["proportion"]), True, keep=["id"])
-    scored = scored.join(long.select("id", F.col("neutral").alias("ensemble_neutral")), "id",
-                         "left")
-    scored = T.attach(scored, T.example_predictions(spark, root))
-    report = reports.diagnostic_report(
-        scored_table(_with_era_no(scored), f"{run}/scored"), ["ensemble", "ensemble_neutral"],
-        T.BASELINE, target, prep.features, tails=False)
-    run_store.write_metrics(report, run)
-    run_store.write_json(spark, f"{run}/{run_store.CONFIG}", {
-        "version": ds["version"], "features": prep.features, "target": target,
-        "na_impute": prep.medians, "weights": weights, "kind": "multi_target_stack"})
-    return run_store.read_metrics(spark, run).select(report.columns)
+                             alpha: float = 0.05, run_dir: str | None = None, prepared: PreparedPanel | None = None,
+                             evaluate: bool = True) -> DataFrame:
+    """One model for all targets, fitted on the rows that have them all,
+    stacked by non-negative ridge, neutralized in the legacy way and reported
+    with legacy diagnostics (without the tail metrics)."""
+    run = start(spark, root, "multi_target_run", params, run_dir, prepared)
+    if isinstance(run, DataFrame):
+        return run
+    keys = {"train": "model_train", "live": "model_full"}
+    at_once([lambda rows=rows, key=key: trees.grow(rows, run.prep.features, run.prep.targets, run.params["model_params"])
+             .save(f"{run.dir}/{key}", spark) for rows, key in zip((_split(run.prep.panel, "train"), run.prep.panel), keys.values())])
+    members = [{"name": f"{t}_pred", "kind": "trees", "output": t, **keys} for t in run.prep.targets]
+    return run.finish(members, "ensemble", stack=alpha, report="diagnostic", form="gaussian", evaluate=evaluate, tails=False)
 
 
 def sweep_runs(spark: SparkSession, root: str, param_sets: Sequence[Mapping] | None = None,
                out_dir: str | None = None) -> DataFrame:
-    """One single-target run per parameter set over one shared clean panel;
-    the reports are stacked with the run index."""
+    """One single-target run per parameter set over one shared clean panel,
+    several at a time; the reports are stacked with the run index."""
     sets = list(param_sets or [{"model_params": {"max_depth": 2}},
                                {"model_params": {"max_depth": 3}}])
     out = out_dir or new_work_dir(spark, "sweep")
     first = run_params(sets[0])["dataset_params"]
-    prep = prepare_panel(spark, root, first["version"], first["feature_set"],
-                         out_dir=f"{out}/panel")
-    result = None
-    for i, ps in enumerate(sets):
-        ds = run_params(ps)["dataset_params"]
+    for given in sets:
+        ds = run_params(given)["dataset_params"]
         if (ds["version"], ds["feature_set"]) != (first["version"], first["feature_set"]):
             raise ValueError("every parameter set of a sweep shares the dataset settings")
-        rep = train_single_target(spark, root, ps, f"{out}/{i}", prepared=prep)
-        rep = rep.withColumn("run", F.lit(str(i)))
-        result = rep if result is None else result.unionByName(rep)
+    prep = run_panel(spark, root, first, f"{out}/panel")
+    found = at_once([lambda i=i, given=given: train_single_target(spark, root, given, f"{out}/{i}", prepared=prep)
+                     for i, given in enumerate(sets)])
+    result = found[0].withColumn("run", F.lit("0"))
+    for i, report in enumerate(found[1:], 1):
+        result = result.unionByName(report.withColumn("run", F.lit(str(i))))
     return result
 
 
+# ---------------------------------------------------------------------------
+# Saved runs on today's panel
+# ---------------------------------------------------------------------------
+
 def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Rescore a saved single-target run on today's validation rows without
-    refitting: impute with the stored medians, predict with the train-only
-    model, neutralize with the stored neutralizers and replace the run's
-    metrics.  A run without a saved model is an error.  Without a run, a
-    default single-target run is fitted first and then rescored."""
+    """Rescore a saved run of any recipe on today's validation rows and replace its metrics.
+
+    Nothing is refitted: stored medians, train-only models or checkpoints,
+    blend weights and neutralizers are applied as they are.  A missing model is
+    an error and leaves the old metrics.  Without a run, a default single-target
+    run is fitted first and then rescored.
+    """
     if run_dir is None:
         run_dir = new_work_dir(spark, "run")
-        train_single_target(spark, root, None, run_dir=run_dir)
-    cfg = run_store.read_json(spark, f"{run_dir}/{run_store.CONFIG}")
-    if cfg is None:
-        raise ValueError(f"run {run_dir} has no saved config")
-    try:
-        model = PipelineModel.load(f"{run_dir}/{cfg['train_model_key']}")
-    except Exception as e:
-        raise ValueError(f"run {run_dir} has no saved model") from e
-    target, feats = cfg["target"], cfg["features"]
-    rows = T.panel(spark, root, [target, *feats], splits=("validation",))
-    rows = cleaning.impute(rows, cfg["na_impute"])
-    val = models.predict(model, rows, keep=["id", "era", target, *feats])
-    val = T.attach(val, T.example_predictions(spark, root))
-    preds = ["pred"]
-    if cfg.get("neutralizers"):
-        val = _neutral_column(val, "pred", cfg["neutralizers"], float(cfg["proportion"]),
-                              "pred_neutral")
-        preds.append("pred_neutral")
-    report = reports.validation_report(
-        scored_table(_with_era_no(val), f"{run_dir}/scored"), preds, T.BASELINE, target, by=feats)
+        train_single_target(spark, root, None, run_dir=run_dir, evaluate=False)
+    cfg = saved_runs.run_config(spark, run_dir)
+    rows = todays_rows(spark, root, cfg)
+    report = run_report(spark, root, run_dir, cfg, predictions(spark, root, run_dir, cfg, rows))
     run_store.write_metrics(report, run_dir)
-    return run_store.read_metrics(spark, run_dir).select(*reports.REPORT_COLUMNS)
+    return finished_metrics(spark, run_dir, cfg["report"]["form"])
+
+
+def todays_rows(spark: SparkSession, root: str, cfg: Mapping) -> DataFrame:
+    """The present validation rows with what a run's members need."""
+    columns = [m["name"] for m in cfg["members"] if m["kind"] == "column"]
+    if columns:
+        return T.validation_frame(spark, root, columns, cfg["target"]).na.drop(how="any", subset=[*columns, cfg["target"]])
+    return T.panel(spark, root, None, splits=("validation",))
 
 
 def resume_run(spark: SparkSession, root: str, run_dir: str,

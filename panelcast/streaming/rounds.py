@@ -2,13 +2,14 @@
 
 ``live_rows`` is read as a file stream.  Each micro-batch:
 
-1. appends its raw rows to a round-partitioned store in the shared folder,
-   under ``rows/round_no=<r>/batch=<b>``.  A replayed batch (after a
-   restart) overwrites its own partitions, so nothing is stored twice;
+1. predicts its rows with the saved run's models and appends the predictions
+   to a round-partitioned store in the shared folder, under
+   ``rows/round_no=<r>/batch=<b>``.  A replayed batch (after a restart)
+   overwrites its own partitions, so nothing is stored twice;
 2. collects the round numbers it touched (a handful of integers);
-3. re-reads every stored row of those rounds only (partition pruning),
-   collapses re-sent copies to one row per id, scores them with the saved
-   run and ranks each round whole;
+3. re-reads the stored predictions of those rounds only (partition pruning),
+   keeps the latest row per id, and neutralizes and ranks each round whole.
+   Rows of earlier batches are not predicted again;
 4. overwrites exactly those rounds in the sink, partitioned by
    ``round_no`` with dynamic partition overwrite.
 
@@ -19,8 +20,11 @@ an uninterrupted run.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.plans import live_jobs
 from panelcast.session import new_work_dir
@@ -42,10 +46,10 @@ def round_batch_writer(spark: SparkSession, root: str, run_dir: str, work: str,
         touched = [r["round_no"] for r in batch.select("round_no").distinct().collect()]
         if not touched:
             return
-        _overwrite_partitions(batch.withColumn("batch", F.lit(int(batch_id))), store,
-                              ["round_no", "batch"])
+        new = live_jobs.member_scores(spark, root, run_dir, live_jobs.latest_rows(batch))
+        _overwrite_partitions(new.withColumn("batch", F.lit(int(batch_id))), store, ["round_no", "batch"])
         rows = spark.read.parquet(store).where(F.col("round_no").isin(touched)).drop("batch")
-        scored = live_jobs.score_rows(spark, root, run_dir, rows)
+        scored = live_jobs.rank_members(spark, run_dir, rows)
         _overwrite_partitions(scored.select("id", "prediction", "round_no"), sink, ["round_no"])
 
     return handle
@@ -76,6 +80,18 @@ def start_round_stream(spark: SparkSession, root: str, run_dir: str, work: str,
     return writer.start()
 
 
+def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
+    """Stop a running stream once it has finished so many batches; the next one may be cut off.
+
+    A restart with the same work folder reads on from there."""
+    end = time.monotonic() + timeout_s
+    while query.lastProgress is None or query.lastProgress["batchId"] < batches - 1:
+        if query.awaitTermination(0.1) or time.monotonic() > end:
+            query.stop()
+            raise TimeoutError(f"the stream ended or stood still before batch {batches}")
+    query.stop()
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

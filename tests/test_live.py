@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import splits
-from panelcast.plans import live_jobs
+from panelcast.plans import live_jobs, saved_runs
+from panelcast.sources import run_store
 from panelcast.sources import tables as T
 from panelcast.streaming import rounds
 
@@ -47,12 +48,6 @@ def test_round_ranks_average_ties_over_whole_round(spark):
     assert got == {"a": 2.5 / 4, "b": 2.5 / 4, "c": 0.25, "d": 1.0, "e": 1.0}
 
 
-def test_check_features_requires_every_stored_feature():
-    live_jobs.check_features(["f1", "f2"], ["id", "f2", "f1", "extra"])
-    with pytest.raises(ValueError, match="lack"):
-        live_jobs.check_features(["f1", "f2"], ["id", "f1"])
-
-
 @pytest.fixture(scope="module")
 def run_dir(spark, root_small):
     return live_jobs.default_run(spark, root_small)
@@ -66,7 +61,7 @@ def test_predict_panel_ignores_column_and_row_order(spark, root_small, run_dir):
               for r in live_jobs.predict_with_run(spark, run_dir, shuffled).collect()}
     assert first == second and len(first) == rows.count()
     with pytest.raises(ValueError):
-        live_jobs.predict_with_run(spark, run_dir, rows.drop(live_jobs.run_config(
+        live_jobs.predict_with_run(spark, run_dir, rows.drop(saved_runs.run_config(
             spark, run_dir)["features"][0]))
 
 
@@ -80,8 +75,8 @@ def test_live_round_submission_is_one_rank_per_id(spark, root_small, run_dir):
     assert len(rows) == n == len({r["id"] for r in rows})
     assert max(r["prediction"] for r in rows) == 1.0
     assert all(0 < r["prediction"] <= 1 for r in rows)
-    with open(os.path.join(live_jobs.submission_path(out, round_no),
-                           next(f for f in os.listdir(live_jobs.submission_path(out, round_no))
+    with open(os.path.join(run_store.submission_path(out, round_no),
+                           next(f for f in os.listdir(run_store.submission_path(out, round_no))
                                 if f.endswith(".csv")))) as fh:
         assert fh.readline().strip() == "id,prediction"
 
