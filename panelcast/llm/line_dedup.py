@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import Scratch
+from panelcast.llm.tables import Scratch, replace_text
 
 
 def _lines(text: str) -> list[tuple[str, int]]:
@@ -36,30 +36,42 @@ def least_runs(words: list[int], least: int) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def run_keys(lines: list[tuple[str, int]], least: int) -> list[tuple[int, int, int]]:
-    """Hash, start and end of each of the `least_runs` of lines that have words."""
-    hashes = b"".join([xxhash.xxh3_64_digest(line.strip()) for line, _ in lines])
-    return [(xxhash.xxh3_64_intdigest(hashes[8 * a:8 * b]) - (1 << 63), a, b)
+def run_keys(lines: list[tuple[str, int]], least: int) -> list[tuple[int, int, int, int]]:
+    """Hash, start, end and smallest line hash of each of the `least_runs` of lines that have words."""
+    digests = b"".join([xxhash.xxh3_64_digest(line.strip()) for line, _ in lines])
+    hashes = np.frombuffer(digests, ">i8").tolist()
+    return [(xxhash.xxh3_64_intdigest(digests[8 * a:8 * b]) - (1 << 63), a, b, min(hashes[a:b]))
             for a, b in least_runs([n for _, n in lines], least)]
 
 
 def repeated_runs(documents: DataFrame, least: int, scratch: Scratch) -> DataFrame:
-    """For each document with runs that a smaller doc_id has too: doc_id and the `keys` of these runs."""
+    """For each document with runs that a smaller doc_id has too: doc_id and the `keys` of these runs.
+
+    The least runs are the windows of a winnowing: each selects its line of smallest hash.
+    Equal runs select equal lines, so only selected lines that stand in several documents are
+    followed up.  There the match is extended both ways, to every run that selected the line.
+    """
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, doc_ids = [], []
+            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                own = {key for key, _, _ in run_keys([x for x in _lines(text) if x[1]], least)}
-                keys.extend(own)
-                doc_ids.extend([doc_id] * len(own))
-            yield pd.DataFrame({"key": np.array(keys, np.int64), "doc_id": np.array(doc_ids, np.int64)})
+                around: dict[int, set[int]] = {}
+                for key, _, _, line in run_keys([x for x in _lines(text) if x[1]], least):
+                    around.setdefault(line, set()).add(key)
+                rows.extend((line, doc_id, list(keys)) for line, keys in around.items())
+            yield pd.DataFrame(rows, columns=["line", "doc_id", "keys"])
+
+    def shared(rows: DataFrame, name: str) -> DataFrame:
+        """The first of the documents that have an equal `name`, where there are several."""
+        return (rows.groupBy(name).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .filter("first < last").select(name, "first"))
 
     marks = scratch.write(documents.filter("doc_id is not null and text is not null")
-                          .select("doc_id", "text").mapInPandas(mark, "key long, doc_id long"), "marks")
-    first = scratch.write(
-        marks.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .filter("first < last").select("key", "first"), "first")
-    return scratch.write(marks.join(first, "key").filter("doc_id > first")
+                          .select("doc_id", "text").mapInPandas(mark, "line long, doc_id long, keys array<long>"), "marks")
+    lines = scratch.write(shared(marks, "line"), "lines")
+    runs = scratch.write(marks.join(lines, "line").select("doc_id", F.explode("keys").alias("key")), "runs")
+    first = scratch.write(shared(runs, "key"), "first")
+    return scratch.write(runs.join(first, "key").filter("doc_id > first")
                          .groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "repeated")
 
 
@@ -74,7 +86,7 @@ def drop_repeated_lines(documents: DataFrame, least: int = 25) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "line-dedup")
     found = repeated_runs(documents, least, scratch)
-    scratch.drop("marks", "first")
+    scratch.drop("marks", "lines", "runs", "first")
 
     @F.pandas_udf("struct<text:string, removed:long>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -83,7 +95,7 @@ def drop_repeated_lines(documents: DataFrame, least: int = 25) -> DataFrame:
                 return text, 0
             lines = _lines(text)
             seen, repeated = set() if keys is None else set(keys.tolist()), set()
-            for key, start, end in run_keys([x for x in lines if x[1]], least):
+            for key, start, end, _ in run_keys([x for x in lines if x[1]], least):
                 if key in seen:
                     repeated.update(range(start, end))
                 seen.add(key)
@@ -100,9 +112,5 @@ def drop_repeated_lines(documents: DataFrame, least: int = 25) -> DataFrame:
         for columns in batches:
             yield pd.DataFrame([kept(*row) for row in zip(*columns)], columns=["text", "removed"])
 
-    joined = documents.drop("removed_lines").join(
-        found.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys")),
-        F.col("doc_id") == F.col("_id"), "left")
-    return (joined.withColumn("_cut", cut.asNondeterministic()("text", "_keys", F.col("doc_id").isNotNull()))
-            .withColumn("text", F.col("_cut.text")).withColumn("removed_lines", F.col("_cut.removed"))
-            .drop("_id", "_keys", "_cut"))
+    return replace_text(documents, found.select("doc_id", "keys"), ["removed_lines"], lambda text, doc_id, found: (
+        cut.asNondeterministic()(text, found["keys"], doc_id.isNotNull())))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,43 +11,60 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import Scratch
-from panelcast.llm.winnowing import winnow
+from panelcast.llm.tables import Scratch, replace_text
+from panelcast.llm.winnowing import window_minima
 
 BLOCK_BYTES = 4_000_000
 EDGE = "after boolean, source long, place int"
+#: The gear hash at a byte depends on so many bytes up to it.
+GEAR_BYTES = 32
+#: A number for each byte, and zero for what stands before a text.
+GEAR = np.array([0, *[xxhash.xxh32_intdigest(bytes([b])) for b in range(256)]], np.uint32)
+#: Bytes next to an edge that must agree before a passage is extended over it.
+CERTAIN = 16
 
 
-def chunk_bounds(texts: list[str], mean: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the first and last bytes of its chunks; texts under `least` bytes have none.
+def gear_hashes(texts: list[bytes]) -> np.ndarray:
+    """The gear hash at every byte: twice the hash at the byte before, plus the byte's number, modulo 2**32.
 
-    Winnowing selects positions about `mean` bytes apart by the `least` bytes that
-    follow them.  A chunk reaches from one position to the end of those that follow
-    the next.  Whatever stands around a passage of `shortest_found` bytes, the same
-    chunk of it is selected.
+    Twofold sums of neighbours give all hashes at once: those over 1, 2, 4 ... bytes.
     """
-    for text, (_, position) in zip(texts, winnow(texts, least, 2 * mean - 1)):
-        last = len(text.encode()) - least
-        at = np.unique(np.concatenate([[0], position, [last]])) if last >= 0 else np.zeros(0, np.int64)
-        yield (at[:-1], at[1:] + least) if len(at) > 1 else (at, at + least)
-
-
-def shortest_found(mean: int, least: int) -> int:
-    """Bytes from which on a repeated passage always holds a whole chunk."""
-    return 2 * (2 * mean - 1) + least - 1
+    gap = np.zeros(GEAR_BYTES, np.int64)
+    parts = [part for t in texts for part in (gap, np.frombuffer(t, np.uint8).astype(np.int64) + 1)]
+    places = np.concatenate(parts) if parts else gap
+    hashes, width = GEAR[places], 1
+    while width < GEAR_BYTES:
+        hashes[width:] += hashes[:-width] << np.uint32(width)
+        width *= 2
+    return hashes[places > 0]
+
+
+def chunk_bounds(texts: list[bytes], window: int) -> list[np.ndarray]:
+    """Where each text is cut into chunks, from 0 to its length.
+
+    A cut follows the byte of smallest gear hash in every `window` of neighbouring bytes, so it
+    depends on nothing but the text nearby, and chunks are about half a window long.  In two
+    copies of a passage of `GEAR_BYTES + 2 * window` bytes at least one chunk is the same,
+    whatever stands around them.
+    """
+    sizes = np.array([len(t) for t in texts], np.int64)
+    owner, position = window_minima(gear_hashes(texts), sizes, window)
+    cuts = np.split(position + 1, np.searchsorted(owner, np.arange(1, len(texts))))
+    return [np.unique(np.concatenate([[0], own, [size]])) for own, size in zip(cuts, sizes)]
 
 
-def repeated_chunks(documents: DataFrame, mean: int, least: int, scratch: Scratch) -> DataFrame:
+def repeated_chunks(documents: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """Later copies of chunks, one row for each document: `spans` of start, length and the first copy's doc_id and start."""
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows(doc_ids: list[int], texts: list[str]) -> pd.DataFrame:
-            starts, ends = zip(*chunk_bounds(texts, mean, least))
-            digests = b"".join([xxhash.xxh3_64_digest(data[a:b]) for data, s, e in zip(map(str.encode, texts), starts, ends)
-                                for a, b in zip(s.tolist(), e.tolist())])
-            start, end = np.concatenate(starts), np.concatenate(ends)
+            data = [t.encode() for t in texts]
+            bounds = chunk_bounds(data, window)
+            digests = b"".join([xxhash.xxh3_64_digest(own[a:b]) for own, at in zip(data, bounds)
+                                for a, b in pairwise(at.tolist())])
+            start, end = (np.concatenate([at[part] for at in bounds]) for part in (slice(-1), slice(1, None)))
             return pd.DataFrame({
                 "digest": np.frombuffer(digests, ">i8").astype(np.int64), "length": (end - start).astype(np.int32),
-                "doc_id": np.repeat(np.array(doc_ids, np.int64), [len(e) for e in ends]), "start": start.astype(np.int32)})
+                "doc_id": np.repeat(np.array(doc_ids, np.int64), [len(at) - 1 for at in bounds]), "start": start.astype(np.int32)})
 
         for batch in batches:
             doc_ids, texts, size = [], [], 0
@@ -83,11 +101,12 @@ def joined_spans(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def surroundings(data: bytes, at: int, after: bool, inner: int, outer: int) -> bytes:
-    """`inner` bytes on the known side of an edge, then up to `outer` bytes beyond it, nearest first."""
+def surroundings(data: bytes, at: int, after: bool, window: int) -> bytes:
+    """CERTAIN bytes on the known side of an edge, then what a passage may have beyond it, nearest first."""
+    outer = window + GEAR_BYTES
     if after:
-        return data[at - inner:at + outer] if at >= inner else b""
-    return data[at:at + inner] + data[max(at - outer, 0):at][::-1] if at >= 0 else b""
+        return data[at - CERTAIN:at + outer] if at >= CERTAIN else b""
+    return data[at:at + CERTAIN] + data[max(at - outer, 0):at][::-1] if at >= 0 else b""
 
 
 def same_bytes(one: bytes, other: bytes) -> int:
@@ -95,7 +114,7 @@ def same_bytes(one: bytes, other: bytes) -> int:
     return next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
 
-def edge_texts(documents: DataFrame, repeated: DataFrame, mean: int, least: int, scratch: Scratch) -> DataFrame:
+def edge_texts(documents: DataFrame, repeated: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """For each document of `repeated`, what stands at the `edges` of its passages in the documents they come from."""
     def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,7 +135,7 @@ def edge_texts(documents: DataFrame, repeated: DataFrame, mean: int, least: int,
             rows = []
             for source, text, places in zip(batch["source"], batch["text"], batch["places"]):
                 data = text.encode()
-                rows.extend((p["after"], source, p["place"], surroundings(data, p["place"], p["after"], least, 2 * mean))
+                rows.extend((p["after"], source, p["place"], surroundings(data, p["place"], p["after"], window))
                             for p in places)
             yield pd.DataFrame(rows, columns=["after", "source", "place", "bytes"])
 
@@ -128,23 +147,23 @@ def edge_texts(documents: DataFrame, repeated: DataFrame, mean: int, least: int,
                          .agg(F.collect_set(F.struct("edge", "after", "bytes")).alias("edges")), "edge-texts")
 
 
-def drop_repeated_passages(documents: DataFrame, mean: int = 48, least: int = 64) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, window: int = 80) -> DataFrame:
     """All rows and columns, with later copies of repeated passages taken out of `text`.
 
-    Chunks are equal if their 64-bit digests and lengths are.  Neighbouring
-    chunks that stand earlier (in a document with a smaller doc_id or further up)
-    form a passage, which is extended byte by byte as far as it agrees with the
-    first copies of its chunks.  Passages of `shortest_found` bytes (253 by default)
-    are always found, shorter ones of at least `least` bytes only if they hold a chunk.
-    `removed_bytes` and `copied_from`, the sorted ids of documents that hold the
-    first copies, replace input columns of these names.  Null texts and rows
-    without a doc_id stay as they are.  Rows that share a doc_id are copies of
-    one document and are treated alike.
+    Texts are cut into chunks by their content.  Chunks are equal if their 64-bit digests and
+    lengths are.  Neighbouring chunks that stand earlier (in a document with a smaller doc_id or
+    further up) form a passage, which is extended byte by byte as far as it agrees with the first
+    copies of its chunks.  Then its length decides: passages of `GEAR_BYTES + 2 * window` bytes
+    (192 by default) are deleted, shorter ones stay.
+
+    `removed_bytes` and `copied_from`, the sorted ids of documents that hold the first copies,
+    replace input columns of these names.  Null texts and rows without a doc_id stay as they are.
+    Rows that share a doc_id are copies of one document and are treated alike.
     """
-    scratch = Scratch(documents.sparkSession, "passages")
-    repeated = repeated_chunks(documents, mean, least, scratch)
+    scratch, least = Scratch(documents.sparkSession, "passages"), GEAR_BYTES + 2 * window
+    repeated = repeated_chunks(documents, window, scratch)
     scratch.drop("chunks", "first")
-    edges = edge_texts(documents, repeated, mean, least, scratch)
+    edges = edge_texts(documents, repeated, window, scratch)
     scratch.drop("edges", "there")
     found = repeated.join(edges, "doc_id", "left")
 
@@ -157,12 +176,14 @@ def drop_repeated_passages(documents: DataFrame, mean: int = 48, least: int = 64
             gone = [(s["start"], s["start"] + s["length"]) for s in spans]
             for e in edges if edges is not None else ():
                 at, after = e["edge"], e["after"]
-                more = same_bytes(surroundings(data, at, after, least, 2 * mean), e["bytes"]) - least
+                more = same_bytes(surroundings(data, at, after, window), e["bytes"]) - CERTAIN
                 if more > 0:
                     gone.append((at, at + more) if after else (at - more, at))
-            at, out, removed = 0, [], 0
-            for start, end in joined_spans(sorted(gone)):
-                start, end = min(start, len(data)), min(end, len(data))
+            at, out, removed, sources = 0, [], 0, set()
+            for low, high in joined_spans(sorted(gone)):
+                start, end = min(low, len(data)), min(high, len(data))
+                if end - start < least:
+                    continue
                 while start < end and data[start] & 0xC0 == 0x80:  # never inside a character
                     start += 1
                 while start < end < len(data) and data[end] & 0xC0 == 0x80:
@@ -170,14 +191,11 @@ def drop_repeated_passages(documents: DataFrame, mean: int = 48, least: int = 64
                 out.append(data[at:start])
                 removed += end - start
                 at = end
-            return b"".join([*out, data[at:]]).decode(), removed, sorted({s["source"] for s in spans})
+                sources.update(s["source"] for s in spans if low <= s["start"] < high)
+            return b"".join([*out, data[at:]]).decode(), removed, sorted(sources)
 
         for columns in batches:
             yield pd.DataFrame([kept(*row) for row in zip(*columns)], columns=["text", "removed", "sources"])
 
-    joined = documents.drop("removed_bytes", "copied_from").join(
-        found.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"), F.col("edges").alias("_edges")),
-        F.col("doc_id") == F.col("_id"), "left")
-    return (joined.withColumn("_cut", cut.asNondeterministic()("text", "_spans", "_edges"))
-            .withColumn("text", F.col("_cut.text")).withColumn("removed_bytes", F.col("_cut.removed"))
-            .withColumn("copied_from", F.col("_cut.sources")).drop("_id", "_spans", "_edges", "_cut"))
+    return replace_text(documents, found.select("doc_id", "spans", "edges"), ["removed_bytes", "copied_from"],
+                        lambda text, doc_id, found: cut.asNondeterministic()(text, found["spans"], found["edges"]))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import new_work_dir
 
@@ -11,6 +14,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def replace_text(documents: DataFrame, found: DataFrame, added: Sequence[str],
+                 change: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """All rows and columns of `documents`, with a new `text` and the columns `added` at the end.
+
+    `change` gets the text, the doc_id and the row of `found` (one for each doc_id) as a struct, null
+    where there is none, and returns a struct: the new text, then the added columns in order.  The rows
+    are carried as a struct meanwhile, so their columns may have any name.
+    """
+    kept = [c for c in documents.columns if c not in added]
+    rows = documents.select(F.col("doc_id").alias("key"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    joined = rows.join(found.select(F.col("doc_id").alias("key"), F.struct(*found.columns).alias("found")), "key", "left")
+    done = joined.select("row", change(F.col("row.text"), F.col("row.doc_id"), F.col("found")).alias("new"))
+    parts = done.schema["new"].dataType.names
+    return done.select(*[(F.col("new")[parts[0]] if c == "text" else F.col("row")[c]).alias(c) for c in kept],
+                       *[F.col("new")[part].alias(name) for part, name in zip(parts[1:], added)])
+
+
 class Scratch:
     """Tables that a job writes below the shared folder, to cut lineage.
 
