@@ -15,11 +15,11 @@ from panelcast.llm.tables import Scratch, replace_text
 from panelcast.llm.winnowing import window_minima
 
 BLOCK_BYTES = 4_000_000
-EDGE = "after boolean, source long, place int"
 #: The gear hash at a byte depends on so many bytes up to it.
 GEAR_BYTES = 32
 #: A number for each byte, and zero for what stands before a text.
 GEAR = np.array([0, *[xxhash.xxh32_intdigest(bytes([b])) for b in range(256)]], np.uint32)
+PASSAGE = "doc_id long, low long, high long, source long, place long"
 #: Bytes next to an edge that must agree before a passage is extended over it.
 CERTAIN = 16
 
@@ -43,9 +43,9 @@ def chunk_bounds(texts: list[bytes], window: int) -> list[np.ndarray]:
     """Where each text is cut into chunks, from 0 to its length.
 
     A cut follows the byte of smallest gear hash in every `window` of neighbouring bytes, so it
-    depends on nothing but the text nearby, and chunks are about half a window long.  In two
-    copies of a passage of `GEAR_BYTES + 2 * window` bytes at least one chunk is the same,
-    whatever stands around them.
+    depends on nothing but the text nearby, and chunks are about half a window long.  Whatever
+    stands around two copies of a passage, they are cut alike but for `GEAR_BYTES + window`
+    bytes at the beginning and `window` bytes at the end.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     owner, position = window_minima(gear_hashes(texts), sizes, window)
@@ -53,8 +53,8 @@ def chunk_bounds(texts: list[bytes], window: int) -> list[np.ndarray]:
     return [np.unique(np.concatenate([[0], own, [size]])) for own, size in zip(cuts, sizes)]
 
 
-def repeated_chunks(documents: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Later copies of chunks, one row for each document: `spans` of start, length and the first copy's doc_id and start."""
+def repeated_passages(documents: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Stretches of chunks that stand earlier too (see `passages`)."""
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows(doc_ids: list[int], texts: list[str]) -> pd.DataFrame:
             data = [t.encode() for t in texts]
@@ -84,10 +84,30 @@ def repeated_chunks(documents: DataFrame, window: int, scratch: Scratch) -> Data
         chunks.groupBy("digest", "length").agg(F.min(F.struct("doc_id", "start")).alias("first"),
                                                F.count("*").alias("n"))
         .filter("n > 1").select("digest", "length", "first"), "first")
+    copies = (chunks.join(first, ["digest", "length"]).filter(F.struct("doc_id", "start") > F.col("first"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", F.col("first.doc_id").alias("source"),
+                                                             F.col("first.start").alias("place"))).alias("c")))
     return scratch.write(
-        chunks.join(first, ["digest", "length"]).filter(F.struct("doc_id", "start") > F.col("first"))
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("source"),
-                                                      F.col("first.start").alias("place"))).alias("spans")), "repeated")
+        copies.select("doc_id", F.col("c.start").alias("start"), F.col("c.length").alias("length"),
+                      F.col("c.source").alias("source"), F.col("c.place").alias("place"))
+        .mapInPandas(lambda batches: (passages(batch, window) for batch in batches if len(batch)), PASSAGE), "repeated")
+
+
+def passages(copies: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Neighbouring copied chunks as passages of at least about a `window`, with every document that first held some of them.
+
+    A row for each passage and source: its start and end, and where its start lies in the source.
+    """
+    sizes = copies["start"].map(len).to_numpy()
+    table = pd.DataFrame({c: np.concatenate(copies[c].to_numpy()).astype(np.int64) for c in ("start", "length", "source", "place")})
+    table.insert(0, "doc_id", np.repeat(copies["doc_id"].to_numpy(), sizes))
+    table = table.sort_values(["doc_id", "start"], ignore_index=True)
+    end = table["start"] + table["length"]
+    table["passage"] = ((table["doc_id"] != table["doc_id"].shift()) | (table["start"] != end.shift())).cumsum()
+    table["place"] -= table["start"]
+    table["low"], table["high"] = table.groupby("passage")["start"].transform("min"), end.groupby(table["passage"]).transform("max")
+    found = table[table["high"] - table["low"] >= window - 2].drop_duplicates(["passage", "source", "place"])
+    return found.assign(place=found["place"] + found["low"])[["doc_id", "low", "high", "source", "place"]]
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -101,84 +121,67 @@ def joined_spans(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def surroundings(data: bytes, at: int, after: bool, window: int) -> bytes:
-    """CERTAIN bytes on the known side of an edge, then what a passage may have beyond it, nearest first."""
+def surroundings(data: bytes, low: int, high: int, window: int) -> tuple[bytes, bytes]:
+    """What may belong to a passage before its start (nearest first) and after its end, each behind CERTAIN bytes inside."""
     outer = window + GEAR_BYTES
-    if after:
-        return data[at - CERTAIN:at + outer] if at >= CERTAIN else b""
-    return data[at:at + CERTAIN] + data[max(at - outer, 0):at][::-1] if at >= 0 else b""
-
+    before = data[low:low + CERTAIN] + data[max(low - outer, 0):low][::-1] if low >= 0 else b""
+    return before, data[high - CERTAIN:high + outer] if high >= CERTAIN else b""
 
-def same_bytes(one: bytes, other: bytes) -> int:
-    """How many leading bytes agree."""
-    return next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
+def agreeing(one: bytes, other: bytes) -> int:
+    """How many bytes agree from the edge on; none if those inside do not."""
+    same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    return max(same - CERTAIN, 0)
 
-def edge_texts(documents: DataFrame, repeated: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """For each document of `repeated`, what stands at the `edges` of its passages in the documents they come from."""
-    def edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = set()
-            for doc_id, spans in zip(batch["doc_id"], batch["spans"]):
-                spans = sorted((s["start"], s["start"] + s["length"], s["source"], s["place"]) for s in spans)
-                passages = iter(joined_spans([s[:2] for s in spans]))
-                low, high = next(passages)
-                for start, _, source, place in spans:
-                    if start > high:
-                        low, high = next(passages)
-                    rows.add((doc_id, low, False, source, place - start + low))
-                    rows.add((doc_id, high, True, source, place - start + high))
-            yield pd.DataFrame(list(rows), columns=["doc_id", "edge", "after", "source", "place"])
 
+def with_surroundings(documents: DataFrame, repeated: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """For each document, its `passages` with the `before` and `after` of their sources."""
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for source, text, places in zip(batch["source"], batch["text"], batch["places"]):
+            for source, text, places, lengths in zip(*(batch[c] for c in ("source", "text", "place", "length"))):
                 data = text.encode()
-                rows.extend((p["after"], source, p["place"], surroundings(data, p["place"], p["after"], window))
-                            for p in places)
-            yield pd.DataFrame(rows, columns=["after", "source", "place", "bytes"])
+                rows.extend((source, p, n, *surroundings(data, p, p + n, window)) for p, n in zip(places.tolist(), lengths.tolist()))
+            yield pd.DataFrame(rows, columns=["source", "place", "length", "before", "after"])
 
-    found = scratch.write(repeated.mapInPandas(edges, f"doc_id long, edge int, {EDGE}"), "edges")
-    wanted = found.groupBy("source").agg(F.collect_set(F.struct("after", "place")).alias("places"))
-    there = scratch.write(documents.filter("text is not null").select(F.col("doc_id").alias("source"), "text")
-                          .join(wanted, "source").mapInPandas(look_up, f"{EDGE}, bytes binary"), "there")
-    return scratch.write(found.join(there, ["after", "source", "place"]).groupBy("doc_id")
-                         .agg(F.collect_set(F.struct("edge", "after", "bytes")).alias("edges")), "edge-texts")
+    named = repeated.withColumn("length", F.col("high") - F.col("low"))
+    wanted = named.groupBy("source").agg(F.collect_set(F.struct("place", "length")).alias("w"))
+    there = scratch.write(
+        documents.filter("text is not null").select(F.col("doc_id").alias("source"), "text").join(wanted, "source")
+        .select("source", "text", F.col("w.place").alias("place"), F.col("w.length").alias("length"))
+        .mapInPandas(look_up, "source long, place long, length long, before binary, after binary"), "there")
+    return scratch.write(named.join(there.distinct(), ["source", "place", "length"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("low", "high", "source", "before", "after")).alias("passages")), "found")
 
 
-def drop_repeated_passages(documents: DataFrame, window: int = 80) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, window: int = 64) -> DataFrame:
     """All rows and columns, with later copies of repeated passages taken out of `text`.
 
     Texts are cut into chunks by their content.  Chunks are equal if their 64-bit digests and
     lengths are.  Neighbouring chunks that stand earlier (in a document with a smaller doc_id or
     further up) form a passage, which is extended byte by byte as far as it agrees with the first
-    copies of its chunks.  Then its length decides: passages of `GEAR_BYTES + 2 * window` bytes
-    (192 by default) are deleted, shorter ones stay.
+    copies of its chunks.  Then its length decides: passages of `GEAR_BYTES + 3 * window` bytes
+    (224 by default) are deleted, shorter ones stay.
 
     `removed_bytes` and `copied_from`, the sorted ids of documents that hold the first copies,
     replace input columns of these names.  Null texts and rows without a doc_id stay as they are.
     Rows that share a doc_id are copies of one document and are treated alike.
     """
-    scratch, least = Scratch(documents.sparkSession, "passages"), GEAR_BYTES + 2 * window
-    repeated = repeated_chunks(documents, window, scratch)
+    scratch, least = Scratch(documents.sparkSession, "passages"), GEAR_BYTES + 3 * window
+    repeated = repeated_passages(documents, window, scratch)
     scratch.drop("chunks", "first")
-    edges = edge_texts(documents, repeated, window, scratch)
-    scratch.drop("edges", "there")
-    found = repeated.join(edges, "doc_id", "left")
+    found = with_surroundings(documents, repeated, window, scratch)
+    scratch.drop("there", "repeated")
 
     @F.pandas_udf("struct<text:string, removed:long, sources:array<long>>")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        def kept(text: str | None, spans, edges) -> tuple[str | None, int, list[int]]:
-            if text is None or spans is None:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        def kept(text: str | None, passages) -> tuple[str | None, int, list[int]]:
+            if text is None or passages is None:
                 return text, 0, []
-            data = text.encode()
-            gone = [(s["start"], s["start"] + s["length"]) for s in spans]
-            for e in edges if edges is not None else ():
-                at, after = e["edge"], e["after"]
-                more = same_bytes(surroundings(data, at, after, window), e["bytes"]) - CERTAIN
-                if more > 0:
-                    gone.append((at, at + more) if after else (at - more, at))
+            data, gone = text.encode(), []
+            for p in passages:
+                before, after = surroundings(data, p["low"], p["high"], window)
+                gone.append((p["low"] - agreeing(before, p["before"]), p["high"] + agreeing(after, p["after"])))
             at, out, removed, sources = 0, [], 0, set()
             for low, high in joined_spans(sorted(gone)):
                 start, end = min(low, len(data)), min(high, len(data))
@@ -191,11 +194,11 @@ def drop_repeated_passages(documents: DataFrame, window: int = 80) -> DataFrame:
                 out.append(data[at:start])
                 removed += end - start
                 at = end
-                sources.update(s["source"] for s in spans if low <= s["start"] < high)
+                sources.update(p["source"] for p in passages if low <= p["low"] < high)
             return b"".join([*out, data[at:]]).decode(), removed, sorted(sources)
 
         for columns in batches:
             yield pd.DataFrame([kept(*row) for row in zip(*columns)], columns=["text", "removed", "sources"])
 
-    return replace_text(documents, found.select("doc_id", "spans", "edges"), ["removed_bytes", "copied_from"],
-                        lambda text, doc_id, found: cut.asNondeterministic()(text, found["spans"], found["edges"]))
+    return replace_text(documents, found, ["removed_bytes", "copied_from"],
+                        lambda text, doc_id, found: cut.asNondeterministic()(text, found["passages"]))

@@ -25,9 +25,9 @@ def test_gear_hashes_follow_their_rule():
 
 
 def test_chunks_cover_a_text_and_resist_insertions():
-    rng, window = random.Random(3), 80
+    rng, window = random.Random(3), 64
     for _ in range(300):
-        passage = letters(rng, 400).encode()[:GEAR_BYTES + 2 * window]
+        passage = letters(rng, 400).encode()[:GEAR_BYTES + 3 * window]
         texts = [letters(rng, rng.randint(0, 300)).encode() + passage + letters(rng, rng.randint(0, 300)).encode() for _ in range(2)]
         bounds = chunk_bounds(texts, window)
         chunks = []
@@ -35,7 +35,7 @@ def test_chunks_cover_a_text_and_resist_insertions():
             assert at[0] == 0 and at[-1] == len(text) and (np.diff(at) > 0).all()
             low = text.index(passage)
             chunks.append({text[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist()) if a >= low and b <= low + len(passage)})
-        assert chunks[0] & chunks[1]
+        assert sum(map(len, chunks[0] & chunks[1])) >= window - 2
 
 
 def repeated_bytes(earlier: list[bytes], text: bytes, least: int) -> set[int]:
@@ -48,7 +48,7 @@ def repeated_bytes(earlier: list[bytes], text: bytes, least: int) -> set[int]:
 
 
 def test_passages_from_the_least_length_on_are_deleted(spark):
-    rng, least = random.Random(8), GEAR_BYTES + 2 * 80
+    rng, least = random.Random(8), GEAR_BYTES + 3 * 64
     passages = [letters(rng, n) for n in (60, 120, 170, 250, 300, 800)]
     texts = ["".join(letters(rng, rng.randint(50, 400)) + rng.choice(passages) for _ in range(rng.randint(1, 2))) + letters(rng, 60)
              for _ in range(60)]
