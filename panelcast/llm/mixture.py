@@ -39,7 +39,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     all empty has no characters to share out: its documents are kept once.
 
     How often a document occurs depends on `seed` and its doc_id only, so a
-    rerun gives the same mixture, and rows with equal ids are repeated alike.
+    rerun gives the same mixture, and rows with equal ids are repeated alike,
+    as are all rows without one.
     `copy` numbers the repeats from 1, replacing an input column of that name.
     Rows come in a random order over the whole result.
     """
@@ -65,8 +66,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     times = F.when(F.col("_rate").isNull(), 1).otherwise(
         count(share, F.coalesce("_rate", F.lit(0.0))))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return (documents.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    # All columns travel in one, so that they may have any name.
+    rows = documents.drop("copy").select("doc_id", "source", F.struct("*").alias("row"))
+    return (rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_times", times).filter("_times > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_times")))
-            .drop("_source", "_rate", "_times").withColumn("_order", order)
-            .repartition("_order").sortWithinPartitions("_order").drop("_order"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_times"))).withColumn("_order", order)
+            .repartition("_order").sortWithinPartitions("_order").select("row.*", "copy"))

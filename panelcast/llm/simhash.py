@@ -208,6 +208,8 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int =
     first = (named.filter("leads").groupBy(F.col("component_id").alias("_id"))
              .agg(F.collect_set("same").alias("_leading")).join(several, "_id"))
     own = F.when(F.col("_several"), simhash(F.when(F.col("_several"), F.col("text")), shingle))
-    kept = (documents.join(first, F.col("doc_id") == F.col("_id")).withColumn("_own", own)
+    # All columns travel in one, so that they may have any name.
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    kept = (rows.join(first, F.col("doc_id") == F.col("_id")).withColumn("_own", own)
             .filter("not _several or array_contains(_leading, _own)").dropDuplicates(["doc_id", "_own"]))
-    return kept.drop("_id", "_leading", "_several", "_own").union(documents.filter("doc_id is null"))
+    return kept.select("row.*").union(documents.filter("doc_id is null"))

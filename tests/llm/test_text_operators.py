@@ -263,6 +263,16 @@ def test_archives_round_trip(spark):
     assert found["1"].request.target_uri == "http://a/"
 
 
+def test_columns_may_have_any_name(spark):
+    names = ["_id", "_source", "_keys", "_rate", "_times", "_order", "_own", "_several", "_leading", "key", "row", "found", "new"]
+    rows = [(i, prose(i, 40), "web", *names) for i in range(5)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for job in (drop_repeated_lines, drop_repeated_passages, drop_near_duplicates, mix_sources):
+        result = job(table)
+        assert result.columns[:len(table.columns)] == table.columns
+        assert {r[3:3 + len(names)] for r in map(tuple, result.collect())} == {tuple(names)}
+
+
 def test_empty_tables(spark, documents, tokenizer):
     none = documents.limit(0)
     for result in (judge_quality(none), count_tokens(none, tokenizer), pack_documents(none, tokenizer),
