@@ -4,15 +4,14 @@ a set of columns (normally features).
 All forms compute ``y - proportion * Z b`` with ``b`` the minimum-norm
 least-squares solution of ``Z b = y`` in each group.  The plan is:
 
-1. turn the predictions long, ``(id, era, model, y, by...)``, keeping the
-   rows where ``y`` and every ``by`` column are present;
-2. one hash aggregate per ``(model, era)`` sums the upper triangle of
-   ``ZᵀZ`` and ``Zᵀy`` (map-side partial sums, so a huge era is summed by
-   many tasks and only the sums move);
-3. the small Gram table, one row per group, is solved on executors with a
-   pseudo-inverse (``mapInPandas``);
-4. the coefficients, one array per group, are broadcast back and the fit is
-   an ordinary JVM expression over the row.
+1. each task folds its rows into partial sums of ``ZᵀZ`` and ``ZᵀY``, one
+   set per group for all predictions together, so a huge era is summed by many
+   tasks and only sums move;
+2. the sums travel in slices of bounded size, are added slice by slice and meet
+   again where their group is solved, so that thousands of features need no
+   more memory per task than a few such matrices;
+3. the coefficients, one array per group, are joined back and the fit is an
+   ordinary JVM expression over the row.
 
 With one neutralizer (``neutralize_series``) or a global fit
 (``neutralize_global``) the solve is closed form and stays in SQL
@@ -21,7 +20,7 @@ aggregates.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,11 +30,16 @@ from pyspark.sql import functions as F
 from panelcast.operators.ranks import gaussianize
 from panelcast.operators.scoring import MODEL, PREDICTION, to_long
 from panelcast.operators.solvers import RCOND, lstsq_from_gram, unpack_upper
+from panelcast.session import ensure_checkpoint_dir
 
 # A residual spread below this share of the input's spread counts as zero.
 NEGLIGIBLE = 1e-9
-_GRAM = "_gram"
-_ZTY = "_zty"
+#: Numbers in one slice of a group's sums, and those that a task holds before it passes them on.
+SLICE, HELD = 1024, 8_000_000
+#: Up to this size, coefficients are sent to every executor instead of shuffling the rows.
+BROADCAST_BYTES = 64_000_000
+#: Up to so many columns the fit is plain arithmetic over columns, beyond it a fold over arrays.
+PLAIN_TERMS = 100
 _COEF = "_coef"
 
 
@@ -47,122 +51,155 @@ def _all_present(cols: Sequence[str]) -> Column:
     return out
 
 
-def _design(by: Sequence[str], intercept: bool) -> list[Column]:
-    cols = [F.col(c).cast("double") for c in by]
-    return ([F.lit(1.0)] if intercept else []) + cols
+def _schema(df: DataFrame, columns: Sequence[str]) -> str:
+    return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
 
-def gram_sums(df: DataFrame, y: str, by: Sequence[str], group: Sequence[str],
-              intercept: bool = True) -> DataFrame:
-    """Per group: packed upper triangle of ZᵀZ, Zᵀy and the row count.
+def partial_sums(df: DataFrame, ys: Sequence[str], by: Sequence[str], group: Sequence[str],
+                 intercept: bool = True) -> DataFrame:
+    """Sums of ``ZᵀZ`` (upper triangle) and ``ZᵀY`` in slices: ``group..., have, slice, part``.
 
-    Each task folds its rows into one partial sum per group with NumPy
-    (``mapInPandas``), so only (groups x partitions) small arrays are
-    shuffled; the partials are then added element-wise per group.
+    Rows may lack some of the ``ys``: ``have`` tells which are present, and rows
+    with the same ones are summed together.  Rows that lack a ``by`` column are left out.
     """
-    group = list(group)
-    by = list(by)
-    k = len(by) + (1 if intercept else 0)
-    iu = np.triu_indices(k)
-    width = len(iu[0]) + k + 1
-    key_schema = df.select(*group).schema.simpleString()[len("struct<"):-1]
-    schema = f"{key_schema}, _part array<double>"
-
-    def partial(batches):
-        acc: dict = {}
+    group, by, ys = list(group), list(by), list(ys)
+    k = len(by) + intercept
+    upper = np.triu_indices(k)
+    width = len(upper[0]) + k * len(ys)
+
+    def slices(sums: dict) -> Iterator[pd.DataFrame]:
+        for key, total in sums.items():
+            parts = [total[i:i + SLICE] for i in range(0, width, SLICE)]
+            out = pd.DataFrame([key] * len(parts), columns=[*group, "have"])
+            yield out.assign(slice=range(len(parts)), part=parts)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
             z = pdf[by].to_numpy(dtype=float)
             if intercept:
                 z = np.column_stack([np.ones(len(pdf)), z])
-            yv = pdf[y].to_numpy(dtype=float)
-            for key, idx in pdf.groupby(group, sort=False, dropna=False).indices.items():
-                zz = z[idx]
-                vec = np.concatenate([(zz.T @ zz)[iu], zz.T @ yv[idx], [float(len(idx))]])
-                key = key if isinstance(key, tuple) else (key,)
-                if key in acc:
-                    acc[key] += vec
-                else:
-                    acc[key] = vec
-        if acc:
-            out = pd.DataFrame([list(key) for key in acc], columns=group)
-            out["_part"] = [v.tolist() for v in acc.values()]
-            yield out
-
-    parts = df.select(*group, y, *by).mapInPandas(partial, schema)
-    zero = F.array_repeat(F.lit(0.0), width)
-    total = F.aggregate(F.collect_list("_part"), zero,
-                        lambda a, b: F.zip_with(a, b, lambda u, v: u + v))
-    summed = parts.groupBy(*group).agg(total.alias("_sum"))
-    n_gram = len(iu[0])
-    return summed.select(
-        *group,
-        F.slice("_sum", 1, n_gram).alias(_GRAM),
-        F.slice("_sum", n_gram + 1, k).alias(_ZTY),
-        F.element_at("_sum", width).cast("bigint").alias("_rows"))
-
-
-def solve_groups(grams: DataFrame, group: Sequence[str], k: int, rcond: float = RCOND) -> DataFrame:
-    """Coefficient arrays from the per-group Gram sums (one solve per group)."""
+            y = pdf[ys].to_numpy(dtype=float)
+            present = ~np.isnan(y)
+            pdf = pdf[group].assign(have=present @ (1 << np.arange(len(ys))))
+            for key, rows in pdf.groupby([*group, "have"], sort=False, dropna=False).indices.items():
+                own = z[rows]
+                total = np.concatenate([(own.T @ own)[upper], (own.T @ np.where(present[rows], y[rows], 0.0)).T.ravel()])
+                sums[key] = sums[key] + total if key in sums else total
+                if len(sums) * width > HELD:
+                    yield from slices(sums)
+                    sums = {}
+        yield from slices(sums)
+
+    rows = df.where(_all_present(by)).select(*group, *ys, *by)
+    if width > SLICE:
+        rows = rows.sortWithinPartitions(*group)  # so that a task meets each group once
+    return rows.mapInPandas(fold, f"{_schema(df, group)}, have long, slice int, part array<double>")
+
+
+def solved_groups(parts: DataFrame, count: int, group: Sequence[str], k: int, rcond: float = RCOND) -> DataFrame:
+    """Coefficients of every group: one array with ``k`` numbers for each of ``count`` predictions."""
     group = list(group)
-    schema = grams.select(*group).schema.simpleString()[len("struct<"):-1]
-    out_schema = f"{schema}, {_COEF} array<double>"
-
-    def solve(batches):
-        for pdf in batches:
-            coefs = []
-            for g, zty in zip(pdf[_GRAM], pdf[_ZTY]):
-                m = unpack_upper(np.asarray(g, dtype=float), k)
-                coefs.append(lstsq_from_gram(m, np.asarray(zty, dtype=float), rcond))
-            res = pdf[group].copy()
-            res[_COEF] = coefs
-            yield res
+    keys = [*group, "have", "slice"]
+    width = k * (k + 1) // 2
+    # Each array has SLICE numbers at most, and each task adds one array per group and slice.
+    total = F.aggregate(F.collect_list("part"), F.array_repeat(F.lit(0.0), F.size(F.first("part"))),
+                        lambda a, b: F.zip_with(a, b, lambda u, v: u + v))
+    summed = parts.groupBy(*keys).agg(total.alias("part"))
+
+    def solution(sums: dict[int, list[np.ndarray]]) -> np.ndarray:
+        whole = {have: np.concatenate(own) for have, own in sums.items()}
+        found = np.zeros((count, k))
+        for i in range(count):
+            own = [v for have, v in whole.items() if have >> i & 1]
+            if own:
+                found[i] = lstsq_from_gram(unpack_upper(sum(v[:width] for v in own), k),
+                                           sum(v[width + i * k:width + (i + 1) * k] for v in own), rcond)
+        return found.ravel()
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, sums = None, {}
+        for batch in batches:
+            for *key, have, _, part in batch.itertuples(index=False):
+                if now is not None and key != now:
+                    yield pd.DataFrame([now], columns=group).assign(**{_COEF: [solution(sums)]})
+                    sums = {}
+                now = key
+                sums.setdefault(have, []).append(part)
+        if now is not None:
+            yield pd.DataFrame([now], columns=group).assign(**{_COEF: [solution(sums)]})
+
+    return (summed.repartition(*group).sortWithinPartitions(*keys)
+            .mapInPandas(solve, f"{_schema(parts, group)}, {_COEF} array<double>"))
+
+
+def residualize_all(df: DataFrame, outs: Mapping[str, str], by: Sequence[str], group: Sequence[str],
+                    proportion: float = 1.0, intercept: bool = True, rcond: float = RCOND) -> DataFrame:
+    """For each ``y: out`` of ``outs`` add ``out = y - proportion * fit`` per group over the rows
+    where ``y`` and every ``by`` column are present; other rows get null."""
+    by, group, ys = list(dict.fromkeys(by)), list(group), list(outs)
+    z = ([F.lit(1.0)] if intercept else []) + [F.col(c).cast("double") for c in by]
+    k = len(z)
+    ensure_checkpoint_dir(df.sparkSession)
+    coefs = solved_groups(partial_sums(df, ys, by, group, intercept), len(ys), group, k, rcond).checkpoint()
+    small = coefs.count() * k * len(ys) * 8 <= BROADCAST_BYTES
+    terms = k * len(ys)
+    if terms <= PLAIN_TERMS:
+        coefs = coefs.select(*group, *[F.col(_COEF)[i].alias(f"_b{i}") for i in range(terms)])
+        fits = [sum((F.col(f"_b{j * k + i}") * z[i] for i in range(k)), F.lit(0.0)) for j in range(len(ys))]
+    else:
+        fits = [F.aggregate(F.zip_with(F.array(*z), F.slice(_COEF, j * k + 1, k), lambda a, b: a * b), F.lit(0.0),
+                            lambda a, b: a + b) for j in range(len(ys))]
+    joined = df.join(F.broadcast(coefs) if small else coefs, group, "left")
+    ok = _all_present(by)
+    return joined.withColumns({out: F.when(ok & F.col(y).isNotNull(), F.col(y) - F.lit(float(proportion)) * fit)
+                               for (y, out), fit in zip(outs.items(), fits)}).drop(_COEF, *[f"_b{i}" for i in range(terms)])
+
+
+def residualize(df: DataFrame, y: str, by: Sequence[str], group: Sequence[str], out: str,
+                proportion: float = 1.0, intercept: bool = True, rcond: float = RCOND) -> DataFrame:
+    """:func:`residualize_all` for one column."""
+    return residualize_all(df, {y: out}, by, group, proportion, intercept, rcond)
+
+
+def spreads(df: DataFrame, pairs: Mapping[str, str], group: Sequence[str]) -> DataFrame:
+    """Add ``_sd<i>``: the spread of the i-th residual of ``pairs`` (``y: residual``) in its group.
+
+    It is null where the fit explains all of ``y``: with no more rows than columns
+    to fit, the residual is zero up to rounding, and ranking or scaling it would
+    only measure that.
+    """
+    spread = [F.when(F.stddev_pop(r) > F.lit(NEGLIGIBLE) * F.stddev_pop(y), F.stddev_pop(r)).alias(f"_sd{i}")
+              for i, (y, r) in enumerate(pairs.items())]
+    # One row of a few numbers per group.
+    return df.join(F.broadcast(df.groupBy(*group).agg(*spread)), list(group), "left")
 
-    return grams.mapInPandas(solve, out_schema)
 
+def without_noise(df: DataFrame, pairs: Mapping[str, str], group: Sequence[str]) -> DataFrame:
+    """Set each residual of ``pairs`` (``y: residual``) to null in groups where nothing is left of ``y``."""
+    names = list(pairs.values())
+    df = spreads(df, pairs, group)
+    return df.withColumns({r: F.when(F.col(f"_sd{i}").isNotNull(), F.col(r)) for i, r in enumerate(names)}).drop(
+        *[f"_sd{i}" for i in range(len(names))])
 
-def coefficient_columns(coefs: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """Spread the coefficient array of the small per-group table into plain
-    columns ``_b0 .. _b{k-1}``, so the row-wise fit is plain arithmetic."""
-    return coefs.select(*group, *[F.col(_COEF)[i].alias(f"_b{i}") for i in range(k)])
 
+def with_normal_scores(df: DataFrame, cols: Sequence[str], ties: str, by: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Add each column's normal scores per era, among rows that have all ``by`` columns.
 
-def fitted(by: Sequence[str], intercept: bool = True) -> Column:
-    """Z b as a Column over the spread coefficient columns."""
-    z = _design(by, intercept)
-    return sum((F.col(f"_b{i}") * z[i] for i in range(len(z))), F.lit(0.0))
+    Only ids and predictions are ranked and written; all other columns join afterwards, so
+    later steps that read the rows twice do not rank them twice."""
+    ensure_checkpoint_dir(df.sparkSession)
+    names = [f"_g{i}" for i in range(len(cols))]
+    narrow = df.select("id", "era", *[F.when(_all_present(by), F.col(c).cast("double")).alias(n) for c, n in zip(cols, names)])
+    ranked = gaussianize(to_long(narrow, names, ["id", "era"]), PREDICTION, [MODEL, "era"], out="_g", ties=ties)
+    wide = ranked.groupBy("id", "era").pivot(MODEL, names).agg(F.first("_g"))
+    return df.join(wide.checkpoint(), ["id", "era"]), names
 
 
-def residualize(df: DataFrame, y: str, by: Sequence[str], group: Sequence[str],
-                out: str, proportion: float = 1.0, intercept: bool = True,
-                rcond: float = RCOND) -> DataFrame:
-    """Add ``out = y - proportion * fit`` per group over rows where ``y`` and
-    every ``by`` column are present; other rows get null."""
-    by = list(dict.fromkeys(by))
-    group = list(group)
-    rows = df.withColumn("_ok", _all_present([y, *by]))
-    grams = gram_sums(rows.where("_ok"), y, by, group, intercept)
-    k = len(by) + (1 if intercept else 0)
-    coefs = coefficient_columns(solve_groups(grams, group, k, rcond), group, k)
-    # One row of coefficients per group: bounded by groups, not rows.
-    joined = rows.join(F.broadcast(coefs), group, "left")
-    value = F.col(y) - F.lit(float(proportion)) * fitted(by, intercept)
-    return joined.withColumn(out, F.when(F.col("_ok"), value)).drop(
-        "_ok", *[f"_b{i}" for i in range(k)])
-
-
-def without_noise(df: DataFrame, residual: str, y: str, group: Sequence[str]) -> DataFrame:
-    """Set ``residual`` to null in groups where the fit explains all of ``y``.
-
-    With no more rows than columns to fit, the residual is zero up to rounding, and
-    ranking or scaling it would only measure that.
-    """
-    stats = df.groupBy(*group).agg(F.stddev_pop(residual).alias("_sd_r"), F.stddev_pop(y).alias("_sd_y"))
-    # One row per group.
-    df = df.join(F.broadcast(stats), list(group), "left")
-    left = F.col("_sd_r") > F.lit(NEGLIGIBLE) * F.col("_sd_y")
-    return df.withColumn(residual, F.when(left, F.col(residual))).drop("_sd_r", "_sd_y")
+def _as_long(df: DataFrame, keep: Sequence[str], cols: Sequence[str], values: Sequence[Column], out: str) -> DataFrame:
+    """One row for each prediction, named in ``model``."""
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias(MODEL), v.alias(out)) for c, v in zip(cols, values)]))
+    return df.select(*keep, rows.alias("_row")).select(*keep, "_row.*")
 
 
 def neutralize(df: DataFrame, cols: Sequence[str], by: Sequence[str], proportion: float = 1.0,
@@ -170,10 +207,10 @@ def neutralize(df: DataFrame, cols: Sequence[str], by: Sequence[str], proportion
                intercept: bool = True, out: str = "neutral") -> DataFrame:
     """Long result ``(keep..., model, neutral)`` for each column in ``cols``,
     each neutralized on its own complete rows."""
-    keep = list(dict.fromkeys([*keep, *group]))
-    long = to_long(df, cols, [*keep, *[b for b in by if b not in keep]])
-    res = residualize(long, PREDICTION, by, [MODEL, *group], out, proportion, intercept)
-    return res.select(*keep, MODEL, out)
+    keep, outs = list(dict.fromkeys([*keep, *group])), {f"_y{i}": f"_r{i}" for i in range(len(cols))}
+    rows = df.withColumns({y: F.col(c).cast("double") for y, c in zip(outs, cols)})
+    rows = residualize_all(rows, outs, by, group, proportion, intercept)
+    return _as_long(rows, keep, cols, [F.col(r) for r in outs.values()], out)
 
 
 def neutralize_gaussian(df: DataFrame, cols: Sequence[str], by: Sequence[str],
@@ -181,22 +218,18 @@ def neutralize_gaussian(df: DataFrame, cols: Sequence[str], by: Sequence[str],
                         keep: Sequence[str] = ("id", "era"), out: str = "neutral") -> DataFrame:
     """Legacy form per era: ordinal normal scores (ties by id) when
     ``normalize``, projection without a constant, then division by the
-    population standard deviation of the result in the era."""
+    population standard deviation of the result in the era (null where
+    nothing is left)."""
     keep = list(dict.fromkeys([*keep, "era"]))
-    long = to_long(df, cols, [*keep, *[b for b in by if b not in keep]])
-    long = long.withColumn("_s", F.when(_all_present([PREDICTION, *by]), F.col(PREDICTION)))
     if normalize:
-        long = gaussianize(long, "_s", [MODEL, "era"], out="_s", ties="ordinal")
-    res = residualize(long, "_s", by, [MODEL, "era"], "_r", proportion, intercept=False)
-    sd = res.groupBy(MODEL, "era").agg(F.stddev_pop("_r").alias("_sd"),
-                                       F.stddev_pop("_s").alias("_sd_s"))
-    # One row per (model, era).
-    res = res.join(F.broadcast(sd), [MODEL, "era"], "left")
-    # With no more rows than neutralizers the residual is zero up to rounding;
-    # its scale is then undefined and the result is null.
-    defined = F.col("_sd") > F.lit(NEGLIGIBLE) * F.col("_sd_s")
-    return res.withColumn(out, F.when(defined, F.col("_r") / F.col("_sd"))).select(
-        *keep, MODEL, out)
+        rows, names = with_normal_scores(df, cols, "ordinal", by)
+    else:
+        names = [f"_g{i}" for i in range(len(cols))]
+        rows = df.withColumns({n: F.when(_all_present(by), F.col(c).cast("double")) for n, c in zip(names, cols)})
+    pairs = {n: f"_r{i}" for i, n in enumerate(names)}
+    rows = residualize_all(rows, pairs, by, ["era"], proportion, intercept=False)
+    rows = spreads(rows, pairs, ["era"])
+    return _as_long(rows, keep, cols, [F.col(r) / F.col(f"_sd{i}") for i, r in enumerate(pairs.values())], out)
 
 
 def neutralize_series(df: DataFrame, col: str, by: str, proportion: float = 1.0,

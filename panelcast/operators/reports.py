@@ -103,13 +103,15 @@ def contribution_uniform(df: DataFrame, preds: Sequence[str], baseline: str,
 def feature_neutral_scores(df: DataFrame, preds: Sequence[str], target: str,
                            by: Sequence[str], center: float = 0.5) -> DataFrame:
     """Per (model, era): the main score of the fully neutralized
-    average-tie normal score of each prediction."""
+    average-tie normal score of each prediction.  An era in which the features
+    explain the whole prediction has no score."""
     eras = _eras(df)
-    long = to_long(df, preds, ["id", *eras, target, *by])
-    g = gaussianize(long, PREDICTION, [MODEL, "era"], out="_g")
-    res = neutralize.residualize(g, "_g", by, [MODEL, "era"], "_neutral", 1.0, intercept=True)
-    wide_again = res.select("id", *eras, target, MODEL, F.col("_neutral").alias(PREDICTION))
-    return _score_long(cut_lineage(wide_again), target, center)
+    rows, names = neutralize.with_normal_scores(df.select("id", *eras, target, *preds, *by), preds, "average")
+    pairs = {n: f"_r{i}" for i, n in enumerate(names)}
+    rows = neutralize.residualize_all(rows, pairs, by, ["era"])
+    rows = cut_lineage(rows.select("id", *eras, target, *pairs, *pairs.values()))
+    rows = neutralize.without_noise(rows, pairs, ["era"]).drop(*names).withColumnsRenamed(dict(zip(pairs.values(), preds)))
+    return _score_long(to_long(rows, preds, ["id", *eras, target]), target, center)
 
 
 def _score_long(long: DataFrame, target: str, center: float) -> DataFrame:
@@ -131,28 +133,30 @@ def feature_neutral_score(df: DataFrame, preds: Sequence[str], target: str,
         F.avg("score").alias("feature_neutral_mean"))
 
 
-def feature_neutral_mean(df: DataFrame, preds: Sequence[str], target: str,
-                         by: Sequence[str]) -> DataFrame:
-    """Legacy feature-neutral score: gaussian neutralization, then per era
-    the Pearson of the uniform rank of the result with the target."""
-    eras = _eras(df)
-    n = cut_lineage(neutralize.neutralize_gaussian(df, preds, by, 1.0, True,
-                                                   keep=["id", *eras, target]))
+def legacy_neutral(df: DataFrame, preds: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:
+    """Legacy neutralized predictions with the target, written once for all metrics that read them."""
+    return cut_lineage(neutralize.neutralize_gaussian(df, preds, by, 1.0, True, keep=["id", *_eras(df), target]))
+
+
+def feature_neutral_mean(df: DataFrame, preds: Sequence[str], target: str, by: Sequence[str],
+                         neutral: DataFrame | None = None) -> DataFrame:
+    """Legacy feature-neutral score: gaussian neutralization (or its result,
+    ``neutral``), then per era the Pearson of the uniform rank of the result
+    with the target."""
+    n = legacy_neutral(df, preds, target, by) if neutral is None else neutral
     u = uniform_rank(n, "neutral", [MODEL, "era"], out="_u")
-    per_era = u.groupBy(MODEL, *eras).agg(pcorr(F.col("_u"), F.col(target)).alias("_c"))
+    per_era = u.groupBy(MODEL, *_eras(df)).agg(pcorr(F.col("_u"), F.col(target)).alias("_c"))
     return per_era.groupBy(MODEL).agg(F.avg("_c").alias("feature_neutral_mean"))
 
 
-def tail_feature_neutral_mean(df: DataFrame, preds: Sequence[str], target: str,
-                              by: Sequence[str], k: int = TAIL_K) -> DataFrame:
+def tail_feature_neutral_mean(df: DataFrame, preds: Sequence[str], target: str, by: Sequence[str],
+                              k: int = TAIL_K, neutral: DataFrame | None = None) -> DataFrame:
     """Legacy feature-neutral score on each era's k lowest and k highest
     neutralized rows, with uniform ranks taken within those rows."""
-    eras = _eras(df)
-    n = cut_lineage(neutralize.neutralize_gaussian(df, preds, by, 1.0, True,
-                                                   keep=["id", *eras, target]))
+    n = legacy_neutral(df, preds, target, by) if neutral is None else neutral
     tails = selection.top_bottom(n, "neutral", k, [MODEL, "era"])
     u = uniform_rank(tails, "neutral", [MODEL, "era"], out="_u")
-    per_era = u.groupBy(MODEL, *eras).agg(pcorr(F.col("_u"), F.col(target)).alias("_c"))
+    per_era = u.groupBy(MODEL, *_eras(df)).agg(pcorr(F.col("_u"), F.col(target)).alias("_c"))
     return per_era.groupBy(MODEL).agg(F.avg("_c").alias("tb200_feature_neutral_mean"))
 
 
@@ -213,12 +217,13 @@ def diagnostic_report(df: DataFrame, preds: Sequence[str], baseline: str, target
                   "tb200_sharpe", "tb200_feature_neutral_mean"]:
             report = report.withColumn(c, F.lit(None).cast("double"))
     else:
+        neutral = legacy_neutral(df, preds, target, features)
         report = (report
                   .join(exposure.max_feature_exposure(df, preds, features), MODEL, "left")
-                  .join(feature_neutral_mean(df, preds, target, features), MODEL, "left"))
+                  .join(feature_neutral_mean(df, preds, target, features, neutral), MODEL, "left"))
         if tails:
             report = (report.join(tail_summary(df, preds, target), MODEL, "left")
-                      .join(tail_feature_neutral_mean(df, preds, target, features), MODEL, "left"))
+                      .join(tail_feature_neutral_mean(df, preds, target, features, neutral=neutral), MODEL, "left"))
         else:
             for c in ["tb200_mean", "tb200_std", "tb200_sharpe", "tb200_feature_neutral_mean"]:
                 report = report.withColumn(c, F.lit(None).cast("double"))

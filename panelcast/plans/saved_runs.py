@@ -163,7 +163,7 @@ def with_neutral(df: DataFrame, cfg: Mapping, out: str) -> DataFrame:
         long = neutralize.neutralize_gaussian(rows, [y], by, settings["proportion"], True, keep=rows.drop(y).columns)
         return long.withColumn(out, F.coalesce("neutral", cfg["final"])).drop("neutral", "model")
     rows = neutralize.residualize(rows, y, by, ["era"], "_rest", settings["proportion"])
-    rows = neutralize.without_noise(rows, "_rest", y, ["era"])
+    rows = neutralize.without_noise(rows, {y: "_rest"}, ["era"])
     return rows.withColumn(out, F.coalesce("_rest", cfg["final"])).drop("_rest", y)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import neutralize as N
+from panelcast.operators import reports
 from panelcast.plans import neutral_jobs
 from panelcast.sources import tables as T
 
@@ -114,3 +115,53 @@ def test_global_fit_of_constant_baseline(spark):
                                "id string, t double, b double")
     out = {r["id"]: r["residual"] for r in N.neutralize_global(df, "t", "b").collect()}
     assert out == {"a": -1.0, "b": 1.0, "c": None}
+
+
+def test_wide_panels_travel_in_slices(spark, monkeypatch):
+    """Many features, several predictions with gaps, and sums that are passed on early."""
+    monkeypatch.setattr(N, "HELD", 5000)
+    rng = np.random.default_rng(3)
+    by = [f"f{i}" for i in range(70)]
+    pdf = pd.DataFrame(rng.integers(0, 5, (900, 70)), columns=by)
+    pdf["id"], pdf["era"] = [f"n{i:03d}" for i in range(900)], [f"{1 + i % 3:04d}" for i in range(900)]
+    pdf["p"], pdf["q"] = rng.normal(size=900), rng.normal(size=900)
+    pdf.loc[::7, "q"] = None
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None),
+                               ", ".join([*[f"{b} int" for b in by], "id string, era string, p double, q double"]))
+    got = {(r["model"], r["id"]): r["neutral"] for r in N.neutralize(df, ["p", "q"], by, 0.7).collect()}
+    assert len(got) == 1800
+    for col in ("p", "q"):
+        want = _numpy_neutral(pdf, col, by, 0.7)
+        assert {i for (c, i), v in got.items() if c == col and v is not None} == set(want)
+        assert all(abs(got[col, i] - v) < 1e-9 for i, v in want.items())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_feature_neutral_score_matches_numpy(spark, root_small, folder):
+    from statistics import NormalDist
+
+    from panelcast.functions.stats import TAIL_POWER
+
+    root = root_small.replace("sf0.001", folder)
+    feats = [c for c in T.panel_schema_columns(spark, root) if c.startswith("feature_")][:8]
+    rows = T.validation_frame(spark, root, ["v42_lgbm_alpha20"], extra=feats)
+    got = reports.feature_neutral_score(rows, ["v42_lgbm_alpha20"], T.MAIN_TARGET, feats).collect()
+    pdf = rows.toPandas()
+    power = lambda v: np.sign(v) * np.abs(v) ** TAIL_POWER
+    normal = lambda v: np.array([NormalDist().inv_cdf(x) for x in (pd.Series(v).rank() - 0.5) / len(v)])
+    scores = []
+    for _, g in pdf.groupby("era"):
+        g = g[g["v42_lgbm_alpha20"].notna()]
+        if g.empty:
+            continue
+        g = g.assign(s=normal(g["v42_lgbm_alpha20"].to_numpy()))
+        g = g[g[feats].notna().all(axis=1)]
+        x = np.column_stack([np.ones(len(g)), g[feats].to_numpy(float)])
+        rest = g["s"].to_numpy() - x @ np.linalg.lstsq(x, g["s"].to_numpy(), rcond=1e-6)[0]
+        ok = g[T.MAIN_TARGET].notna().to_numpy()
+        if len(g) and rest.std() > 1e-9 * g["s"].std() and ok.sum() > 1:
+            a, b = power(normal(rest[ok])), power(g[T.MAIN_TARGET].to_numpy(float)[ok] - 0.5)
+            if a.std() > 0 and b.std() > 0:
+                scores.append(np.corrcoef(a, b)[0, 1])
+    assert scores and len(got) == 1
+    assert math.isclose(got[0]["feature_neutral_mean"], np.mean(scores), rel_tol=1e-6)
