@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +50,11 @@ def default_run(spark: SparkSession, root: str, params: Mapping | None = None) -
 
 def train_recipes(spark: SparkSession, root: str, names: Sequence[str], out_dir: str,
                   params: Mapping | None = None, evaluate: bool = True) -> dict[str, str]:
-    """One run of each recipe over one clean panel; returns their folders by recipe."""
+    """One run of each recipe over one clean panel, several at a time; returns their folders by recipe."""
     prep = training.run_panel(spark, root, training.run_params(params)["dataset_params"], f"{out_dir}/panel")
     made = {name: f"{out_dir}/{name}" for name in names}
-    for name, path in made.items():
-        RECIPES[name](spark, root, params, run_dir=path, prepared=prep, evaluate=evaluate)
+    training.at_once([lambda name=name, path=path: RECIPES[name](
+        spark, root, params, run_dir=path, prepared=prep, evaluate=evaluate) for name, path in made.items()])
     return made
 
 
@@ -217,12 +218,12 @@ def submit_live_rounds(spark: SparkSession, root: str, run_dirs: Mapping[str, st
     out = out_dir or new_work_dir(spark, "submissions")
     run_dirs = run_dirs or train_recipes(spark, root, list(RECIPES), new_work_dir(spark, "recipes"), evaluate=False)
     rows = training.scored_table(latest_rows(T.live_rows(spark, root)), f"{new_work_dir(spark, 'live')}/rows")
-    result = None
-    for name, run in run_dirs.items():
+
+    def submit(name: str, run: str) -> DataFrame:
         scored = rank_members(spark, run, member_scores(spark, root, run, rows))
-        written = write_submissions(scored, f"{out}/{name}").select(F.lit(name).alias("recipe"), "round_no", "id", "prediction")
-        result = written if result is None else result.unionByName(written)
-    return result
+        return write_submissions(scored, f"{out}/{name}").select(F.lit(name).alias("recipe"), "round_no", "id", "prediction")
+
+    return reduce(DataFrame.unionByName, training.at_once([lambda item=item: submit(*item) for item in run_dirs.items()]))
 
 
 def refresh_all_metrics(spark: SparkSession, root: str, run_dirs: Mapping[str, str] | None = None) -> DataFrame:
@@ -237,9 +238,9 @@ def refresh_all_metrics(spark: SparkSession, root: str, run_dirs: Mapping[str, s
         names = [n for n in RECIPES if n not in ("smoothed_target", "multi_target_stack")]
         run_dirs = train_recipes(spark, root, names, out, evaluate=False) | {"benchmark_portfolio": f"{out}/benchmark_portfolio"}
         train_benchmark_portfolio(spark, root, out_dir=run_dirs["benchmark_portfolio"])
-    result = None
-    for name, run in run_dirs.items():
+
+    def refresh(name: str, run: str) -> DataFrame:
         report = training.refresh_run_metrics(spark, root, run).withColumnRenamed("model", "prediction")
-        report = report.select(F.lit(name).alias("recipe"), "*")
-        result = report if result is None else result.unionByName(report)
-    return result
+        return report.select(F.lit(name).alias("recipe"), "*")
+
+    return reduce(DataFrame.unionByName, training.at_once([lambda item=item: refresh(*item) for item in run_dirs.items()]))
