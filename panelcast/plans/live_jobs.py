@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import ranks, splits
+from panelcast.operators import ranks, scoring, splits
 from panelcast.plans import saved_runs, training
 from panelcast.session import new_work_dir
 from panelcast.sources import catalog, run_store, runs
@@ -80,6 +80,37 @@ def predict_panel(spark: SparkSession, root: str, run_dir: str | None = None,
     return predict_with_run(spark, run, rows)
 
 
+#: The run whose features are examined when none is named: all features, predictions left as they are.
+EXAMINED_RUN = {"dataset_params": {"feature_set": "all"}, "neutralize_params": {"strategy": "none"}}
+
+
+def missing_feature_impact(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """``(feature, base_mean, mean, drop)``: how far a run's mean validation score falls when one
+    feature is missing from every row and its stored median stands in.
+
+    Nothing is refitted.  The run has a single model; all variants are scored in one pass.
+    """
+    run = run_dir or default_run(spark, root, EXAMINED_RUN)
+    cfg, loaded = saved_runs.run_config(spark, run), {}
+    if len(cfg["members"]) != 1:
+        raise ValueError(f"run {run} has several members; examine each one's run")
+    target, member = cfg["target"], cfg["members"][0]
+    rows = T.panel(spark, root, [target, *cfg["features"]], splits=("validation",))
+    variants = {f"without_{i}": f for i, f in enumerate(cfg["features"])}
+    rows = saved_runs.with_members(spark, run, cfg | {"members": [member | {"name": "as_is"}]}, rows, saved_runs.TRAIN, root, loaded)
+    for name, feature in variants.items():
+        rows = rows.withColumnRenamed(feature, "_kept").withColumn(feature, F.lit(None).cast("tinyint"))
+        rows = saved_runs.with_members(spark, run, cfg | {"members": [member | {"name": name}]}, rows, saved_runs.TRAIN, root, loaded)
+        rows = rows.drop(feature).withColumnRenamed("_kept", feature)
+    rows = training.scored_table(rows.select("id", "era", target, "as_is", *variants), f"{new_work_dir(spark, 'impact')}/rows")
+    # One row per feature.  Equal predictions get equal means, in whatever order their scores are added.
+    means = {r["model"]: r["mean"] for r in scoring.score_summary(scoring.era_score(rows, ["as_is", *variants], target))
+             .withColumn("mean", F.round("mean", 12)).collect()}
+    found = [(f, means["as_is"], means[name]) for name, f in variants.items()]
+    return spark.createDataFrame(found, "feature string, base_mean double, mean double").withColumn(
+        "drop", F.col("base_mean") - F.col("mean"))
+
+
 # ---------------------------------------------------------------------------
 # Borrowed members
 # ---------------------------------------------------------------------------

@@ -72,20 +72,23 @@ def _filled(cfg: Mapping, features: Sequence[str]) -> list[Column]:
 
 
 def with_members(spark: SparkSession, run_dir: str, cfg: Mapping, rows: DataFrame, stage: str,
-                 root: str | None = None) -> DataFrame:
+                 root: str | None = None, loaded: dict | None = None) -> DataFrame:
     """Add every member's prediction to ``rows``, whose features may still have nulls.
 
+    Callers that score the same run several times pass one dict as ``loaded``, which keeps its models.
+
     A walk-forward model predicts a validation row as of the checkpoint that the row's
     block was to be judged by; the blocks are those of the panel in ``root``.
     """
     absent = [f for f in cfg["features"] if f not in rows.columns]
     if absent:
         raise ValueError(f"rows lack {len(absent)} of the model's features: {absent[:5]}")
-    loaded: dict[str, TreeModel] = {}
+    loaded, grown = {} if loaded is None else loaded, set()
     for member in cfg["members"]:
         name, kind = member["name"], member["kind"]
         if kind == "boosted":
-            model = load_pipeline(run_dir, member[stage])
+            key = member[stage]
+            model = loaded[key] = loaded.get(key) or load_pipeline(run_dir, key)
             values = array_to_vector(F.array(*[f.cast("double") for f in _filled(cfg, models.model_features(model))]))
             rows = (model.stages[-1].copy().setPredictionCol(name)
                     .transform(rows.withColumn(models.FEATURES_VEC, values)).drop(models.FEATURES_VEC))
@@ -93,18 +96,19 @@ def with_members(spark: SparkSession, run_dir: str, cfg: Mapping, rows: DataFram
             key, most = member[stage], None
             if key not in loaded:
                 loaded[key] = TreeModel.load(f"{run_dir}/{key}", spark)
-                if stage == TRAIN and cfg.get("block_size"):
-                    sizes = era_trees(spark, root, int(cfg["block_size"]), loaded[key])
-                    rows = rows.join(sizes.withColumnRenamed("trees", f"{_TREES}_{key}"), "era", "left")
             if stage == TRAIN and cfg.get("block_size"):
                 most = F.col(f"{_TREES}_{key}")
+                if key not in grown:
+                    sizes = era_trees(spark, root, int(cfg["block_size"]), loaded[key])
+                    rows = rows.join(sizes.withColumnRenamed("trees", f"{_TREES}_{key}"), "era", "left")
+                    grown.add(key)
             outputs = loaded[key].predict(_filled(cfg, loaded[key].features), most)
             rows = rows.withColumn(name, outputs[loaded[key].outputs.index(member["output"])])
         elif kind == "run":
             rows = _with_borrowed(spark, member, rows, stage, root)
         elif name not in rows.columns:
             raise ValueError(f"rows lack the member {name!r}")
-    return rows.drop(*[f"{_TREES}_{key}" for key in loaded])
+    return rows.drop(*[f"{_TREES}_{key}" for key in grown])
 
 
 def _with_borrowed(spark: SparkSession, member: Mapping, rows: DataFrame, stage: str, root: str | None) -> DataFrame:

@@ -113,3 +113,14 @@ def test_walk_forward_checkpoints_judge_the_next_block(spark, root_small, runs):
     assert "0001" not in trees and len(trees) > 100
     for era, count in trees.items():
         assert count == max(n for end, n in sizes.items() if int(end) < int(era))
+
+
+def test_only_features_in_the_trees_matter(spark, root_small, runs):
+    run = runs["single_target"]
+    model = saved_runs.load_pipeline(run, "model_train")
+    used = {f for f, weight in zip(saved_runs.run_config(spark, run)["features"], model.stages[-1].featureImportances) if weight}
+    got = {r["feature"]: r for r in live_jobs.missing_feature_impact(spark, root_small, run).collect()}
+    assert set(got) == set(saved_runs.run_config(spark, run)["features"]) and 0 < len(used) < len(got)
+    for feature, row in got.items():
+        assert row["drop"] == row["base_mean"] - row["mean"] and (feature in used or row["drop"] == 0)
+    assert any(row["drop"] != 0 for row in got.values())
