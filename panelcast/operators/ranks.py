@@ -15,6 +15,9 @@ task.  Here ranks come from an exclusive running count instead:
    by construction and broadcast) give each block's offset.
 
 The ranks are then joined back to the rows on ``(group, value)``.
+
+Where ties are ordered by id, the rows of a very frequent value are cut into
+ranges of ids, which are numbered apart and then offset in the same way.
 """
 
 from __future__ import annotations
@@ -74,6 +77,31 @@ def exclusive_running_sum(df: DataFrame, group: Sequence[str], order: str, weigh
             .drop("_off", "_in", "_blk"))
 
 
+def _numbered_ties(df: DataFrame, keys: Sequence[str], tie_col: str, out: str, block_rows: int) -> DataFrame:
+    """Add ``out``: the 1-based place by ``tie_col`` among the rows that are equal in ``keys``.
+
+    About one row in ``block_rows``, chosen by a hash, starts a new range of ids, so
+    no task sorts all rows of one value.  A task that is retried finds the same ranges.
+    """
+    keys = list(keys)
+    starts = (df.where(F.pmod(F.xxhash64(*keys, tie_col), F.lit(block_rows)) == 0)
+              .groupBy(*keys).agg(F.collect_set(tie_col).alias("_starts")))
+    # Both broadcast tables hold about one id or count for every `block_rows` rows.
+    split = df.join(F.broadcast(starts), keys, "left")
+    below = F.size(F.filter("_starts", lambda start: start <= F.col(tie_col)))
+    # Rows with a null key match nothing and get no place that means anything: spread them.
+    unmatched = F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys])
+    spread = F.when(unmatched, F.pmod(F.xxhash64(tie_col), F.lit(DEFAULT_MAX_BLOCKS)))
+    split = split.withColumn("_range", F.coalesce(spread, below, F.lit(0)).cast("int")).drop("_starts")
+    sizes = (df.join(F.broadcast(starts), keys).groupBy(*keys, F.coalesce(below, F.lit(0)).alias("_range"))
+             .agg(F.count(F.lit(1)).alias("_size")))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_range", F.sum("_size").over(earlier).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(tie_col))
+    return (split.join(F.broadcast(offsets), [*keys, "_range"], "left")
+            .withColumn(out, F.coalesce("_earlier", F.lit(0)) + place).drop("_range", "_earlier"))
+
+
 def with_rank(df: DataFrame, value: str, group: Sequence[str] | str | None = None,
               ties: str = "average", tie_col: str = "id", rank_col: str = "_rank",
               count_col: str = "_n", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -94,15 +122,16 @@ def with_rank(df: DataFrame, value: str, group: Sequence[str] | str | None = Non
     counts = exclusive_running_sum(counts, g, value, "_cnt", "_before", total=count_col,
                                    block_rows=block_rows)
     ranked = counts.select(*g, value, "_before", "_cnt", count_col)
+    if ties == "ordinal":
+        base = _numbered_ties(base, [*g, value], tie_col, "_place", block_rows)
     out = base.join(ranked, [*g, value], "left")
     if ties == "average":
         rank = F.col("_before") + (F.col("_cnt") + F.lit(1)) / F.lit(2.0)
     elif ties == "ordinal":
-        w = Window.partitionBy(*g, value).orderBy(tie_col)
-        rank = (F.col("_before") + F.row_number().over(w)).cast("double")
+        rank = (F.col("_before") + F.col("_place")).cast("double")
     else:
         raise ValueError(f"unknown ties rule {ties!r}: use 'average' or 'ordinal'")
-    out = out.withColumn(rank_col, F.when(F.col(value).isNotNull(), rank)).drop("_before", "_cnt")
+    out = out.withColumn(rank_col, F.when(F.col(value).isNotNull(), rank)).drop("_before", "_cnt", "_place")
     if g == [_ALL]:
         out = out.drop(_ALL)
     return out
@@ -125,13 +154,13 @@ def global_pct_rank(df: DataFrame, value: str, out: str = "pct") -> DataFrame:
 
 
 def uniform_rank(df: DataFrame, value: str, group: Sequence[str] | str = "era",
-                 out: str = "u", tie_col: str = "id") -> DataFrame:
+                 out: str = "u", tie_col: str = "id", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(ordinal rank - 0.5) / n with ties by ``tie_col``; n counts null rows
     too, since nulls sort last."""
     g = _groups(group)
     base = df if g else df.withColumn(_ALL, F.lit(0))
     g = g or [_ALL]
-    r = with_rank(base, value, g, "ordinal", tie_col)
+    r = with_rank(base, value, g, "ordinal", tie_col, block_rows=block_rows)
     # One row per group.
     n_all = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n_all"))
     r = r.join(F.broadcast(n_all), g, "left")

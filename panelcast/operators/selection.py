@@ -5,15 +5,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.ranks import with_rank
-
 # Known dataset versions of benchmark names, oldest first; any other version
 # sorts after all of these.
 VERSION_ORDER = ["v4", "v41", "v42", "v43"]
 BENCHMARK_PATTERN = r"^(v[0-9]{1,2})_lgbm_([a-z]+)(20|60)$"
+#: Parts of a group in which a large selection is made first.
+SLICES = 256
 
 
 def latest_benchmarks(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -37,6 +37,23 @@ def latest_benchmarks(spark: SparkSession, names: Sequence[str]) -> DataFrame:
             .select("target", F.col("_h").cast("int").alias("horizon"), "version", "column_name"))
 
 
+def first_rows(df: DataFrame, k: int, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The ``k`` first rows of each group in the given order.
+
+    Spark applies such a limit in each task before it shuffles, so a group sends at
+    most ``k`` rows per task, but only up to a configured ``k``.  Larger selections are
+    first made within slices of the group.
+    """
+    def limited(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(SLICES)))
+        df = limited(sliced, [*group, "_slice"]).drop("_slice")
+    return limited(df, group)
+
+
 def top_bottom(df: DataFrame, value: str, k: int = 200, group: str | Sequence[str] = "era",
                tie_col: str = "id") -> DataFrame:
     """The ``k`` lowest (side ``bottom``) and ``k`` highest (side ``top``)
@@ -44,7 +61,6 @@ def top_bottom(df: DataFrame, value: str, k: int = 200, group: str | Sequence[st
     both tails appear once per side."""
     g = [group] if isinstance(group, str) else list(group)
     present = df.where(F.col(value).isNotNull())
-    r = with_rank(present, value, g, "ordinal", tie_col)
-    bottom = r.where(F.col("_rank") <= k).withColumn("side", F.lit("bottom"))
-    top = r.where(F.col("_rank") > F.col("_n") - k).withColumn("side", F.lit("top"))
-    return bottom.unionByName(top).drop("_rank", "_n")
+    bottom = first_rows(present, k, g, [F.col(value).asc(), F.col(tie_col).asc()])
+    top = first_rows(present, k, g, [F.col(value).desc(), F.col(tie_col).desc()])
+    return bottom.withColumn("side", F.lit("bottom")).unionByName(top.withColumn("side", F.lit("top")))
