@@ -57,6 +57,10 @@ def nonnegative_ridge(xtx: np.ndarray, xty: np.ndarray, alpha: float,
     raise RuntimeError("the non-negative ridge fit did not converge")
 
 
+class UnreachableReturn(ValueError):
+    """No allowed mix of the members has the wanted mean score."""
+
+
 def min_variance_weights(cov: np.ndarray, mean: np.ndarray, target_return: float,
                          max_weight: float = 1.0, tol: float = 1e-10) -> np.ndarray:
     """Weights minimising wᵀCw with sum(w) = 1, 0 <= w <= max_weight and
@@ -65,7 +69,7 @@ def min_variance_weights(cov: np.ndarray, mean: np.ndarray, target_return: float
     An active-set search: from the feasible weights of greatest return, each
     step solves the problem exactly with the active limits as equations, moves
     until a new limit is met, or releases one that holds the variance up.  An
-    unreachable target raises ``ValueError``.
+    unreachable target raises :class:`UnreachableReturn`.
     """
     n = len(mean)
     if n == 0:
@@ -74,7 +78,7 @@ def min_variance_weights(cov: np.ndarray, mean: np.ndarray, target_return: float
         raise ValueError("max_weight too small for weights summing to one")
     w = _greatest_return(mean, max_weight)
     if mean @ w < target_return - 1e-12:
-        raise ValueError(
+        raise UnreachableReturn(
             f"target_return {target_return} is unreachable: the best mix returns {mean @ w}")
     c = 0.5 * (cov + cov.T) / max(np.abs(cov).max(), 1e-300)
     limits = np.vstack([np.eye(n), -np.eye(n), mean / max(np.abs(mean).max(), 1e-300)])

@@ -58,20 +58,25 @@ FROM p LEFT JOIN c ON p.model_id = c.model_id AND p.run = c.run
 """
 
 
-def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Each model's finished runs ranked by validation Sharpe and by
-    feature-neutral mean, to pick the run to deploy.  Runs named ``test`` are
-    trials and are left out."""
-    found = runs.submitted_metrics(runs.run_files(spark, root)).where(F.col("run") != "test")
+def placed(found: DataFrame, group: list[str]) -> DataFrame:
+    """Number the runs of each ``group`` from the best, once by Sharpe and once by feature-neutral mean.
 
+    The other statistic, then the run's name, breaks ties."""
     def place(*stats: str):
         order = [F.desc_nulls_last(s) for s in stats]
-        return F.row_number().over(Window.partitionBy("model_id").orderBy(*order, "run"))
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*order, "run"))
 
     return (found.withColumn("place", place("sharpe", "feature_neutral_mean"))
             .withColumn("feature_neutral_place", place("feature_neutral_mean", "sharpe")))
 
 
+def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's finished runs ranked by validation Sharpe and by
+    feature-neutral mean, to pick the run to deploy.  Runs named ``test`` are
+    trials and are left out."""
+    return placed(runs.submitted_metrics(runs.run_files(spark, root)).where(F.col("run") != "test"), ["model_id"])
+
+
 RUN_LEADERBOARD_SQL = r"""
 WITH f AS (SELECT regexp_extract(path, '^artifacts/([^/]+)/([^/]+)/', 1) AS model_id,
                   regexp_extract(path, '^artifacts/([^/]+)/([^/]+)/', 2) AS run,

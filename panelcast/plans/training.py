@@ -484,18 +484,20 @@ def sweep_runs(spark: SparkSession, root: str, param_sets: Sequence[Mapping] | N
 # Saved runs on today's panel
 # ---------------------------------------------------------------------------
 
-def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def refresh_run_metrics(spark: SparkSession, root: str, run_dir: str | None = None,
+                        target: str | None = None) -> DataFrame:
     """Rescore a saved run of any recipe on today's validation rows and replace its metrics.
 
     Nothing is refitted: stored medians, train-only models or checkpoints,
     blend weights and neutralizers are applied as they are.  A missing model is
     an error and leaves the old metrics.  Without a run, a default single-target
-    run is fitted first and then rescored.
+    run is fitted first and then rescored.  ``target`` is scored against instead of the run's own.
     """
     if run_dir is None:
         run_dir = new_work_dir(spark, "run")
         train_single_target(spark, root, None, run_dir=run_dir, evaluate=False)
     cfg = saved_runs.run_config(spark, run_dir)
+    cfg["target"] = target or cfg["target"]
     rows = todays_rows(spark, root, cfg)
     report = run_report(spark, root, run_dir, cfg, predictions(spark, root, run_dir, cfg, rows))
     run_store.write_metrics(report, run_dir)
