@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -24,6 +24,8 @@ AGREED = "\u0530"
 LONG_WORD = 200
 #: Words that one Python worker remembers besides the frequent ones.
 CACHED_WORDS = 600_000
+#: Documents whose words are counted to find frequent ones, and the most words that are sent to all workers.
+SAMPLED_ROWS, FREQUENT_WORDS = 10_000, 50_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -107,18 +109,6 @@ class TokenizerFile:
             return self.merges.encode_ordinary(text)
         return self.encode(text)
 
-    def frequent_words(self) -> list[str]:
-        """Words that the vocabulary holds whole, with the space before them.
-
-        A byte-pair vocabulary is built from the most frequent strings of a
-        large corpus, so these are the common words of ordinary text, and their
-        number is bounded by the vocabulary.
-        """
-        if not self.by_word:
-            return []
-        texts = (self.library.decode([i]) for i in range(self.library.get_vocab_size()))
-        return [t[1:] for t in texts if t[:1] == " " and t[1:].isalnum()]
-
 
 class WordCache(dict):
     """What `value` gives for a word and the space before it, for as many words as `limit`.
@@ -164,15 +154,32 @@ def text_encoder(tokenizer: TokenizerFile) -> Callable[[str | None], bytes]:
     return ids
 
 
-def token_counter(spark: SparkSession, tokenizer: TokenizerFile) -> Callable[[Column], Column]:
+def frequent_words(documents: DataFrame, rows: int = SAMPLED_ROWS, most: int = FREQUENT_WORDS) -> list[str]:
+    """The most frequent stretches between spaces in `rows` documents, chosen by a hash of their id.
+
+    They only decide which lengths are looked up instead of computed, so neither bound
+    affects a count.  Stretches of over 64 characters are seldom repeated and left out.
+    """
+    sample = (documents.filter("doc_id is not null").select("doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct())
+    words = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .select(F.explode(F.split("text", " ")).alias("word")).filter("length(word) between 1 and 64"))
+    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most)
+    return [r.word for r in top.collect() if not r.word[0].isspace()]
+
+
+def token_counter(spark: SparkSession, tokenizer: TokenizerFile,
+                  frequent: Sequence[str] = ()) -> Callable[[Column], Column]:
     """A column function that counts the tokens of a text; null counts as empty.
 
-    Counts come from two tiers: a broadcast table of frequent words and their
+    Counts come from two tiers: a broadcast table of `frequent` words and their
     lengths in tokens, then a cache in each Python worker for all other words.
-    Words are never shuffled, and every text is counted in full.
+    A word here is what stands between two spaces, with the space before it: one
+    pre-token, or several where it holds punctuation or digits.  Words of the
+    counted texts are never shuffled, and every text is counted in full.
     """
     table = spark.sparkContext.broadcast(
-        {word: len(tokenizer.encode_word(" " + word)) for word in tokenizer.frequent_words()})
+        {word: len(tokenizer.encode_word(" " + word)) for word in frequent})
     shipped = spark.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf("long")
@@ -204,7 +211,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, most: int = 102
     One row per input row with its doc_id, also for repeated rows and a null
     doc_id.  A null text has no bytes and no tokens; other columns are ignored.
     """
-    count = token_counter(documents.sparkSession, tokenizer)
+    frequent = frequent_words(documents) if tokenizer.by_word else []
+    count = token_counter(documents.sparkSession, tokenizer, frequent)
     return documents.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

@@ -15,7 +15,7 @@ from panelcast.llm.passages import drop_repeated_passages
 from panelcast.llm.ranking import fit_ranking
 from panelcast.llm.repetition import judge_quality, longest_repeats
 from panelcast.llm.simhash import AnchorCode, drop_near_duplicates, find_near_duplicates
-from panelcast.llm.tokens import TokenizerFile, count_tokens, tokenizer_path
+from panelcast.llm.tokens import TokenizerFile, count_tokens, frequent_words, tokenizer_path
 from panelcast.llm.warc import read_captures, write_archives
 from panelcast.llm.winnowing import fingerprint, gram_hashes, likeness, window_minima
 from panelcast.session import new_work_dir
@@ -54,6 +54,16 @@ def test_counts_equal_the_tokenizer(documents, texts, tokenizer):
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), expected, expected > 1024)
 
 
+def test_frequent_words_have_their_own_lengths(spark, tokenizer):
+    rows = [(i, "the end, the end, 12345 " + "x" * 70 + f"  word{i}") for i in range(20)] + [(None, "lost lost"), (30, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    words = frequent_words(table)
+    assert set(words) == {"the", "end,", "12345"} and frequent_words(table, most=1) == ["end,"]
+    assert len({len(tokenizer.encode_word(" " + w)) for w in words}) > 1
+    for row in count_tokens(table, tokenizer).collect():
+        assert row.n_tokens == len(tokenizer.encode(dict(rows)[row.doc_id] or ""))
+
+
 def test_other_tokenizer_files(documents, texts):
     for name in ("word_bpe_49k.json", "piece_bpe_32k.model"):
         library = TokenizerFile(tokenizer_path(name))
