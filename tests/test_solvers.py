@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from panelcast.operators.solvers import min_variance_weights
+from panelcast.operators.solvers import min_variance_weights, nonnegative_ridge
 
 
 @pytest.mark.parametrize("n", [1, 3, 10, 30])
@@ -37,3 +37,17 @@ def test_weights_are_optimal(n, cap, rank):
 def test_unreachable_return_is_an_error():
     with pytest.raises(ValueError, match="unreachable"):
         min_variance_weights(np.eye(9), np.full(9, 0.01), 0.02)
+
+
+@pytest.mark.parametrize("rows", [1e3, 1e6, 1e9])
+@pytest.mark.parametrize("spread", [1e-3, 0.3])
+def test_stacking_weights_of_almost_equal_members(rows, spread):
+    rng = np.random.default_rng(5)
+    x = 0.5 + spread * rng.normal(size=(500, 6)) * [1, 1, 1, 1, 1, 0.1]
+    y = 0.5 + spread * (x - 0.5) @ [3, 1, -2, 0, 1, 1] + 0.1 * rng.normal(size=500)
+    xtx, xty = x.T @ x * rows / 500, x.T @ y * rows / 500
+    w = nonnegative_ridge(xtx, xty, 0.05)
+    # At the minimum no weight can fall or rise to advantage.
+    slope = xty - xtx @ w - 0.05 * w
+    assert w.min() >= 0 and w.max() > 0
+    assert slope.max() < 1e-9 * xty.max() and np.abs(slope[w > 0]).max() < 1e-9 * xty.max()
