@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -10,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.session import ensure_checkpoint_dir
+
 #: Characters whose shares of the text are features, one group each.
 GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", " ", "\n", ".,;:",
           "!?", "|", "#$%&*+=@^~", "<>{}[]\\/_", "\"'()-")
@@ -19,8 +22,12 @@ GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "012345678
 CHARACTER_BUCKETS, WORD_BUCKETS = 64, 128
 #: Bytes whose trigrams are counted at once.
 BLOCK = 1 << 20
-#: Labelled documents whose features are held in double precision at once.
+#: Pairs of documents whose differences are held in double precision at once.
 BLOCK_ROWS = 1000
+#: Tasks that add up the sums of all other tasks.
+MERGERS = 8
+#: The threshold's place among all scores is off by one in so many at most.
+QUANTILE_ACCURACY = 1_000_000
 
 
 def _buckets(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -79,72 +86,111 @@ class Ranking:
         return 1 / (1 + F.exp(F.lit(self.threshold) - value(text)))
 
 
-def values(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """`x @ weights` in double precision, without a double copy of all of `x`."""
-    return np.concatenate([x[at:at + BLOCK_ROWS] @ weights for at in range(0, len(x), BLOCK_ROWS)])
+def summed(rows: DataFrame, measure: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray | float:
+    """The sum of what `measure` finds in each batch of rows; 0 without rows."""
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(measure(batch) for batch in batches if len(batch))
+        if np.ndim(total):
+            yield pd.DataFrame({"total": [total]})
 
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(part for batch in batches for part in batch["total"])
+        if np.ndim(total):
+            yield pd.DataFrame({"total": [total]})
+
+    parts = rows.mapInPandas(fold, "total array<double>").repartition(MERGERS)
+    return sum(np.array(r["total"]) for r in parts.mapInPandas(add, "total array<double>").collect())
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add `number`, from 0 without gaps; `rows` must come in the same partitions each time."""
+    rows = rows.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    sizes = rows.groupBy("_part").count().toPandas().sort_values("_part")  # one row for each partition
+    before = dict(zip(sizes["_part"].tolist(), (sizes["count"].cumsum() - sizes["count"]).tolist()))
+    offsets = rows.sparkSession.createDataFrame(list(before.items()), "_part int, _before long")
+    return (rows.join(F.broadcast(offsets), "_part")
+            .withColumn("number", F.col("_before") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_part", "_row", "_before"))
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Bradley-Terry weights: the chance to be preferred is logistic in the feature differences.
 
-    Rows of `x` that are `good` are preferred.  Each document of the larger class
-    is paired once, going round the smaller one.  Newton steps on the logistic
-    loss, halved where they overshoot.  Differences are only held in blocks.
+def preferences(examples: DataFrame, good: int, bad: int) -> DataFrame:
+    """`gap`: features of a good document minus those of a bad one.
+
+    Each document of the larger class is paired once, going round the smaller one.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    n = max(len(better), len(worse))
-    better, worse = better[np.arange(n) % len(better)], worse[np.arange(n) % len(worse)]
-    weights = np.zeros(x.shape[1])
+    better, worse = (numbered(examples.filter(F.col("good") == side).select("x")) for side in (True, False))
+    few, many = (better, worse) if good < bad else (worse, better)
+    pairs = many.withColumn("number", F.col("number") % min(good, bad)).withColumnRenamed("x", "many").join(
+        few.withColumnRenamed("x", "few"), "number")
+    first, second = ("few", "many") if good < bad else ("many", "few")
+    return pairs.select(F.zip_with(first, second, lambda a, b: a - b).alias("gap"))
 
-    def lead(w: np.ndarray) -> np.ndarray:
-        value = values(x, w)
-        return value[better] - value[worse]
 
-    def loss(w: np.ndarray) -> float:
-        return float(np.logaddexp(0, -lead(w)).mean() + ridge / 2 * w @ w)
+def fit_preferences(gaps: DataFrame, scale: np.ndarray, pairs: int, ridge: float = 1e-3) -> np.ndarray:
+    """Bradley-Terry weights: the chance to be preferred is logistic in the feature differences.
 
+    Newton steps on the logistic loss over all pairs, halved where they overshoot.
+    """
+    size = len(scale)
+
+    def state(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Loss, slope and curvature."""
+        def measure(batch: pd.DataFrame) -> np.ndarray:
+            total = np.zeros(1 + size + size * size)
+            for at in range(0, len(batch), BLOCK_ROWS):
+                gap = np.stack(batch["gap"].iloc[at:at + BLOCK_ROWS]) * scale
+                lead = gap @ weights
+                wrong = 1 / (1 + np.exp(np.clip(lead, -500, 500)))
+                total += np.concatenate([[np.logaddexp(0, -lead).sum()], -wrong @ gap,
+                                         ((gap * (wrong * (1 - wrong))[:, None]).T @ gap).ravel()])
+            return total
+
+        total = summed(gaps, measure) / pairs
+        return (total[0] + ridge / 2 * weights @ weights, total[1:size + 1] + ridge * weights,
+                total[size + 1:].reshape(size, size) + ridge * np.eye(size))
+
+    weights = np.zeros(size)
+    loss, slope, bend = state(weights)
     while True:
-        wrong = 1 / (1 + np.exp(np.clip(lead(weights), -500, 500)))
-        slope, bend = ridge * weights, ridge * np.eye(len(weights))
-        for at in range(0, n, BLOCK_ROWS):
-            rows, part = slice(at, at + BLOCK_ROWS), wrong[at:at + BLOCK_ROWS]
-            gap = x[better[rows]].astype(float) - x[worse[rows]]
-            slope -= part @ gap / n
-            bend += (gap * (part * (1 - part))[:, None]).T @ gap / n
         step = np.linalg.solve(bend, slope)
-        now = loss(weights)
-        while loss(weights - step) > now and np.abs(step).max() > 1e-9:
+        found = state(weights - step)
+        while found[0] > loss and np.abs(step).max() > 1e-6:
             step = step / 2
-        weights = weights - step
+            found = state(weights - step)
+        weights, (loss, slope, bend) = weights - step, found
         if np.abs(step).max() < 1e-6:
             return weights
 
 
-def fit_ranking(documents: DataFrame, labels: DataFrame, most: int = 20_000) -> Ranking:
-    """Learn from `labels` (doc_id, and quality 1 for good or 0 for bad documents).
+def fit_ranking(documents: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all `labels` (doc_id, and quality 1 for good or 0 for bad documents).
 
-    At most `most` labelled documents are used, chosen by a hash of their id.
     The threshold is the score quantile at the share of bad documents among
     them.  With one class only there is nothing to prefer: all scores are 0.5.
     """
-    sample = (labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    # At most `most` rows of two numbers, so every executor can hold them.
-    rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select(F.col("quality"), features("text").alias("x")).toPandas())
+    ensure_checkpoint_dir(documents.sparkSession)
     size = len(text_features(""))
-    good = rows["quality"].to_numpy() == 1
-    if good.all() or not good.any():
+    known = labels.filter("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    # Features are smaller than texts, so they are what is shuffled to the labels.
+    examples = documents.select("doc_id", features("text").alias("x")).join(known, "doc_id").select("good", "x").checkpoint()
+    counts = {r["good"]: r["count"] for r in examples.groupBy("good").count().collect()}
+    good, bad = counts.get(True, 0), counts.get(False, 0)
+    if not good or not bad:
         return Ranking([0.0] * size, 0.0)
-    x = np.stack(rows.pop("x").to_list())
-    centre = x.mean(0, dtype=float)
-    x -= centre.astype(x.dtype)
-    spread = np.sqrt(np.einsum("ij,ij->j", x, x, dtype=float) / len(x))
+    n = good + bad
+    centre = summed(examples.select("x"), lambda batch: np.stack(batch["x"]).sum(0, dtype=float)) / n
+    spread = np.sqrt(summed(examples.select("x"), lambda batch: ((np.stack(batch["x"]) - centre) ** 2).sum(0)) / n)
     scale = np.divide(1, spread, out=np.zeros(size), where=spread > 1e-9)
     # The many n-grams together vary as much as one other feature, so that the ridge holds back rare ones.
     ngrams = slice(len(GROUPS), len(GROUPS) + CHARACTER_BUCKETS + WORD_BUCKETS)
     scale[ngrams] /= np.sqrt(CHARACTER_BUCKETS + WORD_BUCKETS)
-    x *= scale.astype(x.dtype)
-    weights = fit_preferences(x, good)
-    threshold = np.quantile(values(x, weights), 1 - good.mean()) + centre @ (weights * scale)
-    return Ranking((weights * scale).tolist(), float(threshold))
+    weights = fit_preferences(preferences(examples, good, bad).checkpoint(), scale, max(good, bad)) * scale
+
+    @F.pandas_udf("double")
+    def value(x: pd.Series) -> pd.Series:
+        return pd.Series([float(row @ weights) for row in x], dtype="float64")
+
+    # The scores next to the quantile on both sides.
+    around = F.percentile_approx(value("x"), [(bad - 0.5) / n, (bad + 0.5) / n], QUANTILE_ACCURACY)
+    below, above = examples.agg(around.alias("around")).first()["around"]
+    return Ranking(weights.tolist(), float(below + (1 - bad / n) * (above - below)))

@@ -12,7 +12,7 @@ from panelcast.llm.line_dedup import drop_repeated_lines
 from panelcast.llm.mixture import mix_sources, poisson_count
 from panelcast.llm.packing import fillings, lay_out, pack_documents
 from panelcast.llm.passages import drop_repeated_passages
-from panelcast.llm.ranking import fit_ranking
+from panelcast.llm.ranking import fit_ranking, preferences, summed
 from panelcast.llm.repetition import judge_quality, longest_repeats
 from panelcast.llm.simhash import AnchorCode, drop_near_duplicates, find_near_duplicates
 from panelcast.llm.tokens import TokenizerFile, count_tokens, frequent_words, tokenizer_path
@@ -259,6 +259,21 @@ def test_ranking_separates_held_out_rows(spark):
     assert {r[0] for r in table.select(fit_ranking(table, table.limit(0)).score(F.col("text"))).collect()} == {0.5}
 
 
+def test_every_label_counts_in_a_ranking(spark):
+    """Of more than 20,000 labelled texts, made up for this test, the few that tell two kinds apart all count."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "GOOD TEXT").otherwise("bad text").alias("text"),
+                                      (F.col("id") % 2 == 0).cast("int").alias("quality"))
+    examples = rows.select((F.col("quality") == 1).alias("good"), F.array(F.col("doc_id").cast("float")).alias("x")).checkpoint()
+    gaps = preferences(examples.filter("x[0] < 29000 or good"), 15_000, 14_500)
+    assert gaps.count() == 15_000
+    assert summed(gaps, lambda batch: np.array([len(batch), np.stack(batch["gap"]).sum()]))[0] == 15_000
+    rare = rows.withColumn("text", F.when(F.xxhash64("doc_id") == rows.agg(F.max(F.xxhash64("doc_id"))).first()[0], "#" * 50).otherwise("same"))
+    # The only text that differs is the last by the hash of its id.
+    assert max(map(abs, fit_ranking(rare, rows).weights)) > 0
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c/\r\nX: y", None), (4, "u", ""),
             (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\nü"), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\nü"), (None, "u", "z")]
