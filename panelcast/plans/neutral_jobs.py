@@ -29,6 +29,11 @@ def _pred_frame(spark, root, preds, feats=(), baseline=False):
     return df
 
 
+def _written_frame(spark, root, preds, feats=(), baseline=False):
+    """The same rows for metrics that rank them, which read them several times: joined and written once."""
+    return reports.cut_lineage(_pred_frame(spark, root, preds, feats, baseline))
+
+
 def neutralize_by_era(spark: SparkSession, root: str, pred: str = RANKED_COLUMN,
                       proportion: float = 1.0) -> DataFrame:
     """A benchmark column with its per-era linear fit on all features removed."""
@@ -111,7 +116,7 @@ def feature_neutral_mean(spark: SparkSession, root: str) -> DataFrame:
     """Legacy feature-neutral score of every benchmark column."""
     feats = _features(spark, root)
     names = T.benchmark_names(spark, root)
-    df = _pred_frame(spark, root, names, feats)
+    df = _written_frame(spark, root, names, feats)
     return reports.feature_neutral_mean(df, names, T.MAIN_TARGET, feats)
 
 
@@ -119,7 +124,7 @@ def feature_neutral_score(spark: SparkSession, root: str) -> DataFrame:
     """Current feature-neutral score of every benchmark column."""
     feats = _features(spark, root)
     names = T.benchmark_names(spark, root)
-    df = _pred_frame(spark, root, names, feats)
+    df = _written_frame(spark, root, names, feats)
     return reports.feature_neutral_score(df, names, T.MAIN_TARGET, feats)
 
 
@@ -127,14 +132,14 @@ def tail_feature_neutral_mean(spark: SparkSession, root: str, k: int = 200) -> D
     """Legacy feature-neutral score over each era's most extreme rows."""
     feats = _features(spark, root)
     names = T.benchmark_names(spark, root)
-    df = _pred_frame(spark, root, names, feats)
+    df = _written_frame(spark, root, names, feats)
     return reports.tail_feature_neutral_mean(df, names, T.MAIN_TARGET, feats, k)
 
 
 def contribution(spark: SparkSession, root: str) -> DataFrame:
     """Mean per-era contribution of each benchmark beyond the baseline."""
     names = T.benchmark_names(spark, root)
-    df = _pred_frame(spark, root, names, baseline=True)
+    df = _written_frame(spark, root, names, baseline=True)
     return reports.contribution(df, names, T.BASELINE, T.MAIN_TARGET)
 
 
@@ -164,7 +169,7 @@ LEFT JOIN mmc ON m.model = mmc.model GROUP BY m.model
 def contribution_uniform(spark: SparkSession, root: str) -> DataFrame:
     """Legacy contribution of each benchmark beyond the baseline."""
     names = T.benchmark_names(spark, root)
-    df = _pred_frame(spark, root, names, baseline=True)
+    df = _written_frame(spark, root, names, baseline=True)
     return reports.contribution_uniform(df, names, T.BASELINE, T.MAIN_TARGET)
 
 

@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from panelcast.operators import ranks, selection
 
 
@@ -60,3 +62,13 @@ def test_top_bottom_takes_ties_in_order_of_id(spark, rows, k):
 def test_top_bottom_limits_rows_before_the_shuffle(spark, rows):
     plan = selection.top_bottom(as_table(spark, rows), "p", 7)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 4
+
+
+def test_values_are_ranked_without_their_rows(spark):
+    values = [3.0, 1.0, 1.0, 2.0, 2.0, 2.0, 9.0, None]  # made up for this test
+    table = spark.createDataFrame([(e, v, 1.0) for e in ("a", "b") for v in values], "era string, v double, y double")
+    stats = spark.createDataFrame([("a", 1.0, 9.0, 7), ("b", 1.0, 9.0, 7)], "era string, _lo double, _hi double, _n bigint")
+    for block_rows in (2, 100):
+        got = ranks.ranked_values(table, "v", ["era"], stats, [F.sum("y").alias("y")], block_rows).where("era = 'b'").collect()
+        assert sorted((r["v"], r["_rank"], r["_cnt"], r["y"]) for r in got) == [
+            (1.0, 1.5, 2, 2.0), (2.0, 4.0, 3, 3.0), (3.0, 6.0, 1, 1.0), (9.0, 7.0, 1, 1.0)]
