@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -24,6 +25,8 @@ CHARACTER_BUCKETS, WORD_BUCKETS = 64, 128
 BLOCK = 1 << 20
 #: Pairs of documents whose differences are held in double precision at once.
 BLOCK_ROWS = 1000
+#: A task sums up at least so many times as many pairs as there are features, so that its sums are smaller than they.
+PAIRS_PER_FEATURE = 20
 #: Tasks that add up the sums of all other tasks.
 MERGERS = 8
 #: The threshold's place among all scores is off by one in so many at most.
@@ -132,6 +135,7 @@ def fit_preferences(gaps: DataFrame, scale: np.ndarray, pairs: int, ridge: float
     Newton steps on the logistic loss over all pairs, halved where they overshoot.
     """
     size = len(scale)
+    gaps = gaps.coalesce(math.ceil(pairs / (PAIRS_PER_FEATURE * size)))
 
     def state(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Loss, slope and curvature."""
