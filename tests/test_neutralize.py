@@ -165,3 +165,12 @@ def test_feature_neutral_score_matches_numpy(spark, root_small, folder):
                 scores.append(np.corrcoef(a, b)[0, 1])
     assert scores and len(got) == 1
     assert math.isclose(got[0]["feature_neutral_mean"], np.mean(scores), rel_tol=1e-6)
+
+
+def test_many_coefficients_are_multiplied_by_matrix_products(spark):
+    df = _made_up(spark).withColumns({f"y{i}": F.col("y") * i + F.col("b") for i in range(40)})
+    outs = {f"y{i}": f"n{i}" for i in range(40)}
+    many = N.residualize_all(df, outs, ["a", "b"], ["era"])
+    assert "ArrowEvalPython" in many._jdf.queryExecution().executedPlan().toString()
+    one = {r["id"]: r["n"] for r in N.residualize(df, "y7", ["a", "b"], ["era"], "n").collect()}
+    assert {r["id"]: r["n7"] for r in many.collect()} == {k: pytest.approx(v, abs=1e-10) for k, v in one.items()}

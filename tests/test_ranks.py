@@ -49,6 +49,25 @@ def test_no_task_numbers_most_rows_of_a_dominant_value(spark, rows):
     assert largest < len(rows) / 2
 
 
+def test_no_task_ranks_most_rows_of_a_value_whose_ties_share_a_place(spark, rows):
+    frame = as_table(spark, rows.assign(p=0.5))
+    ranked = ranks.with_rank(frame, "p", block_rows=50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # small partitions would be merged
+    try:
+        largest = max(len(part) for part in ranked.rdd.glom().collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["_rank"], r["_n"]) for r in ranked.collect()} == {((len(rows) + 1) / 2, len(rows))}
+    assert largest < len(rows) / 2
+
+
+def test_average_ranks_are_the_same_in_small_blocks(spark, rows):
+    expected = rows.set_index("id").groupby("era")["p"].rank().sort_index()
+    for block_rows in (20, ranks.DEFAULT_BLOCK_ROWS):
+        got = ranks.with_rank(as_table(spark, rows), "p", "era", block_rows=block_rows).toPandas()
+        pd.testing.assert_series_equal(got.set_index("id")["_rank"].sort_index(), expected, check_names=False)
+
+
 @pytest.mark.parametrize("k", [7, 1200])
 def test_top_bottom_takes_ties_in_order_of_id(spark, rows, k):
     present = rows.dropna().sort_values(["era", "p", "id"])
