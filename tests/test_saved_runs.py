@@ -1,6 +1,7 @@
 """Runs of every recipe: live scores, refreshed metrics and borrowed members."""
 
 import os
+import re
 import shutil
 
 import pytest
@@ -124,3 +125,12 @@ def test_only_features_in_the_trees_matter(spark, root_small, runs):
     for feature, row in got.items():
         assert row["drop"] == row["base_mean"] - row["mean"] and (feature in used or row["drop"] == 0)
     assert any(row["drop"] != 0 for row in got.values())
+
+
+def test_members_that_share_a_model_share_its_evaluation(spark, root_small, runs):
+    run = runs["multi_target_stack"]
+    cfg = saved_runs.run_config(spark, run)
+    rows = saved_runs.with_members(spark, run, cfg, T.panel(spark, root_small, cfg["features"]), saved_runs.TRAIN, root_small)
+    assert len(cfg["members"]) > 1 and not [c for c in rows.columns if c.startswith("_")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(set(re.findall(r"pythonUDF\d+", plan))) == 1
