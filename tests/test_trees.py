@@ -89,3 +89,39 @@ def test_no_rows_and_other_features(rows):
     assert model.trees == [] and evaluate([], 1, np.zeros((2, 3))).tolist() == [[0.0], [0.0]]
     with pytest.raises(ValueError, match="began with"):
         grow(rows, ["a"], ["one"], SETTINGS, start=model)
+
+
+def test_trees_on_few_features_fit_what_earlier_ones_leave(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(-1, 4, (3000, 10))
+    y = 0.2 * x[:, 0] + 0.1 * (x[:, 4] > 1) * x[:, 7] + rng.normal(0, 0.05, 3000)
+    names = [f"f{i}" for i in range(10)]
+    table = spark.createDataFrame([(*map(int, v), float(t)) for v, t in zip(x, y)], ", ".join(f"{n} int" for n in names) + ", y double")
+    settings = {"n_estimators": 45, "learning_rate": 0.3, "max_depth": 4, "colsample_bytree": 0.2}
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("few features", "")
+    model = grow(table.repartition(3), names, ["y"], settings)
+    jobs = status.getJobIdsForGroup("few features")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees) == 45 and len(jobs) < 45  # many trees for each pass over the rows
+    rest = y - y.mean()
+    for tree, weight in zip(model.trees, model.weights):
+        leaf = tree.leaves(x.astype(float))
+        assert len({f for f in tree.feature if f >= 0}) <= 2
+        for node in np.unique(leaf):
+            assert abs(tree.value[node][0] - rest[leaf == node].mean()) < 1e-9
+        rest = rest - weight * np.array(tree.value)[leaf, 0]
+    assert rest.var() < 0.2 * y.var()
+
+
+def test_trees_on_combinations_are_those_of_mllib(spark, rows):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    for least in (1, 60):
+        made = grow(rows, FEATURES, ["one"], SETTINGS | {"n_estimators": 1, "max_depth": 3, "min_data_in_leaf": least})
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="x").transform(rows)
+        tree = type(made.trees[0]).read(DecisionTreeRegressor(
+            featuresCol="x", labelCol="one", maxDepth=3, minInstancesPerNode=least).fit(vectors), range(3))
+        assert (made.trees[0].feature, made.trees[0].threshold, made.trees[0].right) == (tree.feature, tree.threshold, tree.right)
+        assert np.allclose(np.array(made.trees[0].value) + made.base[0] * (np.array(tree.feature) < 0)[:, None], tree.value)
