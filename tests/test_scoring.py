@@ -48,3 +48,18 @@ def test_score_unchanged_by_increasing_map(spark, root_small):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or math.isclose(a[k], b[k], abs_tol=1e-12)
+
+
+def test_report_ranks_once_and_agrees_with_each_metric(spark):
+    from panelcast.operators import reports, scoring
+
+    # Made up: era 2 lacks some targets, era 3 all of them.
+    rows = spark.range(360).selectExpr(
+        "cast(id as string) id", "cast(id % 3 + 1 as string) era", "cast(id % 3 + 1 as int) era_no", "(id * 37 % 101) / 101D p",
+        "(id * 53 % 17) / 17D b", "if(id % 3 = 2 or id % 12 = 1, null, (id * 29 % 5) / 4D) t")
+    got = {(r["model"], r["era"]): r for r in reports.rank_metrics(reports.with_places(rows, ["p", "b"]), ["p", "b"], "b", "t").collect()}
+    assert len(got) == 6 and got["p", "3"]["score"] is None and got["p", "3"]["mmc"] is None
+    for name, want in {"score": scoring.era_score(rows, ["p", "b"], "t"), "mmc": reports.contribution_by_era(rows, ["p", "b"], "b", "t"),
+                       "corr": scoring.rank_correlation(rows, ["p", "b"], "b")}.items():
+        for r in want.collect():
+            assert got[r["model"], r["era"]][name] == (None if r[name] is None else pytest.approx(r[name], abs=1e-9))
